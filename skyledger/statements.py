@@ -10,16 +10,26 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in Path(__file__).parent.rglob("*.sql")}
+
+
 def plain_sql(name: str) -> str:
-    """The statement in ``<name>.sql``, with the statements on its ``-- uses:`` line as tables."""
-    path = next(Path(__file__).parent.rglob(f"{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"there is no SQL statement named {name}")
-    text = path.read_text(encoding="utf-8")
-    uses = _USES.search(text)
-    if not uses:
-        return text
-    tables = ", ".join(
-        f"{used} AS MATERIALIZED (\n{plain_sql(used)})" for used in uses.group(1).split(", ")
-    )
-    return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
+    """The statement in ``<name>.sql``, with those on its ``-- uses:`` line as common tables."""
+    *used, _ = _in_order_of_use(name)
+    if not used:
+        return _text(name)
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{_text(table)})" for table in used)
+    return f"WITH {tables}\nSELECT * FROM (\n{_text(name)})\n"
+
+
+def _in_order_of_use(name: str) -> list[str]:
+    uses = _USES.search(_text(name))
+    direct = uses.group(1).split(", ") if uses else []
+    return [*dict.fromkeys(table for used in direct for table in _in_order_of_use(used)), name]
+
+
+def _text(name: str) -> str:
+    for path in Path(__file__).parent.rglob(f"{name}.sql"):
+        return path.read_text(encoding="utf-8")
+    raise KeyError(f"there is no SQL statement named {name}")

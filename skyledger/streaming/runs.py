@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from skyledger.session import session_settings
 from skyledger.workspace import SharedPath
@@ -46,10 +47,14 @@ def update_aggregate(aggregate: DataFrame, folder: str, many_keys: bool = False)
     if not SharedPath(spark, f"{folder}/checkpoint/commits").children():
         return spark.createDataFrame([], aggregate.schema)
 
-    state = spark.read.format("statestore").load(f"{folder}/checkpoint").select("key.*", "value.*")
-    if [kind for _, kind in state.dtypes] != [kind for _, kind in aggregate.dtypes]:
-        raise ValueError("only counts, sums, minima and maxima can be read from the state")
-    return state.toDF(*aggregate.columns)
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    fields, key_count = aggregate.schema.toNullable().fields, len(state.schema["key"].dataType)
+    # The state names a value after its function, so names can repeat. Casts go by position.
+    named = state.select(
+        F.col("key").cast(StructType(fields[:key_count])),
+        F.col("value").cast(StructType(fields[key_count:])),
+    )
+    return named.select("key.*", "value.*")
 
 
 @contextmanager
