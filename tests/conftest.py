@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from skyledger.session import build_session
+from skyledger.operators.ordered_groups import SLICE_ROWS_SETTING
+from skyledger.session import build_session, session_settings
+from tests.awkward_tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,20 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def small_slices(spark):
+    """Make groups of a few rows count as large, so that tests reach the code that splits them."""
+    with session_settings(spark, {SLICE_ROWS_SETTING: "4"}):
+        yield

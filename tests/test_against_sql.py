@@ -20,3 +20,21 @@ def check(spark, name, data_dir):
 @pytest.mark.parametrize("name", JOBS)
 def test_sample_tables(spark, data_root, name):
     check(spark, name, f"{data_root}/sf0.01")
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_awkward_tables_with_large_groups_split(spark, awkward_dir, small_slices, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", sorted(all_jobs().keys() - JOBS.keys()))
+def test_jobs_without_a_statement_survive_awkward_tables(spark, awkward_dir, name):
+    assert all_jobs()[name](spark, awkward_dir).collect()
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_empty_tables(spark, empty_dir, name):
+    if name in JOBS:
+        check(spark, name, empty_dir)
+    else:
+        assert all_jobs()[name](spark, empty_dir).collect() == []
