@@ -9,10 +9,13 @@ from skyledger.schemas import APPROACH_COLUMNS, DATE, HAZARDOUS, ID, MEASURES, N
 
 HEADER = ",".join(APPROACH_COLUMNS)
 
+# Quotes are doubled, as in RFC 4180. Without the second option, the reader drops NUL characters.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _TEXT_SCHEMA = ", ".join(f"{column} string" for column in APPROACH_COLUMNS)
 
-# A quoted field, which must be closed, or a plain one, in which a quote is an ordinary character.
-_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+|)'
+# A quoted field, which must end at its closing quote, or a plain one, which may hold quotes.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _EIGHT_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(APPROACH_COLUMNS) - 1}}}\z"
 
 
@@ -23,7 +26,7 @@ def has_approach_shape(line: Column) -> Column:
 
 def text_fields(line: Column) -> Column:
     """The fields of a line of the right shape as a struct of texts; empty fields are null."""
-    return F.from_csv(line, _TEXT_SCHEMA, {"escape": '"'})
+    return F.from_csv(line, _TEXT_SCHEMA, QUOTING)
 
 
 def typed_fields(fields: Column) -> dict[str, Column]:

@@ -38,10 +38,14 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*options))
 
 
-def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
+def fit_centres(
+    points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int
+) -> np.ndarray:
     """Centres that split non-empty ``points`` into ``k`` clusters, or one per distinct point."""
     count = points.count()
-    centres = previous = _seed_centres(points, features, k, count)
+    sample = hash_sample(points, keys, max(1, count // SAMPLE_SIZE), SAMPLE_SIZE)
+    seeds = _best_start(np.array(sample.select(*features).collect()), k)
+    centres = previous = _add_farthest(points, features, seeds, k)
     previous_fills_all = False
     for _ in range(MAX_PASSES):
         moved = F.col("nearest.cluster") != nearest_centre(features, previous)["cluster"]
@@ -60,12 +64,9 @@ def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarra
     return previous
 
 
-def _seed_centres(points: DataFrame, features: Sequence[str], k: int, count: int) -> np.ndarray:
-    picked = hash_sample(points, max(1, count // SAMPLE_SIZE), SAMPLE_SIZE)
-    sample = np.array(sorted(picked.select(*features).collect()))
+def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
     trials = [_cluster_sample(sample, k, np.random.default_rng(seed)) for seed in range(STARTS)]
-    best = min(trials, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
-    return _add_farthest(points, features, best, k)
+    return min(trials, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
 
 
 def _add_farthest(

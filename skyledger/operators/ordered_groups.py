@@ -133,7 +133,7 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def _marks(points: DataFrame) -> list[Row]:
     """At most MAX_CUTS points, picked evenly by their hash, each as JSON with its group."""
     slice_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    kept = hash_sample(points, slice_rows, MAX_CUTS)
+    kept = hash_sample(points, ["point"], slice_rows, MAX_CUTS)
     as_json = F.to_json("point", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return kept.select("point.group", as_json.alias("point")).collect()
 

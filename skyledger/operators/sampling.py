@@ -1,14 +1,16 @@
 """Small samples that steer a computation, such as where to cut or start. No result is sampled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_sample(rows: DataFrame, one_in: int, at_most: int) -> DataFrame:
+def hash_sample(rows: DataFrame, by: Sequence[str], one_in: int, at_most: int) -> DataFrame:
     """About one in ``one_in`` distinct rows, thinned evenly to ``at_most``.
 
-    Rows are picked by their hash, so partitioning and task retries don't change the sample.
+    Rows are picked by the hash of ``by``, so partitioning and retries don't change the sample.
     """
-    draw = F.xxhash64(*rows.columns)
+    draw = F.xxhash64(*by)
     picked = rows.where(draw <= -(2**63) + (2**64 - 1) // one_in).distinct()
     return picked.orderBy(draw).limit(at_most)

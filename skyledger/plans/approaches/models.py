@@ -60,7 +60,7 @@ def families(approaches: DataFrame, count: int = FAMILIES) -> DataFrame:
         for measure, centre, deviation in zip(POINT_MEASURES, mean, deviations)
     }
     points = points.withColumns(standardised)
-    centres = fit_centres(points, POINT_MEASURES, count)
+    centres = fit_centres(points, KEY, POINT_MEASURES, count)
     return points.select(*KEY, nearest_centre(POINT_MEASURES, centres)["cluster"].alias("cluster"))
 
 

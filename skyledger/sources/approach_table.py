@@ -50,6 +50,8 @@ class ApproachTable:
             )
             if folder.children():
                 spark.catalog.recoverPartitions(name)
+        elif (actual := _location_of(spark, name)) != table.location:
+            raise ValueError(f"table {name} is stored at {actual}, not at {table.location}")
         return table
 
     @classmethod
@@ -119,3 +121,9 @@ class ApproachTable:
         clustered = in_table_order.repartitionByRange(*layout).sortWithinPartitions(*layout)
         with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             clustered.write.insertInto(self.name, overwrite=True)
+
+
+def _location_of(spark: SparkSession, name: str) -> str | None:
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
+    location = details.where(F.col("col_name") == "Location").first()
+    return location and SharedPath(spark, location.data_type).qualified()

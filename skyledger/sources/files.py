@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.csv_lines import QUOTING
 from skyledger.functions.dates import DATE_FORMAT
 from skyledger.functions.feed_json import date_map_text
 from skyledger.functions.numbers import nan_to_null
@@ -13,10 +14,10 @@ from skyledger.workspace import save
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 quoting, with no trimming, so that any name survives.
+# Nothing is trimmed, so that any name survives.
 CSV_OPTIONS = {
+    **QUOTING,
     "encoding": "UTF-8",
-    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": DATE_FORMAT,
