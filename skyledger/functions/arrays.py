@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    # A fold over nothing. Unlike ``transform``, it does not make a deep copy of its result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: use(bound))
 
 
 def count_below(ascending: Column, value: Column, max_size: int) -> Column:

@@ -56,6 +56,15 @@ def read_document(text: Column, envelope: bool = True) -> Column:
     ``days`` is null if there is no date map. Otherwise it has an entry for each key, in written
     order and with repeats, holding the ``key``, its ``searching_date`` and its typed ``objects``.
     Whatever is absent or has the wrong type is null.
+    """
+    return let(
+        read_raw_document(text, envelope),
+        lambda raw: raw.withField("days", F.transform(raw["days"], _typed_day)),
+    )
+
+
+def read_raw_document(text: Column, envelope: bool = True) -> Column:
+    """Like ``read_document``, but ``days`` holds the entries of a ``DATE_MAP_TYPE``, unconverted.
 
     One typed parse serves nearly every document. But Spark gives up on the rest of a list once an
     entry has the wrong type, so documents that don't fit are read again, one level at a time.
@@ -67,10 +76,15 @@ def read_document(text: Column, envelope: bool = True) -> Column:
         typed = F.struct(F.lit(True).alias("is_json"), F.map_entries(date_map).alias("days"))
         return F.when(parsed["fits"], typed).otherwise(_read_by_level(text, envelope))
 
-    return let(
-        let(_read_whole(text, document_type), entries),
-        lambda raw: raw.withField("days", F.transform(raw["days"], _typed_day)),
-    )
+    return let(_read_whole(text, document_type), entries)
+
+
+def parse_measure(text: Column) -> Column:
+    """The number in a leaf of the feed, where a quoted NaN counts as one, or null."""
+    # Spark hands over a bare number that is too large for a double as "Infinity", quotes included.
+    special = text.isin("NaN", '"Infinity"', '"-Infinity"')
+    unquoted = F.replace(text, F.lit('"')).try_cast("double")
+    return F.coalesce(parse_double(text), F.when(special, unquoted))
 
 
 def date_map_text(body: Column) -> Column:
@@ -169,8 +183,8 @@ def _typed_object(listed: Column) -> Column:
         parse_long(listed[ID]).alias(ID),
         listed[NAME].alias(NAME),
         listed[HAZARDOUS].try_cast("boolean").alias(HAZARDOUS),
-        _measure(diameters["estimated_diameter_min"]).alias(DIAMETER_MIN),
-        _measure(diameters["estimated_diameter_max"]).alias(DIAMETER_MAX),
+        parse_measure(diameters["estimated_diameter_min"]).alias(DIAMETER_MIN),
+        parse_measure(diameters["estimated_diameter_max"]).alias(DIAMETER_MAX),
         F.transform(listed["close_approach_data"], _typed_approach).alias("approaches"),
     )
 
@@ -178,13 +192,6 @@ def _typed_object(listed: Column) -> Column:
 def _typed_approach(entry: Column) -> Column:
     return F.struct(
         entry["orbiting_body"].alias("orbiting_body"),
-        _measure(entry["relative_velocity"]["kilometers_per_second"]).alias(VELOCITY),
-        _measure(entry["miss_distance"]["kilometers"]).alias(DISTANCE),
+        parse_measure(entry["relative_velocity"]["kilometers_per_second"]).alias(VELOCITY),
+        parse_measure(entry["miss_distance"]["kilometers"]).alias(DISTANCE),
     )
-
-
-def _measure(text: Column) -> Column:
-    # Spark hands over a bare number that is too large for a double as "Infinity", quotes included.
-    special = text.isin("NaN", '"Infinity"', '"-Infinity"')
-    unquoted = F.replace(text, F.lit('"')).try_cast("double")
-    return F.coalesce(parse_double(text), F.when(special, unquoted))

@@ -2,30 +2,57 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains
 shorten by a factor in each pass, the number of edges never grows, and no step gathers a node's
-neighbours in one place.
+neighbours in one place. Like a partial aggregate, each task first merges the edges that it holds.
 """
 
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
 from skyledger.workspace import materialize
 
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task merges this many Arrow batches at a time, a million edges by default.
+_BATCHES_PER_MERGE = 100
+
 
 def least_connected(links: DataFrame) -> DataFrame:
     """Map each linked ``node`` to the ``root`` of its component, which is its least node.
 
-    ``links`` has two columns of non-null nodes. The roots themselves get no row.
+    ``links`` has two columns of non-null ``bigint`` nodes. The roots themselves get no row.
     """
     a, b = links.columns
-    edges = links.where(F.col(a) != F.col(b))
-    edges = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct()
-    edges = materialize(edges, "edges")
+    distinct = links.where(F.col(a) != F.col(b)).distinct()
+    edges = materialize(distinct.mapInArrow(_merge_in_task, "node bigint, root bigint"), "edges")
     while not _all_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
     return edges
 
 
+def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by ones from each node to the least node that they connect it to."""
+    while held := list(islice(batches, _BATCHES_PER_MERGE)):
+        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+        nodes, numbered = np.unique(ends, return_inverse=True)
+        a, b = np.split(numbered, 2)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        moved = nodes[root] != nodes
+        yield pa.record_batch({"node": nodes[moved], "root": nodes[root[moved]]})
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 

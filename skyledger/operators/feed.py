@@ -119,7 +119,7 @@ def _verdict(document: Column) -> Column:
     def has_long_name(day: Column) -> Column:
         return F.exists(day["objects"], lambda listed: F.length(listed[NAME]) > MAX_NAME_LENGTH)
 
-    def judge(reasons: Column) -> Column:
+    def conclude(reasons: Column) -> Column:
         faulty = F.size(reasons) > 0
         status = F.when(faulty, REJECTED).when(F.exists(days, has_long_name), REFUSED)
         return F.struct(
@@ -133,7 +133,7 @@ def _verdict(document: Column) -> Column:
         .when(days.isNull(), F.array(F.lit("no_envelope")))
         .otherwise(F.array_compact(F.concat(_key_faults(days), _object_faults(days))))
     )
-    return let(reasons, judge)
+    return let(reasons, conclude)
 
 
 def _key_faults(days: Column) -> Column:

@@ -30,7 +30,7 @@ def pareto_frontier(rows: DataFrame, keys: Sequence[str], low: str, high: str) -
 def _not_beaten_by_lower_band(
     rows: DataFrame, keys: Sequence[str], low: str, high: str
 ) -> DataFrame:
-    """Discard nearly all beaten rows with a small table of the best ``high`` per band of ``low``."""
+    """Discard most beaten rows with a small table of the best ``high`` per band of ``low``."""
     band = F.floor(F.signum(low) * F.log1p(F.abs(low)) * _BANDS_PER_E_FOLD)
     banded = rows.withColumn("_band", band)
     lower = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,6 +14,7 @@ from skyledger.schemas import (
     POSITION_TYPE,
     VALUE_COLUMNS,
 )
+from skyledger.workspace import materialize
 
 LOAD_ORDER = ("loaded_at", "batch_id", "row_no")
 
@@ -45,13 +46,18 @@ def refused_batches(loads: DataFrame) -> DataFrame:
 
 
 def accepted_rows(loads: DataFrame, refused: DataFrame | None = None) -> DataFrame:
-    """The rows of all other batches, with their position. Pass ``refused`` if it is at hand."""
-    refused = refused_batches(loads) if refused is None else refused
+    """The rows of all other batches, with their position. Pass ``refused`` if it is written out.
+
+    With the refused batches written out, Spark knows their size, and if they are few it filters
+    the loads where they lie instead of shuffling them.
+    """
+    if refused is None:
+        refused = materialize(refused_batches(loads), "refused_batches")
     return with_position(lookup_join(loads, refused.select("batch_id"), ["batch_id"], "left_anti"))
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """The last row of each key by position; a row without a position is older than all others.
+    """The last row of each key by position; a null position is older than all others.
 
     As an aggregate this is reduced before the shuffle, so a key may be sent any number of times.
     """

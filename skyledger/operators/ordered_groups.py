@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skyledger.functions.arrays import count_below
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.sampling import hash_sample
 
@@ -75,6 +74,7 @@ class OrderedGroups:
 
     _rows: DataFrame
     _keys: tuple[str, ...]
+    _in_large_group: Column | None = None
 
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE, "_order")
@@ -85,7 +85,7 @@ class OrderedGroups:
 
     def with_columns(self, **functions: WindowFunction) -> "OrderedGroups":
         """Add one column per window function."""
-        if _SLICE not in self._rows.columns:
+        if self._in_large_group is None:
             window = Window.partitionBy(*self._keys).orderBy("_order")
             added = {name: function.inside(window) for name, function in functions.items()}
             return replace(self, _rows=self._rows.withColumns(added))
@@ -94,7 +94,7 @@ class OrderedGroups:
         inside = Window.partitionBy(*slice_keys).orderBy("_order")
         between = Window.partitionBy(*self._keys).orderBy(_SLICE)
         summaries = (
-            self._rows.where(F.col(_SLICE).isNotNull())
+            self._rows.where(self._in_large_group)
             .groupBy(*slice_keys)
             .agg(*(function.summary.alias(name) for name, function in functions.items()))
         )
@@ -123,19 +123,32 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if not large:
         return OrderedGroups(rows, tuple(keys))
 
-    cuts = [mark.point for mark in marks if marks_per_group[mark.group] > 1]
-    cuts_type = ArrayType(rows.select(point).schema[0].dataType)
-    ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type))
-    slice_number = F.when(group.isin(large), count_below(ascending, point, len(cuts)))
-    return OrderedGroups(rows.withColumn(_SLICE, slice_number), tuple(keys))
+    cuts = [mark.json for mark in marks if marks_per_group[mark.group] > 1]
+    sliced = _with_slices(rows.withColumn("_point", F.when(group.isin(large), point)), cuts)
+    return OrderedGroups(sliced.drop("_point"), tuple(keys), group.isin(large))
+
+
+def _with_slices(rows: DataFrame, cuts: list[str]) -> DataFrame:
+    """Number each row by the cuts below its point, with one projection per binary search step.
+
+    Written as a fold over an array, the search would be interpreted and several times slower.
+    """
+    level_type = ArrayType(rows.schema["_point"].dataType)
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for height in reversed(range(len(cuts).bit_length())):
+        stride = 1 << height
+        level = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), level_type)
+        above = (F.get(level, F.col(_SLICE)) < F.col("_point")).eqNullSafe(True)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + above.cast("int"))
+    return rows
 
 
 def _marks(points: DataFrame) -> list[Row]:
-    """At most MAX_CUTS points, picked evenly by their hash, each as JSON with its group."""
+    """At most MAX_CUTS points, picked evenly by their hash, in order and as JSON."""
     slice_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     kept = hash_sample(points, ["point"], slice_rows, MAX_CUTS)
     as_json = F.to_json("point", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    return kept.select("point.group", as_json.alias("point")).collect()
+    return kept.orderBy("point").select("point.group", as_json.alias("json")).collect()
 
 
 def _neighbour(value: Column, shift: Callable, edge: Callable) -> WindowFunction:

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from skyledger.operators.ordered_groups import ordered_groups, running_sum
 from skyledger.schemas import DATE
 
+_SHORT_RANGE_DAYS = 31
+
 
 def per_covered_date(ranges: DataFrame, dated: DataFrame) -> DataFrame:
-    """Repeat each range for every date of ``dated`` with ``start_date <= date < end_date``.
+    """Repeat each range for its dates, ``start_date <= date < end_date``.
 
-    Only dates that occur are used, so a range of centuries costs no more than one over the data.
-    Their list is sent to every task; it has at most one entry per calendar day.
+    A long range skips the dates that ``dated`` lacks, so one of centuries costs no more than one
+    over the data. For that, every task gets the list of dates: at most one entry per calendar day.
     """
+    start, end = F.col("start_date"), F.col("end_date")
     dates = dated.select(DATE).distinct().agg(F.collect_list(DATE)).scalar()
-    covered = F.filter("_dates", lambda day: (F.col("start_date") <= day) & (day < F.col("end_date")))
-    return ranges.withColumn("_dates", dates).select(*ranges.columns, F.explode(covered).alias(DATE))
+    every_day = F.when(F.datediff(end, start) <= _SHORT_RANGE_DAYS, F.sequence(start, end - 1))
+    covered = every_day.otherwise(F.filter("_dates", lambda day: (start <= day) & (day < end)))
+    with_dates = ranges.where(start < end).withColumn("_dates", dates)
+    return with_dates.select(*ranges.columns, F.explode(covered).alias(DATE))
 
 
 def sums_per_date(

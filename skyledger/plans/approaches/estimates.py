@@ -1,5 +1,6 @@
 """Estimates from summaries of bounded size, for questions too frequent to scan the rows for."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,7 +67,8 @@ def distance_percentiles(approaches: DataFrame, percents: Sequence[int] = PERCEN
 def distance_summaries(approaches: DataFrame) -> DataFrame:
     """Per date, its rows, how many have a distance, and evenly ranked marks of those distances."""
     distance = nan_to_null(DISTANCE)
-    fractions = [(mark + 0.5) / DISTANCE_MARKS for mark in range(DISTANCE_MARKS)]
+    ranks = [(mark + 0.5) / DISTANCE_MARKS for mark in range(DISTANCE_MARKS)]
+    fractions = F.from_json(F.lit(json.dumps(ranks)), "array<double>")
     return approaches.groupBy(DATE).agg(
         F.count("*").alias("row_count"),
         F.count(distance).alias("distance_count"),

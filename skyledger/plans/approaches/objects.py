@@ -9,6 +9,7 @@ from skyledger.operators.components import least_connected
 from skyledger.operators.joins import band_join, lookup_join
 from skyledger.schemas import DATE, DIAMETER_MAX, DISTANCE, HAZARDOUS, ID, KEY, NAME, VELOCITY
 from skyledger.sources.tables import read_table
+from skyledger.workspace import materialize
 
 TWIN_DISTANCE_KM = 10.0
 TWIN_VELOCITY_KM_SEC = 0.00001
@@ -48,7 +49,8 @@ def passes(approaches: DataFrame) -> DataFrame:
         )
     )
     previous_end = F.lag("last_date").over(by_object.orderBy("first_date"))
-    return runs.withColumn("days_since_previous", F.datediff("first_date", previous_end)).drop("run")
+    pause = F.datediff("first_date", previous_end)
+    return runs.withColumn("days_since_previous", pause).drop("run")
 
 
 def twins(
@@ -71,8 +73,9 @@ def twins(
 
 def identity_groups(named: DataFrame) -> DataFrame:
     """Group the ids that shared designations connect; ``group_id`` is a group's least id."""
-    names = named.dropna(subset=ID).select(ID, NAME).distinct()
-    designated = names.select(ID, designation(NAME).alias("designation")).dropna()
+    names = named.dropna(subset=ID).select(ID, designation(NAME).alias("designation"))
+    names = materialize(names.distinct(), "designations")
+    designated = names.where(F.isnotnull("designation"))
     # Linking each id to its designation's least id connects them all without forming pairs.
     anchors = designated.groupBy("designation").agg(
         F.min(ID).alias("anchor"), F.max(ID).alias("other")

@@ -51,8 +51,9 @@ def count_matches(requests: DataFrame, approaches: DataFrame) -> DataFrame:
 def distance_bands(approaches: DataFrame) -> DataFrame:
     """Each month's approaches per band of miss distance; unusable distances go to ``NO_BAND``."""
     whole_km = F.floor(F.least(F.col(DISTANCE), F.lit(LAST_BAND_KM)))
-    band = F.when(is_finite(DISTANCE) & (F.col(DISTANCE) >= 0), whole_km - whole_km % BAND_KM)
-    bands = approaches.groupBy(month_start(DATE), band.otherwise(NO_BAND).alias("band_from_km")).agg(
+    usable = is_finite(DISTANCE) & (F.col(DISTANCE) >= 0)
+    band = F.when(usable, whole_km - whole_km % BAND_KM).otherwise(NO_BAND)
+    bands = approaches.groupBy(month_start(DATE), band.alias("band_from_km")).agg(
         F.count("*").alias("row_count"), F.count_if(HAZARDOUS).alias("potentially_hazardous_count")
     )
     month_rows = F.sum("row_count").over(Window.partitionBy("month_start"))

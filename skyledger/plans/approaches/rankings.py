@@ -21,7 +21,8 @@ def closest_per_day(approaches: DataFrame, places: int = 10) -> DataFrame:
     """Each date's closest approaches. Spark keeps only each task's best before it shuffles."""
     place = F.row_number().over(Window.partitionBy(DATE).orderBy(DISTANCE, ID))
     ranked = approaches.where(is_finite(DISTANCE)).withColumn("place", place)
-    return ranked.where(F.col("place") <= places).select(DATE, "place", ID, NAME, HAZARDOUS, DISTANCE)
+    closest = ranked.where(F.col("place") <= places)
+    return closest.select(DATE, "place", ID, NAME, HAZARDOUS, DISTANCE)
 
 
 def most_urgent_objects(approaches: DataFrame, places: int = 100) -> DataFrame:

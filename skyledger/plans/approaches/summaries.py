@@ -22,7 +22,9 @@ def metrics_per_run_date(
     days = _daily_summaries(approaches, F.count_if(distances.contains(DISTANCE)).alias("selected"))
     windows = days.withColumn("run_date", F.explode(run_dates_covering(DATE, lookback_days)))
     selected = F.when(F.col(DATE) < F.col("run_date"), F.col("selected")).otherwise(0)
-    merged = windows.groupBy("run_date").agg(*metrics.merge(), F.sum(selected).alias("selected_count"))
+    merged = windows.groupBy("run_date").agg(
+        *metrics.merge(), F.sum(selected).alias("selected_count")
+    )
     return merged.select("run_date", "row_count", *metrics.report(), "selected_count")
 
 

@@ -10,13 +10,13 @@ from skyledger.functions import csv_lines
 from skyledger.operators import feed
 from skyledger.operators.loads import has_null_key
 from skyledger.schemas import APPROACH_COLUMNS, VALUE_COLUMNS
-from skyledger.sources.approach_table import ApproachTable
+from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.files import write_quarantine
 from skyledger.sources.tables import read_documents
 from skyledger.workspace import materialize, new_folder, save
 
 
-def replay_snapshots(snapshots: DataFrame, table: ApproachTable, output_dir: str) -> DataFrame:
+def replay_snapshots(snapshots: DataFrame, table: ApproachStore, output_dir: str) -> DataFrame:
     """Upsert archived snapshots in the order they were written; return those that load nothing."""
     parsed = materialize(feed.parse_documents(snapshots, feed.SNAPSHOTS), "parsed_snapshots")
     quarantine = write_quarantine(feed.set_aside(parsed), f"{output_dir}/quarantine")

@@ -9,7 +9,7 @@ from skyledger.operators import feed
 from skyledger.operators.ordered_groups import ordered_groups, preceding
 from skyledger.operators.range_sums import sums_per_date
 from skyledger.schemas import DATE, DISTANCE, KEY, POSITION
-from skyledger.sources.approach_table import ApproachTable
+from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.files import write_quarantine
 from skyledger.sources.tables import read_documents, read_table
 from skyledger.workspace import materialize, new_folder, save, save_once
@@ -19,7 +19,7 @@ RUN_ORDER = ("fetched_at", "response_id")
 
 def run_backfill(
     responses: DataFrame,
-    table: ApproachTable,
+    table: ApproachStore,
     output_dir: str,
     distances: Range = WATCHED_DISTANCES,
 ) -> DataFrame:
@@ -30,7 +30,6 @@ def run_backfill(
     before the backfill, so that is kept in ``output_dir``: a restart with the same folder ends
     with the same report. Use a new folder for each new backfill.
     """
-    table.recover()
     before = save_once(table.read().select(*KEY, DISTANCE), f"{output_dir}/table_before")
     parsed = materialize(feed.parse_documents(responses), "parsed_responses")
     write_quarantine(feed.set_aside(parsed), f"{output_dir}/quarantine")

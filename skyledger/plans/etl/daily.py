@@ -11,10 +11,9 @@ from skyledger.functions import metrics
 from skyledger.functions.dates import DEFAULT_RUN_DATE, LOOKBACK_DAYS, lookback_start
 from skyledger.functions.ranges import WATCHED_DISTANCES, Range
 from skyledger.operators import feed
-from skyledger.plans.approaches.ranges import select_names
 from skyledger.plans.feed.extraction import metrics_of_rows
 from skyledger.schemas import NAME
-from skyledger.sources.approach_table import ApproachTable
+from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.files import write_csv, write_quarantine, write_snapshots
 from skyledger.sources.tables import read_documents, read_table
 from skyledger.workspace import materialize, new_folder, save
@@ -38,7 +37,7 @@ class DailyResult:
 
 def run_daily(
     responses: DataFrame,
-    table: ApproachTable,
+    table: ApproachStore,
     output_dir: str,
     run_date: date,
     lookback_days: int = LOOKBACK_DAYS,
@@ -46,8 +45,8 @@ def run_daily(
 ) -> DailyResult:
     """Process the responses that were fetched for the window ending on ``run_date``.
 
-    It replaces ``snapshot``, ``quarantine``, ``export`` and ``metrics`` under ``output_dir`` and
-    upserts the rows into ``table``. Every step can be repeated, so after a stop just run it again.
+    It replaces ``snapshot``, ``quarantine``, ``export``, ``metrics`` and ``names`` under
+    ``output_dir`` and upserts the rows into ``table``. After a stop, just run it again.
 
     The metrics describe the incoming rows, run date included. The names are selected from the
     table after the upsert, and leave the run date out because that day is not over.
@@ -64,8 +63,8 @@ def run_daily(
     summary = save(metrics_of_rows(rows), f"{output_dir}/metrics")
 
     table.upsert(feed.loadable(rows))
-    names = select_names(table.read(), Range(start, run_date), distances)
-    return DailyResult(summary, names, quarantine)
+    names = table.read_range(Range(start, run_date), distances).select(NAME)
+    return DailyResult(summary, save(names, f"{output_dir}/names"), quarantine)
 
 
 def daily_etl_run(

@@ -6,7 +6,8 @@ WITH batch AS (
 ),
 upserted AS (
     SELECT *
-    FROM (SELECT *, 0 AS arrival FROM asteroids UNION ALL BY NAME SELECT * FROM batch WHERE loadable)
+    FROM (SELECT *, 0 AS arrival FROM asteroids UNION ALL BY NAME
+          SELECT * FROM batch WHERE loadable)
     QUALIFY arrival = max(arrival) OVER (PARTITION BY id, searching_date)
 )
 SELECT 'metrics' AS kind, NULL AS name,

@@ -23,25 +23,35 @@ def feed_documents(loads: DataFrame, rows_per_document: int | None = None) -> Da
     page = F.floor(F.col("row_no") / rows_per_document) if rows_per_document else F.lit(0)
     sendable = loads.where(~has_null_key() & is_finite(*MEASURES))
     rows = sendable.select("batch_id", "row_no", *APPROACH_COLUMNS).distinct()
-    # One shuffle by document serves both levels of nesting.
-    rows = rows.withColumn("page", page.cast("int")).repartition("batch_id", "page")
-
-    days = rows.groupBy("batch_id", "page", DATE).agg(
-        F.count("*").alias("object_count"),
-        _joined(listed_object_text(), "row_no", ascending=True).alias("objects"),
+    age = (-F.unix_date(DATE)).alias("age")
+    entry = F.struct(age, "row_no", listed_object_text().alias("text"))
+    documents = rows.groupBy("batch_id", page.cast("int").alias("page")).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries")
     )
-    member = F.concat(F.lit('"'), format_date(DATE), F.lit('":['), "objects", F.lit("]"))
-    date_map = _joined(member, DATE, ascending=False)
-    return days.groupBy("batch_id", "page").agg(
-        F.count("*").cast("int").alias("date_count"),
-        F.sum("object_count").alias("object_count"),
-        F.concat(F.lit(f'{{"{ENVELOPE_MEMBER}":{{'), date_map, F.lit("}}")).alias("body"),
+    return documents.select(
+        "batch_id",
+        "page",
+        F.size(F.array_distinct("entries.age")).alias("date_count"),
+        F.size("entries").cast("bigint").alias("object_count"),
+        _body(F.col("entries")).alias("body"),
     )
 
 
-def _joined(text: Column, order: str, ascending: bool) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))), ascending)
-    return F.array_join(in_order["text"], ",")
+def _body(entries: Column) -> Column:
+    """Join sorted entries into a feed body, opening a new list wherever the date changes."""
+
+    def piece(entry: Column, index: Column) -> Column:
+        key = format_date(F.date_from_unix_date(-entry["age"]))
+        opening = F.concat(F.lit('"'), key, F.lit('":['))
+        before = (
+            F.when(index == 0, opening)
+            .when(F.get(entries, index - 1)["age"] == entry["age"], ",")
+            .otherwise(F.concat(F.lit("],"), opening))
+        )
+        return F.concat(before, entry["text"])
+
+    lists = F.array_join(F.transform(entries, piece), "")
+    return F.concat(F.lit(f'{{"{ENVELOPE_MEMBER}":{{'), lists, F.lit("]}}"))
 
 
 def nest_approaches_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 -- uses: feed_rows
-SELECT response_id, date_pos, object_pos, CAST(n - 1 AS INTEGER) AS approach_pos, id, searching_date,
-       approach ->> 'orbiting_body' AS orbiting_body,
+SELECT response_id, date_pos, object_pos, CAST(n - 1 AS INTEGER) AS approach_pos,
+       id, searching_date, approach ->> 'orbiting_body' AS orbiting_body,
        TRY_CAST(approach ->> '$.relative_velocity.kilometers_per_second' AS DOUBLE)
            AS relative_velocity_km_sec,
        TRY_CAST(approach ->> '$.miss_distance.kilometers' AS DOUBLE) AS miss_distance_km

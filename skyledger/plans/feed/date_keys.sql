@@ -9,7 +9,8 @@ WITH written AS (
     WHERE fault IS NULL
 )
 SELECT *,
-       CASE WHEN key SIMILAR TO '\d{4}-\d\d?-\d\d?' THEN TRY_CAST(key AS DATE) END AS searching_date,
+       CASE WHEN key SIMILAR TO '\d{4}-\d\d?-\d\d?' THEN TRY_CAST(key AS DATE) END
+           AS searching_date,
        CASE WHEN date_pos > min(date_pos) OVER (PARTITION BY kind, document_id, key)
                 THEN 'repeated_date'
             WHEN searching_date IS NULL THEN 'bad_date'

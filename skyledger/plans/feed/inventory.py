@@ -2,7 +2,9 @@
 
 import json
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,16 +18,12 @@ from skyledger.sources.tables import read_documents
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# In compact JSON: a string, and a string or number that is a value rather than a member's name.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}:)*+){_STRING}'
-_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)[0-9-][0-9.eE+-]*+'
-
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
     int: "number",
+    float: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -35,51 +33,53 @@ def field_inventory(responses: DataFrame) -> DataFrame:
     """Count the values inside the listed objects of well-formed responses by path and JSON type.
 
     Paths look like ``close_approach_data[].miss_distance.kilometers``. No Spark function walks
-    JSON of unknown structure, so that step is Python. To keep it small, each object is first
-    reduced to its shape, with all strings and numbers blanked. Objects of equal shape are counted
-    together, and each shape is walked once.
+    JSON of unknown structure, so Python does that, and returns one count per response and path.
     """
     parsed = feed.parse_documents(responses.withColumn("text", F.col("body")))
-    date_map = F.from_json("text", f"{ENVELOPE_MEMBER} map<string, array<string>>")[ENVELOPE_MEMBER]
-    objects = parsed.where(F.col("status") != feed.REJECTED).select(
-        "fetched_at", F.explode(F.flatten(F.map_values(date_map))).alias("listed")
-    )
-    without_strings = F.regexp_replace("listed", _UP_TO_STRING_VALUE, '$1""')
-    shape = F.regexp_replace(without_strings, _UP_TO_NUMBER, "$1 0")
-    shapes = objects.groupBy(shape.alias("shape")).agg(
-        F.count("*").alias("objects"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-    )
-
     fields = F.arrow_udf(_fields, "array<struct<path: string, json_type: string, n: bigint>>")
-    per_shape = shapes.select("objects", "first_seen", "last_seen", F.inline(fields("shape")))
-    return per_shape.groupBy("path", "json_type").agg(
-        F.sum(F.col("objects") * F.col("n")).alias("value_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    well_formed = parsed.where(F.col("status") != feed.REJECTED)
+    return (
+        well_formed.select("fetched_at", F.inline(fields("text")))
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("n").alias("value_count"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )
 
 
-def _fields(shapes: pa.Array) -> pa.Array:
+def _fields(bodies: pa.Array) -> pa.Array:
     entry = pa.struct([("path", pa.string()), ("json_type", pa.string()), ("n", pa.int64())])
-    return pa.array([_count_values(shape) for shape in shapes.to_pylist()], pa.list_(entry))
+    return pa.array([_count_values(body.as_py()) for body in bodies], pa.list_(entry))
 
 
-def _count_values(shape: str) -> list[tuple[str, str, int]]:
+def _count_values(body: str) -> list[tuple[str, str, int]]:
+    lists = json.loads(body)[ENVELOPE_MEMBER].values()
     counts: Counter[tuple[str, str]] = Counter()
-    pending = list(json.loads(shape).items())
+    pending = list(_by_member("", chain.from_iterable(lists)).items())
     while pending:
-        path, value = pending.pop()
-        counts[path, _JSON_TYPES[type(value)]] += 1
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{name}", member) for name, member in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", entry) for entry in value)
+        path, values = pending.pop()
+        for kind, count in Counter(map(type, values)).items():
+            counts[path, _JSON_TYPES[kind]] += count
+            of_kind = (value for value in values if type(value) is kind)
+            if kind is dict:
+                pending += _by_member(f"{path}.", of_kind).items()
+            elif kind is list:
+                pending.append((f"{path}[]", list(chain.from_iterable(of_kind))))
     # A JSON escape can spell half a surrogate pair, which UTF-8 cannot hold.
     return [(path.encode(errors="replace").decode(), kind, n) for (path, kind), n in counts.items()]
 
 
+def _by_member(prefix: str, objects: Iterable[dict]) -> dict[str, list]:
+    """All values that the objects hold under each name."""
+    values = defaultdict(list)
+    for members in objects:
+        for name, value in members.items():
+            values[name].append(value)
+    return {prefix + name: held for name, held in values.items()}
+
+
 def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and type in the feed's objects, with how often and when it was seen."""
     return field_inventory(read_documents(spark, data_dir, "feed_responses"))

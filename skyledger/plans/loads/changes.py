@@ -24,17 +24,18 @@ from skyledger.schemas import (
     VELOCITY,
 )
 from skyledger.sources.tables import read_table
-from skyledger.workspace import new_folder, save
+from skyledger.workspace import materialize, new_folder, save
 
 DEFAULT_CUTOFF = datetime(2024, 4, 1)
 
 
 def change_counts(approaches: DataFrame, loads: DataFrame) -> DataFrame:
     """How many rows of each batch insert a key, update it or repeat what it already holds."""
-    refused = refused_batches(loads)
+    refused = materialize(refused_batches(loads), "refused_batches")
     sent = _sent_once(accepted_rows(loads, refused), *APPROACH_COLUMNS)
     # Stored rows have no load order, which puts them first.
-    history = ordered_groups(sent.unionByName(approaches, allowMissingColumns=True), KEY, LOAD_ORDER)
+    versions = sent.unionByName(approaches, allowMissingColumns=True)
+    history = ordered_groups(versions, KEY, LOAD_ORDER)
     rows = history.with_columns(previous=preceding(*VALUE_COLUMNS)).rows().dropna(subset="batch_id")
 
     loaded = rows.groupBy("batch_id", F.lit("loaded").alias("status")).agg(
@@ -151,5 +152,5 @@ def hazard_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late new rows and corrections come, to judge whether the lookback is long enough."""
+    """How late new rows and corrections come, to tell whether the lookback is long enough."""
     return revision_ages(read_table(spark, data_dir, "approach_loads"))

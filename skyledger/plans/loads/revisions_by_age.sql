@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH compared AS (
     SELECT CAST(CAST(loaded_at AS DATE) - searching_date AS INTEGER) AS age_days,
            row_number() OVER history = 1 AS is_new,
            relative_velocity_km_sec IS DISTINCT FROM lag(relative_velocity_km_sec) OVER history
@@ -10,7 +10,7 @@ WITH judged AS (
 ages AS (
     SELECT age_days, count(*) AS row_count, count(*) FILTER (is_new) AS new_count,
            count(*) FILTER (differs AND NOT is_new) AS revised_count
-    FROM judged
+    FROM compared
     GROUP BY age_days
 )
 SELECT *, sum(new_count + revised_count) OVER (ORDER BY age_days)

@@ -8,21 +8,27 @@ from skyledger.operators.joins import lookup_join
 from skyledger.sources.tables import named_view, read_table
 
 
-def resorts_with_state_count(resorts: DataFrame) -> DataFrame:
-    """Each distinct resort with the number of named resorts in its state, largest states first.
+def distinct_listings(resorts: DataFrame) -> DataFrame:
+    return resorts.select("resort_name", "state").distinct()
+
+
+def with_state_count(listings: DataFrame) -> DataFrame:
+    """Add the number of named listings in each row's state.
 
     A count over a window would send each state through one task, so the counts are joined back.
     """
-    distinct = resorts.select("resort_name", "state").distinct()
-    counts = distinct.groupBy("state").agg(F.count("resort_name").alias("resort_count_per_state"))
-    return lookup_join(distinct, counts, ["state"]).orderBy(
-        F.desc("resort_count_per_state"), F.asc_nulls_last("resort_name"), F.asc_nulls_last("state")
-    )
+    counts = listings.groupBy("state").agg(F.count("resort_name").alias("resort_count_per_state"))
+    return lookup_join(listings, counts, ["state"])
 
 
 def resort_report(spark: SparkSession, resorts_table: str) -> DataFrame:
-    """``resorts_with_state_count`` of a catalog table, named with or without its database."""
-    return resorts_with_state_count(spark.table(resorts_table))
+    """Each distinct resort with its state's count, the states with most resorts first.
+
+    The table may be named with or without its database.
+    """
+    return with_state_count(distinct_listings(spark.table(resorts_table))).orderBy(
+        F.desc("resort_count_per_state"), F.asc_nulls_last("resort_name"), F.asc_nulls_last("state")
+    )
 
 
 def name_variants(resorts: DataFrame) -> DataFrame:

@@ -68,11 +68,14 @@ def allocated_prices(sales: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def yearly_prices(sales: DataFrame, codes: DataFrame) -> DataFrame:
-    """Each code's totals per year and type, with the relative change on the calendar year before."""
+    """Each code's totals per year and type, with the relative change on the year before."""
     priced = reported_sales(sales).dropna(subset=["sale_date", "price"])
-    columns = {f"{kind}_price": F.col("type") == kind for kind in REPORTED_TYPES}
+    columns = {
+        f"{kind}_price": F.when(F.col("type") == kind, F.col("price")).otherwise(0)
+        for kind in REPORTED_TYPES
+    }
     streets = priced.groupBy("street", F.year("sale_date").alias("sale_year")).agg(
-        *(F.sum(F.when(of_type, F.col("price")).otherwise(0)).alias(c) for c, of_type in columns.items())
+        *(F.sum(price).alias(column) for column, price in columns.items())
     )
     years = (
         streets.join(street_codes(codes), "street")
@@ -88,13 +91,14 @@ def yearly_prices(sales: DataFrame, codes: DataFrame) -> DataFrame:
 def leading_streets(sales: DataFrame, codes: DataFrame, places: int = 5) -> DataFrame:
     """The streets with the highest totals in each code, with their share of the code's total."""
     pairs = street_totals(sales).dropna(subset="price_sum").join(street_codes(codes), "street")
-    totals = pairs.select("code", "street", (F.col("price_sum") * F.col("copies")).alias("total_price"))
+    totals = pairs.withColumn("total_price", F.col("price_sum") * F.col("copies"))
     whole = totals.groupBy("code").agg(F.sum("total_price").alias("code_price"))
     # For a bounded row number, Spark keeps only each task's best streets before it shuffles.
     place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("total_price"), "street"))
     leading = totals.withColumn("place", place).where(F.col("place") <= places)
+    leading = lookup_join(leading, whole, ["code"])
     share = F.try_divide("total_price", "code_price").alias("code_share")
-    return lookup_join(leading, whole, ["code"]).select("code", "place", "street", "total_price", share)
+    return leading.select("code", "place", "street", "total_price", share)
 
 
 def _over_pairs(street_total: str) -> Column:

@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table has a folder per date, and listing each in a task of its own is slower than this.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # A job of many small steps compiles more classes than the default of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,10 +8,12 @@ The table takes one writer at a time.
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.ranges import Range
 from skyledger.operators.loads import has_long_name, has_null_key, latest_per_key
 from skyledger.schemas import (
     APPROACH_COLUMNS,
@@ -25,11 +27,36 @@ from skyledger.schemas import (
 from skyledger.session import session_settings
 from skyledger.workspace import SharedPath, new_folder, unique_name
 
-_READY, _PUBLISHED = "_READY", "_PUBLISHED"
+# Marker files.
+_READY, _PUBLISHED, _KEEPS_POSITIONS = "_READY", "_PUBLISHED", "_KEEPS_POSITIONS"
+
+_WRITE_SETTINGS = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A small write spends its time opening a file per date, so it should use every core too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
+
+class ApproachStore(Protocol):
+    """What a job needs of the table it loads, be it an ``ApproachTable`` or a ``DatabaseTable``."""
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert new keys and overwrite known ones, nulls included.
+
+        ``rows`` either have one row per key, or a position by which the last one wins.
+        """
+
+    def read(self) -> DataFrame:
+        """The eight approach columns of all rows."""
+
+    def read_range(self, dates: Range, distances: Range) -> DataFrame:
+        """The rows within both ranges."""
 
 
 @dataclass(frozen=True)
 class ApproachTable:
+    """A catalog table of approaches. Open it with ``create``."""
+
     spark: SparkSession
     name: str
     location: str
@@ -38,7 +65,7 @@ class ApproachTable:
     def create(cls, spark: SparkSession, name: str, location: str) -> "ApproachTable":
         """Create the table unless it exists, keeping any rows that are already at ``location``.
 
-        ``name`` may be qualified by a database.
+        ``name`` may be qualified by a database. An upsert that was stopped halfway is finished.
         """
         folder = SharedPath(spark, location)
         table = cls(spark, name, folder.qualified())
@@ -52,6 +79,9 @@ class ApproachTable:
                 spark.catalog.recoverPartitions(name)
         elif (actual := _location_of(spark, name)) != table.location:
             raise ValueError(f"table {name} is stored at {actual}, not at {table.location}")
+        if _KEEPS_POSITIONS in folder.children():
+            table.keep_positions()
+        table._finish_stopped_upsert()
         return table
 
     @classmethod
@@ -66,9 +96,14 @@ class ApproachTable:
         """The eight approach columns, as stored now."""
         return self.spark.table(self.name).select(*APPROACH_COLUMNS)
 
+    def read_range(self, dates: Range, distances: Range) -> DataFrame:
+        """The rows within both ranges, read from the few files that can hold them."""
+        return self.read().where(dates.contains(DATE) & distances.contains(DISTANCE))
+
     def keep_positions(self) -> None:
         """From now on store each row's position, so that a late upsert cannot undo a newer one."""
         if POSITION not in self.spark.table(self.name).columns:
+            SharedPath(self.spark, f"{self.location}/{_KEEPS_POSITIONS}").touch()
             self.spark.sql(
                 f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({POSITION} {POSITION_TYPE})",
                 args={"name": self.name},
@@ -81,9 +116,9 @@ class ApproachTable:
         breaks the table's constraints raises ``ValueError`` before anything is written.
 
         Swapping a date's folder is not atomic, so the merged dates are first written in full to a
-        staging folder. If the job stops while swapping, the next upsert finishes from there.
+        staging folder. If the job stops while swapping, the next one finishes from there.
         """
-        self.recover()
+        self._finish_stopped_upsert()
         breach = F.count_if(has_null_key() | has_long_name()).alias("breaches")
         per_date = rows.groupBy(DATE).agg(breach).collect()
         if breaches := sum(row.breaches for row in per_date):
@@ -92,7 +127,8 @@ class ApproachTable:
             return
 
         stored = self.spark.table(self.name).where(F.col(DATE).isin([r[DATE] for r in per_date]))
-        incoming = rows.select(*APPROACH_COLUMNS, POSITION)
+        now = F.struct(F.localtimestamp(), F.lit(0), F.lit(0)).cast(POSITION_TYPE).alias(POSITION)
+        incoming = rows.select(*APPROACH_COLUMNS, POSITION if POSITION in rows.columns else now)
         merged = latest_per_key(stored.unionByName(incoming, allowMissingColumns=True))
         staging = f"{self.location}/_staging/{unique_name('upsert')}"
         merged.select(*stored.columns).write.parquet(staging)
@@ -101,8 +137,7 @@ class ApproachTable:
         SharedPath(self.spark, f"{staging}/{_READY}").remove()
         SharedPath(self.spark, staging).remove()
 
-    def recover(self) -> None:
-        """Finish an upsert that was stopped while it swapped folders, if there is one."""
+    def _finish_stopped_upsert(self) -> None:
         for name in SharedPath(self.spark, f"{self.location}/_staging").children():
             staging = f"{self.location}/_staging/{name}"
             files = SharedPath(self.spark, staging).children()
@@ -119,7 +154,7 @@ class ApproachTable:
         layout = (DATE, DISTANCE, ID)
         in_table_order = rows.select(*self.spark.table(self.name).columns)
         clustered = in_table_order.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with session_settings(self.spark, _WRITE_SETTINGS):
             clustered.write.insertInto(self.name, overwrite=True)
 
 

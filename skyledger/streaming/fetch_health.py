@@ -28,7 +28,8 @@ def track_outages(responses: DataFrame, folder: str, gap: timedelta = OUTAGE_GAP
     are then chained into outages.
     """
     stretch = F.window("fetched_at", f"{gap // timedelta(microseconds=1)} microseconds")
-    totals = responses.where(~_succeeded()).groupBy(*DATE_WINDOW, stretch).agg(
+    failures = responses.where(~_succeeded())
+    totals = failures.groupBy(*DATE_WINDOW, stretch).agg(
         F.min("fetched_at").alias("first_failed_at"),
         F.max("fetched_at").alias("last_failed_at"),
         F.count("*").alias("failure_count"),
@@ -48,7 +49,9 @@ def track_outages(responses: DataFrame, folder: str, gap: timedelta = OUTAGE_GAP
     return save(outages.drop("outage"), f"{folder}/result")
 
 
-def track_recoveries(responses: DataFrame, folder: str, wait: timedelta = RECOVERY_WAIT) -> DataFrame:
+def track_recoveries(
+    responses: DataFrame, folder: str, wait: timedelta = RECOVERY_WAIT
+) -> DataFrame:
     """Each failed fetch with the first later success for its date window within ``wait``.
 
     Joining a stream of failures to one of successes would pair all fetches of a busy hour. So both
@@ -77,7 +80,9 @@ def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
 
 
-def stream_fetch_outages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_fetch_outages(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Group the failed fetches of each date window into outages."""
     responses = stream_table(spark, data_dir, "feed_responses")
     return track_outages(responses, folder or new_folder(spark, "outages"))

@@ -1,5 +1,6 @@
 -- uses: feed_rows
 SELECT id, name, is_potentially_hazardous_asteroid, estimated_diameter_min_km,
        estimated_diameter_max_km, relative_velocity_km_sec, miss_distance_km, searching_date
-FROM (SELECT *, 0 AS arrival FROM asteroids UNION ALL BY NAME SELECT * FROM feed_rows WHERE loadable)
+FROM (SELECT *, 0 AS arrival FROM asteroids UNION ALL BY NAME
+      SELECT * FROM feed_rows WHERE loadable)
 QUALIFY arrival = max(arrival) OVER (PARTITION BY id, searching_date)

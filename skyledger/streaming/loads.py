@@ -24,18 +24,29 @@ def track_date_metrics(loads: DataFrame, folder: str) -> DataFrame:
 def track_load_windows(loads: DataFrame, folder: str, days: int = LOOKBACK_DAYS + 1) -> DataFrame:
     """Totals over windows of load time that last ``days`` and start every midnight.
 
-    A row that is sent again counts once, however much later it comes.
+    A row that is sent again counts once, however much later it comes. The stream remembers rows
+    as bits, in one word per 64 consecutive rows of a batch. Setting a bit twice changes nothing,
+    and unlike ``dropDuplicates`` this needs no state entry per row and combines before the shuffle.
     """
-    rows = loads.select(*LOAD_ORDER, HAZARDOUS, DISTANCE).dropDuplicates(["batch_id", "row_no"])
-    windows = rows.groupBy(F.window("loaded_at", f"{days} days", "1 day")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(HAZARDOUS).alias("potentially_hazardous_count"),
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("row_no", F.lit(64)))
+    midnight = F.col("loaded_at").cast("date").cast("timestamp_ntz").alias("midnight")
+    words = loads.groupBy(midnight, "batch_id", F.floor(F.col("row_no") / 64).alias("word")).agg(
+        F.bit_or(bit).alias("seen"),
+        F.bit_or(F.when(F.col(HAZARDOUS), bit).otherwise(0)).alias("hazardous"),
         F.min(finite(DISTANCE)).alias("closest_km"),
     )
-    current = update_aggregate(windows, folder, many_keys=True).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*"
+    windows = (
+        update_aggregate(words, folder, many_keys=True)
+        .groupBy(F.window("midnight", f"{days} days", "1 day"))
+        .agg(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.sum(F.bit_count("seen")).alias("row_count"),
+            F.sum(F.bit_count("hazardous")).alias("potentially_hazardous_count"),
+            F.min("closest_km").alias("closest_km"),
+        )
     )
-    return save(current.drop("window"), f"{folder}/result")
+    return save(windows.drop("window"), f"{folder}/result")
 
 
 def track_range(loads: DataFrame, folder: str, distances: Range = WATCHED_DISTANCES) -> DataFrame:
@@ -56,7 +67,9 @@ def stream_date_metrics(spark: SparkSession, data_dir: str, folder: str | None =
     return track_date_metrics(loads, folder or new_folder(spark, "date_metrics"))
 
 
-def stream_sliding_loads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_sliding_loads(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Monitor incoming rows over sliding four-day windows, discarding rows sent twice."""
     loads = stream_table(spark, data_dir, "approach_loads")
     return track_load_windows(loads, folder or new_folder(spark, "load_windows"))

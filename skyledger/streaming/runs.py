@@ -35,10 +35,10 @@ def append_to_table(rows: DataFrame, folder: str, partition_by: str) -> DataFram
 def update_aggregate(aggregate: DataFrame, folder: str, many_keys: bool = False) -> DataFrame:
     """Fold the stream into a running aggregate and return the aggregate's current rows.
 
-    ``aggregate`` is a ``groupBy(...).agg(...)`` of counts, sums, minima and maxima. For these the
-    checkpointed state is the result itself, so executors read it from there in parallel and no
-    sink has to hold a second copy. There is no watermark: rows count however late they come. Set
-    ``many_keys`` if the state grows with the data, to keep it on disk instead of in memory.
+    ``aggregate`` is a ``groupBy(...).agg(...)`` of counts, integer sums, minima, maxima and
+    bitwise ors. For these the checkpointed state is the result itself, so executors read it from
+    there in parallel. There is no watermark: rows count however late they come. Set ``many_keys``
+    if the state grows with the data, to keep it on disk instead of in memory.
     """
     spark = aggregate.sparkSession
     with session_settings(spark, _STATE_ON_DISK if many_keys else {}):

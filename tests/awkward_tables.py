@@ -49,7 +49,7 @@ TIMES = [
     for start in (datetime(2024, 3, 10, 1, 30), datetime(2023, 11, 5, 1), datetime(2024, 3, 31, 23))
     for minutes, extra in ((0, 0), (30, 0), (60, 0), (90, 1), (150, 1), (211, 0))
 ]
-TEXTS = [None, "", "a", "A", " a", "a  b", "A B", "a\tb", "É", "é", "b", "b", "b", "￮", "🌠"]
+TEXTS = [None, "", "a", "A", " a", "a  b", "A B", "a\tb", "É", "é", "b", "b", "b", "\uffee", "🌠"]
 
 
 def write_parquet(path, name, rows):

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # A zone with daylight saving time, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
         },

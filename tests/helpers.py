@@ -102,7 +102,7 @@ def assert_matches_sql(frame, name, data_dir, rel=0.0):
 
 
 def _comparable(row):
-    return tuple("NaN!" if isinstance(value, float) and math.isnan(value) else value for value in row)
+    return tuple("NaN!" if isinstance(v, float) and math.isnan(v) else v for v in row)
 
 
 def _order(row):

@@ -141,7 +141,8 @@ def test_a_repeated_backfill_reports_against_the_original_table(spark, stored, t
         report = run_backfill(table(spark, "feed_responses", responses), stored, f"{tmp_path}/out")
         counts = report.select("response_id", "selected_count")
         assert_same_rows(counts, [(2, 3), (3, 2), (4, None), (1, 2)])
-        assert_same_rows(stored.read(), [approach(1, km=1.0), approach(2, km=1.0), approach(9), STORED[2]])
+        moved = [approach(1, km=1.0), approach(2, km=1.0)]
+        assert_same_rows(stored.read(), [*moved, approach(9), STORED[2]])
 
 
 def test_replay_reports_the_snapshots_that_load_nothing(spark, tmp_path):

@@ -199,16 +199,17 @@ def read_one_by_one(date_map):
             faults["bad_list"] += 1
             continue
         for entry in entries:
-            id, approaches = converted(int, member(entry, "id")), member(entry, "close_approach_data")
+            id = converted(int, member(entry, "id"))
+            approaches = member(entry, "close_approach_data")
             if id is None or not (isinstance(approaches, list) and approaches):
                 faults["bad_id" if id is None else "no_approach"] += 1
                 continue
-            sizes = member(entry, "estimated_diameter", "kilometers")
+            sizes, first = member(entry, "estimated_diameter", "kilometers"), approaches[0]
             measures = [
                 converted(float, member(sizes, "estimated_diameter_min")),
                 converted(float, member(sizes, "estimated_diameter_max")),
-                converted(float, member(approaches[0], "relative_velocity", "kilometers_per_second")),
-                converted(float, member(approaches[0], "miss_distance", "kilometers")),
+                converted(float, member(first, "relative_velocity", "kilometers_per_second")),
+                converted(float, member(first, "miss_distance", "kilometers")),
             ]
             if None in measures:
                 faults["bad_measure"] += 1
@@ -228,7 +229,7 @@ def mutated(value, rng):
 def test_randomly_damaged_documents_agree_with_plain_python(spark, kind):
     rng = random.Random(5)
     sound = listed(close_approach_data=listed()["close_approach_data"] * 3)
-    date_maps = [mutated({"2024-01-02": [sound, sound], "2024-01-01": []}, rng) for _ in range(1500)]
+    date_maps = [mutated({"2024-01-02": [sound] * 2, "2024-01-01": []}, rng) for _ in range(1500)]
     wrap = enveloped if kind.envelope else str
     documents = spark.createDataFrame(
         [(n, minute(0), wrap(json.dumps(date_map))) for n, date_map in enumerate(date_maps)],

@@ -27,7 +27,7 @@ from tests.helpers import (
     table,
 )
 
-TRICKY = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "🌠", "\0", "﻿", "a"]
+TRICKY = [*",\"\\\n\r \t#'é🌠\0﻿a", '""', "\r\n"]
 
 
 def tricky_texts(count, pieces=TRICKY):
@@ -63,7 +63,8 @@ def test_snapshots_keep_all_fields_in_order_and_replace_the_previous_ones(spark,
     date_map = {"z": [{"n": "1.50", "null": None, "texts": tricky_texts(3000)}, 1.25], "a": {}}
     text = json.dumps({"links": 1, "near_earth_objects": date_map}, indent=2, ensure_ascii=False)
     for response_id in (1, 2):
-        write_snapshots(table(spark, "feed_responses", [response(response_id, text)]), str(tmp_path))
+        responses = table(spark, "feed_responses", [response(response_id, text)])
+        write_snapshots(responses, str(tmp_path))
     [(response_id, snapshot)] = read_snapshots(spark, str(tmp_path)).collect()
     assert response_id == 2 and "\n" not in snapshot
     assert list(json.loads(snapshot).items()) == list(date_map.items())
@@ -119,8 +120,9 @@ def read_line(line):
     if len(fields) != 8:
         return ("bad_shape", *[None] * 8)
     id, name, flag, *measures, on = fields
+    numeric = ",".join([id, *measures, on])
     try:
-        if not re.fullmatch(r"[+-]?\d+(,[-+.\deE]*){4},\d{4}-\d\d-\d\d", ",".join([id, *measures, on])):
+        if not re.fullmatch(r"[+-]?\d+(,[-+.\deE]*){4},\d{4}-\d\d-\d\d", numeric):
             raise ValueError(line)
         flag = {"": None, "true": True, "false": False}[flag.lower()]
         measures = [float(measure) if measure else None for measure in measures]
@@ -147,13 +149,14 @@ def test_archived_lines_agree_with_plain_python(spark):
     def field(usual, *unusual):
         return rng.choice(unusual) if rng.random() < 0.1 else usual
 
+    measures = ("1.5", "", "1E+07", ".5", "NaN", "inf", "1d", "1,5", " ")
     lines = [
         ",".join(
             [
                 field("7", "", "-7", '"7"', " 7", "7.0", str(2**63), "#7"),
                 name,
                 field("True", "", '""', "FALSE", "yes", "1", "true "),
-                *(field("1.5", "", "1E+07", ".5", "NaN", "inf", "1d", "1,5", " ") for _ in range(4)),
+                *(field(*measures) for _ in range(4)),
                 field("2024-02-29", "", "2023-02-29", "2024-2-9", '"2024-02-29"', '"2024-02-29'),
             ]
         )

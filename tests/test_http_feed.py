@@ -71,7 +71,8 @@ def test_a_rerun_fetches_only_what_is_missing_or_stale(spark, tmp_path):
         return 200, "{}"
 
     def statuses(transport, **options):
-        landed = land_windows(windows, endpoint(transport, attempts=2), landing, **options).collect()
+        feed = endpoint(transport, attempts=2)
+        landed = land_windows(windows, feed, landing, **options).collect()
         assert len({row.response_id for row in landed}) == len(landed)
         return sorted(row.http_status for row in landed)
 

@@ -1,4 +1,4 @@
-"""The models, judged on rows they were not trained on or against direct linear algebra."""
+"""The models, checked on rows they were not trained on or against direct linear algebra."""
 
 import math
 import random

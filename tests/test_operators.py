@@ -27,7 +27,8 @@ from tests.helpers import INF, NAN, assert_same_rows
 def test_ordered_groups_equal_plain_windows(spark, monkeypatch, slice_rows, max_cuts):
     rng = random.Random(1)
     keys, times = ["hot"] * 5 + [None, None, *"abc"], [None, NAN, -INF, INF, -0.0, 0.0, 1.5, 2.5]
-    data = [(rng.choice(keys), rng.choice(times), n, rng.choice([None, *range(9)])) for n in range(400)]
+    values = [None, *range(9)]
+    data = [(rng.choice(keys), rng.choice(times), n, rng.choice(values)) for n in range(400)]
     rows = spark.createDataFrame(data, "key string, time double, n int, value int")
 
     monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
@@ -100,7 +101,8 @@ def test_band_join_finds_every_close_pair_once(spark):
     )
 
 
-def test_components_follow_long_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("few_tasks", ["true", "false"])
+def test_components_follow_long_chains_hubs_and_cycles(spark, few_tasks):
     rng = random.Random(3)
     shuffled = rng.sample(range(1000, 1300), 300)
     links = [
@@ -113,7 +115,8 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     groups = {node: {node} for link in links for node in link}
     for a, b in links:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
-    roots = least_connected(spark.createDataFrame(links * 2, "a bigint, b bigint"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": few_tasks}):
+        roots = least_connected(spark.createDataFrame(links * 2, "a bigint, b bigint"))
     assert_same_rows(roots, [(n, min(group)) for n, group in groups.items() if n != min(group)])
 
 
@@ -184,5 +187,5 @@ def test_count_below_is_a_binary_search(spark, size):
 
 def test_plain_names_use_full_unicode_case_and_only_real_spaces(spark):
     names = ["  A   b ", "İI", "ΟΔΟΣ", "É \tX", "ẞ"]
-    found = spark.createDataFrame([(name,) for name in names], "name string").select(plain_name("name"))
+    found = spark.createDataFrame(names, "string").select(plain_name("value"))
     assert [name for (name,) in found.collect()] == ["a b", *(name.lower() for name in names[1:])]

@@ -11,7 +11,15 @@ from skyledger.streaming import fetch_health, loads, responses, sales
 from skyledger.streaming.runs import next_delivery
 from skyledger.workspace import unique_name
 from tests.awkward_tables import awkward_tables, write_parquet
-from tests.helpers import DAY, approach, assert_matches_sql, assert_same_rows, listed, load, response
+from tests.helpers import (
+    DAY,
+    approach,
+    assert_matches_sql,
+    assert_same_rows,
+    listed,
+    load,
+    response,
+)
 
 STREAMS = [
     (responses.stream_feed_landing, "feed_responses"),
