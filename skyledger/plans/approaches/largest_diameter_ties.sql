@@ -1,3 +1,4 @@
 SELECT id, searching_date, name, estimated_diameter_max_km
 FROM asteroids
-QUALIFY estimated_diameter_max_km = max(nullif(estimated_diameter_max_km, 'NaN')) OVER ()
+WHERE NOT isnan(estimated_diameter_max_km)
+QUALIFY estimated_diameter_max_km = max(estimated_diameter_max_km) OVER ()

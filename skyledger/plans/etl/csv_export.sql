@@ -1,7 +1,11 @@
 SELECT id, nullif(name, '') AS name, is_potentially_hazardous_asteroid,
-       nullif(estimated_diameter_min_km, 'NaN') AS estimated_diameter_min_km,
-       nullif(estimated_diameter_max_km, 'NaN') AS estimated_diameter_max_km,
-       nullif(relative_velocity_km_sec, 'NaN') AS relative_velocity_km_sec,
-       nullif(miss_distance_km, 'NaN') AS miss_distance_km,
+       if(isnan(estimated_diameter_min_km), NULL, estimated_diameter_min_km)
+           AS estimated_diameter_min_km,
+       if(isnan(estimated_diameter_max_km), NULL, estimated_diameter_max_km)
+           AS estimated_diameter_max_km,
+       if(isnan(relative_velocity_km_sec), NULL, relative_velocity_km_sec)
+           AS relative_velocity_km_sec,
+       if(isnan(miss_distance_km), NULL, miss_distance_km)
+           AS miss_distance_km,
        searching_date
 FROM approach_loads

@@ -1,2 +1,3 @@
-SELECT max(nullif(estimated_diameter_max_km, 'NaN')) AS estimated_diameter_max_km
+SELECT max(estimated_diameter_max_km) AS estimated_diameter_max_km
 FROM approach_loads
+WHERE NOT isnan(estimated_diameter_max_km)

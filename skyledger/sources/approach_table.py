@@ -31,6 +31,7 @@ from skyledger.workspace import SharedPath, new_folder, unique_name
 _READY, _PUBLISHED, _KEEPS_POSITIONS = "_READY", "_PUBLISHED", "_KEEPS_POSITIONS"
 
 _WRITE_SETTINGS = {
+    # For a table that was created by other means, without this among its options.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # A small write spends its time opening a file per date, so it should use every core too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
@@ -72,7 +73,8 @@ class ApproachTable:
         if not spark.catalog.tableExists(name):
             spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({APPROACH_SCHEMA})
-                    USING parquet PARTITIONED BY ({DATE}) LOCATION :location""",
+                    USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+                    PARTITIONED BY ({DATE}) LOCATION :location""",
                 args={"name": name, "location": table.location},
             )
             if folder.children():

@@ -76,7 +76,7 @@ def run_sql(name, data_dir):
             path = Path(table_path(str(data_dir), input_name))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE TABLE {input_name} AS FROM '{files}'")
+                database.execute(f"CREATE VIEW {input_name} AS FROM '{files}'")
         return database.sql(plain_sql(name)).to_arrow_table()
 
 

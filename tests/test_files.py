@@ -27,7 +27,7 @@ from tests.helpers import (
     table,
 )
 
-TRICKY = [*",\"\\\n\r \t#'é🌠\0﻿a", '""', "\r\n"]
+TRICKY = [*",\"\\\n\r \t#'é🌠\0\N{BYTE ORDER MARK}a", '""', "\r\n"]
 
 
 def tricky_texts(count, pieces=TRICKY):
