@@ -22,6 +22,7 @@ from skyledger.schemas import NAME
 from skyledger.session import build_session
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.database import Database, DatabaseTable
+from skyledger.sources.files import read_archive
 from skyledger.sources.http_feed import FeedEndpoint, land_windows
 from skyledger.sources.tables import read_documents, read_table, stream_table, table_path
 from skyledger.streaming.responses import refresh_table
@@ -83,14 +84,14 @@ def load(spark: SparkSession, options: Options) -> None:
 
 
 def replay(spark: SparkSession, options: Options) -> None:
-    """Upsert the archived JSON snapshots in snapshot_files."""
-    snapshots = read_documents(spark, options.data, "snapshot_files")
+    """Upsert the archived JSON snapshots, given as loose files or as snapshot_files."""
+    snapshots = _archive(spark, options, "snapshot_files")
     replay_snapshots(snapshots, _open_table(spark, options), options.output)
 
 
 def import_csv(spark: SparkSession, options: Options) -> None:
-    """Turn the archived CSV files in export_files into a typed table and a quarantine."""
-    import_exports(read_documents(spark, options.data, "export_files"), options.output)
+    """Turn CSV exports, given as loose files or as export_files, into a table and a quarantine."""
+    import_exports(_archive(spark, options, "export_files"), options.output)
 
 
 def names(spark: SparkSession, options: Options) -> None:
@@ -115,6 +116,12 @@ def _open_table(spark: SparkSession, options: Options) -> ApproachStore:
     return DatabaseTable.create(spark, Database(options.jdbc_url, login), options.table)
 
 
+def _archive(spark: SparkSession, options: Options, name: str) -> DataFrame:
+    if options.files:
+        return read_archive(spark, options.files)
+    return read_documents(spark, options.data, name)
+
+
 def _distances(options: Options) -> Range:
     return Range(options.from_km, options.to_km)
 
@@ -127,10 +134,13 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, output, table, window, distances, save = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    data, archive, output, table, window, distances, save = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     data.add_argument("--data", required=True, help="folder of input tables, each NAME.parquet")
+    source = archive.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of input tables, each NAME.parquet")
+    source.add_argument("--files", help="folder or pattern of loose files")
     output.add_argument("--output", required=True, help="folder for the job's outputs and progress")
     table.add_argument("--table", default="asteroids", help="name of the approach table")
     where = table.add_mutually_exclusive_group(required=True)
@@ -157,9 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--missing", action="store_true", help="fetch the dates never delivered")
     add(daily, data, table, output, window, distances)
     add(backfill, data, table, output, distances)
-    for loader in (refresh, load, replay):
-        add(loader, data, table, output)
-    add(import_csv, data, output)
+    add(refresh, data, table, output)
+    add(load, data, table, output)
+    add(replay, archive, table, output)
+    add(import_csv, archive, output)
     selecting = add(names, table, distances, save)
     selecting.add_argument("--start", type=date.fromisoformat, required=True, help="included")
     selecting.add_argument("--end", type=date.fromisoformat, required=True, help="left out")

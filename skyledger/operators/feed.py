@@ -97,6 +97,11 @@ def approach_rows(
     return listed_objects(parsed, outer).withColumns(columns).drop("listed")
 
 
+def loadable_rows(documents: DataFrame, kind: DocumentKind) -> DataFrame:
+    """All steps in one: the approach rows of the documents that the table accepts."""
+    return approach_rows(loadable(parse_documents(documents, kind)), kind)
+
+
 def object_count(days: Column) -> Column:
     """The number of objects that a well-formed document lists."""
     return F.aggregate(days, F.lit(0).cast("bigint"), lambda n, day: n + F.size(day["objects"]))

@@ -31,6 +31,7 @@ def most_urgent_objects(approaches: DataFrame, places: int = 100) -> DataFrame:
     hours = (collision_seconds() / SECONDS_PER_HOUR).alias("collision_hours")
     worst = usable.groupBy(ID).agg(F.min(F.struct(hours, DATE, NAME)).alias("worst"))
     listed = worst.select(ID, "worst.*").orderBy("collision_hours", ID).limit(places)
+    # This window has no partitions, but sees only the rows that made the list.
     place = F.row_number().over(Window.orderBy("collision_hours", ID))
     return listed.select(place.alias("place"), ID, NAME, DATE, "collision_hours")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import csv_lines
 from skyledger.operators import feed
-from skyledger.operators.loads import has_null_key
-from skyledger.schemas import APPROACH_COLUMNS, VALUE_COLUMNS
+from skyledger.operators.loads import has_null_key, latest_per_key
+from skyledger.schemas import APPROACH_COLUMNS, POSITION, POSITION_TYPE, VALUE_COLUMNS
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.files import write_quarantine
 from skyledger.sources.tables import read_documents
@@ -30,7 +30,9 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     ``ok`` lines have the approach columns. ``bad_shape`` lines (not eight fields) and
     ``bad_value`` lines (a field of the wrong type, or an empty key) have their ``line`` instead.
     """
-    lines = exports.select("file_id", F.posexplode(F.split("content", r"\r?\n")).alias("n", "line"))
+    about_file = exports.drop("content").columns
+    numbered = F.posexplode(F.split("content", r"\r?\n")).alias("n", "line")
+    lines = exports.select(*about_file, numbered)
     line = F.col("line")
     fields = F.when(csv_lines.has_approach_shape(line), csv_lines.text_fields(line))
     lines = lines.where(~line.isin("", csv_lines.HEADER)).withColumn("fields", fields)
@@ -40,7 +42,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     ok = reduce(and_, typed, ~has_null_key())
     status = F.when(F.col("fields").isNull(), "bad_shape").when(ok, "ok").otherwise("bad_value")
     return lines.select(
-        "file_id",
+        *about_file,
         (F.col("n") + 1).alias("line_no"),
         status.alias("status"),
         *(F.when(ok, F.col(name)).alias(name) for name in APPROACH_COLUMNS),
@@ -52,13 +54,34 @@ def import_exports(exports: DataFrame, output_dir: str) -> tuple[DataFrame, Data
     """Write and return the tables ``approaches`` and ``quarantine`` under ``output_dir``."""
     lines = materialize(parse_exports(exports), "csv_lines")
     ok = F.col("status") == "ok"
-    damaged = lines.where(~ok).select("file_id", "line_no", "status", "line")
+    damaged = lines.where(~ok).drop(*APPROACH_COLUMNS)
     return (
         save(lines.where(ok).drop("line"), f"{output_dir}/approaches"),
         write_quarantine(damaged, f"{output_dir}/quarantine"),
     )
 
 
+def restore_table(
+    exports: DataFrame, snapshots: DataFrame, responses: DataFrame, table: ApproachStore
+) -> None:
+    """Upsert everything usable that was ever archived; the latest source of each key wins.
+
+    At equal times a response beats a snapshot and a snapshot beats an export, since an export
+    cannot tell NaN and the empty name from null.
+    """
+    place = F.struct("written_at", "file_id", "line_no").cast(POSITION_TYPE)
+    sources = [
+        parse_exports(exports).where(F.col("status") == "ok").withColumn(POSITION, place),
+        feed.loadable_rows(snapshots, feed.SNAPSHOTS),
+        feed.loadable_rows(responses, feed.RESPONSES),
+    ]
+    ranked = []
+    for rank, rows in enumerate(sources):
+        among_sources = F.col(POSITION).withField("source_id", F.lit(rank).cast("bigint"))
+        ranked.append(latest_per_key(rows).withColumn(POSITION, among_sources))
+    table.upsert(materialize(reduce(DataFrame.unionByName, ranked), "archived_rows"))
+
+
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the approach table from the archived snapshots alone and return it as read back."""
     table = ApproachTable.scratch(spark)
@@ -71,4 +94,12 @@ def csv_archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the archived CSV exports and list every line, typed or set aside."""
     exports = read_documents(spark, data_dir, "export_files")
     imported, damaged = import_exports(exports, new_folder(spark, "csv_import"))
-    return imported.unionByName(damaged.drop("line"), allowMissingColumns=True)
+    return imported.unionByName(damaged, allowMissingColumns=True).drop("written_at", "line")
+
+
+def archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore a lost approach table from the CSV exports, snapshots and responses together."""
+    table = ApproachTable.scratch(spark)
+    archives = ("export_files", "snapshot_files", "feed_responses")
+    restore_table(*(read_documents(spark, data_dir, name) for name in archives), table)
+    return table.read()

@@ -13,6 +13,7 @@ from skyledger.functions.ranges import WATCHED_DISTANCES, Range
 from skyledger.operators import feed
 from skyledger.plans.feed.extraction import metrics_of_rows
 from skyledger.schemas import NAME
+from skyledger.session import concurrently
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.files import write_csv, write_quarantine, write_snapshots
 from skyledger.sources.tables import read_documents, read_table
@@ -54,17 +55,23 @@ def run_daily(
     start = lookback_start(run_date, lookback_days)
     log.info("daily run for %s to %s", start, run_date)
     fetched = responses.where((F.col("start_date") == start) & (F.col("end_date") == run_date))
-    write_snapshots(fetched, f"{output_dir}/snapshot")
-
     parsed = materialize(feed.parse_documents(fetched), "parsed_responses")
-    quarantine = write_quarantine(feed.set_aside(parsed), f"{output_dir}/quarantine")
     rows = feed.approach_rows(parsed)
-    write_csv(rows, f"{output_dir}/export")
-    summary = save(metrics_of_rows(rows), f"{output_dir}/metrics")
 
-    table.upsert(feed.loadable(rows))
-    names = table.read_range(Range(start, run_date), distances).select(NAME)
-    return DailyResult(summary, save(names, f"{output_dir}/names"), quarantine)
+    def load_and_select() -> DataFrame:
+        table.upsert(feed.loadable(rows))
+        selected = table.read_range(Range(start, run_date), distances)
+        return save(selected.select(NAME), f"{output_dir}/names")
+
+    summary, names, quarantine, *_ = concurrently(
+        responses.sparkSession,
+        lambda: save(metrics_of_rows(rows), f"{output_dir}/metrics"),
+        load_and_select,
+        lambda: write_quarantine(feed.set_aside(parsed), f"{output_dir}/quarantine"),
+        lambda: write_snapshots(fetched, f"{output_dir}/snapshot"),
+        lambda: write_csv(rows, f"{output_dir}/export"),
+    )
+    return DailyResult(summary, names, quarantine)
 
 
 def daily_etl_run(

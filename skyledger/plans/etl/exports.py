@@ -54,11 +54,13 @@ def _body(entries: Column) -> Column:
     return F.concat(F.lit(f'{{"{ENVELOPE_MEMBER}":{{'), lists, F.lit("]}}"))
 
 
-def nest_approaches_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def nest_approaches_to_feed(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Write each batch as one line of feed-shaped JSON and return the documents."""
     documents = feed_documents(read_table(spark, data_dir, "approach_loads")).drop("page")
     documents = materialize(documents, "documents")
-    documents.select("body").write.text(new_folder(spark, "feed_documents"))
+    documents.select("body").write.mode("overwrite").text(path or new_folder(spark, "documents"))
     return documents
 
 

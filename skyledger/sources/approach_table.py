@@ -7,6 +7,7 @@ their statistics, which is the work that an index does in a database.
 The table takes one writer at a time.
 """
 
+import logging
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -27,7 +28,10 @@ from skyledger.schemas import (
 from skyledger.session import session_settings
 from skyledger.workspace import SharedPath, new_folder, unique_name
 
-# Marker files.
+log = logging.getLogger(__name__)
+
+# A folder and marker files inside the table's folder. Readers skip names with a leading "_".
+_STAGING = "_staging"
 _READY, _PUBLISHED, _KEEPS_POSITIONS = "_READY", "_PUBLISHED", "_KEEPS_POSITIONS"
 
 _WRITE_SETTINGS = {
@@ -60,7 +64,7 @@ class ApproachTable:
 
     spark: SparkSession
     name: str
-    location: str
+    folder: SharedPath
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> "ApproachTable":
@@ -69,19 +73,20 @@ class ApproachTable:
         ``name`` may be qualified by a database. An upsert that was stopped halfway is finished.
         """
         folder = SharedPath(spark, location)
-        table = cls(spark, name, folder.qualified())
         if not spark.catalog.tableExists(name):
             spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({APPROACH_SCHEMA})
                     USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
                     PARTITIONED BY ({DATE}) LOCATION :location""",
-                args={"name": name, "location": table.location},
+                args={"name": name, "location": str(folder)},
             )
-            if folder.children():
+            if folder.exists():
                 spark.catalog.recoverPartitions(name)
-        elif (actual := _location_of(spark, name)) != table.location:
-            raise ValueError(f"table {name} is stored at {actual}, not at {table.location}")
-        if _KEEPS_POSITIONS in folder.children():
+        elif (actual := _location_of(spark, name)) != str(folder):
+            raise ValueError(f"table {name} is stored at {actual}, not at {folder}")
+
+        table = cls(spark, name, folder)
+        if (folder / _KEEPS_POSITIONS).exists():
             table.keep_positions()
         table._finish_stopped_upsert()
         return table
@@ -105,7 +110,7 @@ class ApproachTable:
     def keep_positions(self) -> None:
         """From now on store each row's position, so that a late upsert cannot undo a newer one."""
         if POSITION not in self.spark.table(self.name).columns:
-            SharedPath(self.spark, f"{self.location}/{_KEEPS_POSITIONS}").touch()
+            (self.folder / _KEEPS_POSITIONS).touch()
             self.spark.sql(
                 f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({POSITION} {POSITION_TYPE})",
                 args={"name": self.name},
@@ -132,24 +137,26 @@ class ApproachTable:
         now = F.struct(F.localtimestamp(), F.lit(0), F.lit(0)).cast(POSITION_TYPE).alias(POSITION)
         incoming = rows.select(*APPROACH_COLUMNS, POSITION if POSITION in rows.columns else now)
         merged = latest_per_key(stored.unionByName(incoming, allowMissingColumns=True))
-        staging = f"{self.location}/_staging/{unique_name('upsert')}"
-        merged.select(*stored.columns).write.parquet(staging)
-        SharedPath(self.spark, f"{staging}/{_READY}").touch()
+        staging = self.folder / _STAGING / unique_name("upsert")
+        merged.select(*stored.columns).write.parquet(str(staging))
+        (staging / _READY).touch()
         self._publish(staging)
-        SharedPath(self.spark, f"{staging}/{_READY}").remove()
-        SharedPath(self.spark, staging).remove()
+        # The marker goes first, so that a folder that is only half removed is never published.
+        (staging / _READY).remove()
+        staging.remove()
+        log.info("upserted %d dates of %s", len(per_date), self.name)
 
     def _finish_stopped_upsert(self) -> None:
-        for name in SharedPath(self.spark, f"{self.location}/_staging").children():
-            staging = f"{self.location}/_staging/{name}"
-            files = SharedPath(self.spark, staging).children()
-            if _READY in files and _PUBLISHED not in files:
+        for name in (self.folder / _STAGING).children():
+            staging = self.folder / _STAGING / name
+            if (staging / _READY).exists() and not (staging / _PUBLISHED).exists():
                 self._publish(staging)
+                log.warning("finished a stopped upsert; %s is no longer needed", staging)
 
-    def _publish(self, staging: str) -> None:
+    def _publish(self, staging: SharedPath) -> None:
         schema = self.spark.table(self.name).schema
-        self._replace_dates(self.spark.read.schema(schema).parquet(staging))
-        SharedPath(self.spark, f"{staging}/{_PUBLISHED}").touch()
+        self._replace_dates(self.spark.read.schema(schema).parquet(str(staging)))
+        (staging / _PUBLISHED).touch()
 
     def _replace_dates(self, rows: DataFrame) -> None:
         # Ranges, unlike hashes of the date, spread a date with many rows over many tasks.
@@ -163,4 +170,4 @@ class ApproachTable:
 def _location_of(spark: SparkSession, name: str) -> str | None:
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
     location = details.where(F.col("col_name") == "Location").first()
-    return location and SharedPath(spark, location.data_type).qualified()
+    return location and str(SharedPath(spark, location.data_type))

@@ -64,6 +64,21 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("response_id bigint, snapshot string").json(path, mode="FAILFAST")
 
 
+def read_archive(spark: SparkSession, pattern: str) -> DataFrame:
+    """Loose snapshot or export files as a table like ``snapshot_files``, plus their ``path``.
+
+    A file's id is the hash of its path, and it counts as written at its modification time in UTC.
+    """
+    modified = F.col("modificationTime").cast("timestamp_ntz")
+    files = spark.read.format("binaryFile").load(pattern)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("written_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "path",
+    )
+
+
 def write_quarantine(records: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine at ``path`` with the records that a job could not use; return it."""
     quarantine = save(records, path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import local_time
 from skyledger.operators.ordered_groups import least_before, ordered_groups
 from skyledger.sources.tables import stream_table
-from skyledger.streaming.runs import append_to_table, update_aggregate
+from skyledger.streaming.runs import next_delivery, update_aggregate
 from skyledger.workspace import new_folder, save
 
 DATE_WINDOW = ("start_date", "end_date")
@@ -54,26 +54,37 @@ def track_recoveries(
 ) -> DataFrame:
     """Each failed fetch with the first later success for its date window within ``wait``.
 
-    Joining a stream of failures to one of successes would pair all fetches of a busy hour. So both
-    stream into a narrow log, in which each failure looks up just its next success.
+    Joining a stream of failures to one of successes would pair all fetches of a busy hour and keep
+    them in state for ever. So both stream into a narrow log instead, and each delivery rematches
+    the failures from the first day that it can affect.
     """
+    spark, path = responses.sparkSession, f"{folder}/result"
     fetches = responses.select("response_id", "fetched_at", *DATE_WINDOW, _succeeded().alias("ok"))
-    log = append_to_table(fetches, folder, partition_by="ok")
-
+    with next_delivery(fetches, folder) as delivery:
+        first_day = delivery.new_rows.agg((F.min("fetched_at") - wait).cast("date")).first()[0]
+        affected = F.col("fetched_at") >= F.lit(first_day).cast("timestamp_ntz")
+        matched = match_recoveries(delivery.all_rows.where(affected), wait)
+        by_day = matched.withColumn("day", F.col("fetched_at").cast("date"))
+        writer = by_day.hint("rebalance", "day").write.partitionBy("day")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return spark.read.schema(by_day.schema).parquet(path).drop("day")
+
+
+def match_recoveries(fetches: DataFrame, wait: timedelta) -> DataFrame:
+    """For each fetch that is not ``ok``, look up the next one of its date window that is."""
     # Newest first. At equal times failures come first, so a success must be strictly later.
-    log = log.withColumn("age", local_time(datetime(1970, 1, 1)) - F.col("fetched_at"))
+    aged = fetches.withColumn("age", local_time(datetime(1970, 1, 1)) - F.col("fetched_at"))
+    newest_first = ordered_groups(aged, DATE_WINDOW, ["age", "ok", "response_id"])
     success = F.when(F.col("ok"), F.struct("fetched_at", "response_id"))
-    newest_first = ordered_groups(log, DATE_WINDOW, ["age", "ok", "response_id"])
     failures = newest_first.with_columns(next=least_before(success)).rows().where(~F.col("ok"))
 
     recovery = F.when(F.col("next.fetched_at") <= F.col("fetched_at") + wait, F.col("next"))
-    matched = failures.select(
+    return failures.select(
         "response_id",
         "fetched_at",
         recovery["response_id"].alias("recovery_id"),
         recovery["fetched_at"].alias("recovered_at"),
     )
-    return save(matched, f"{folder}/result")
 
 
 def _succeeded() -> Column:

@@ -22,7 +22,8 @@ def refresh_table(responses: DataFrame, table: ApproachTable, folder: str) -> No
     are kept under ``<folder>/quarantine``.
     """
     table.keep_positions()
-    with next_delivery(feed.parse_documents(responses), folder) as (number, parsed):
+    with next_delivery(feed.parse_documents(responses), folder) as delivery:
+        parsed, number = delivery.new_rows, delivery.number
         if not parsed.isEmpty():
             write_quarantine(feed.set_aside(parsed), f"{folder}/quarantine/delivery={number}")
             table.upsert(feed.approach_rows(feed.loadable(parsed)))

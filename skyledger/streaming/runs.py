@@ -7,6 +7,7 @@ into Python from the stream, so they need no port to be opened.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,19 +58,27 @@ def update_aggregate(aggregate: DataFrame, folder: str, many_keys: bool = False)
     return named.select("key.*", "value.*")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    number: int
+    new_rows: DataFrame
+    all_rows: DataFrame
+
+
 @contextmanager
-def next_delivery(rows: DataFrame, folder: str) -> Iterator[tuple[int, DataFrame]]:
-    """Give the next delivery's number and its rows, as a batch, to a ``with`` block.
+def next_delivery(rows: DataFrame, folder: str) -> Iterator[Delivery]:
+    """Give the rows that are not processed yet, as a batch, to a ``with`` block.
 
     The delivery is finished when the block ends without an error. Until then it is given again,
     along with anything that has landed since, so the block must be safe to repeat.
     """
-    spark = rows.sparkSession
-    number = len(SharedPath(spark, f"{folder}/finished").children())
+    progress = SharedPath(rows.sparkSession, folder)
+    number = len((progress / "finished").children())
     inbox = append_to_table(rows.withColumn("delivery", F.lit(number)), folder, "delivery")
-    yield number, inbox.where(F.col("delivery") == number).drop("delivery")
-    if SharedPath(spark, f"{folder}/rows/delivery={number}").exists():
-        SharedPath(spark, f"{folder}/finished/{number}").touch()
+    new_rows = inbox.where(F.col("delivery") == number)
+    yield Delivery(number, new_rows.drop("delivery"), inbox.drop("delivery"))
+    if (progress / "rows" / f"delivery={number}").exists():
+        (progress / "finished" / str(number)).touch()
 
 
 def _start(writer: DataStreamWriter, folder: str) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Shared storage for work in progress, so that losing an executor never loses a result."""
 
+import copy
 import tempfile
 import uuid
 
@@ -10,8 +11,18 @@ class SharedPath:
     """A path on any file system that the session can reach (HDFS, an object store, a mount)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(given)
+
+    def __str__(self) -> str:
+        """The absolute form of the path, with its file system's scheme."""
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -26,10 +37,6 @@ class SharedPath:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         self._files.create(self._path, True).close()
 
-    def qualified(self) -> str:
-        """The absolute form of the path, with its file system's scheme."""
-        return self._files.makeQualified(self._path).toString()
-
     def remove(self) -> None:
         """Delete the path. Only for files and folders that this run has made itself."""
         self._files.delete(self._path, True)
@@ -42,14 +49,12 @@ class SharedPath:
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="skyledger-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    return context.getCheckpointDir()
 
 
 def unique_name(label: str) -> str:

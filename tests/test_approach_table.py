@@ -8,7 +8,7 @@ import pytest
 
 from skyledger.functions.ranges import Range
 from skyledger.operators.loads import with_position
-from skyledger.plans.etl.archives import replay_snapshots
+from skyledger.plans.etl.archives import replay_snapshots, restore_table
 from skyledger.plans.etl.backfill import run_backfill
 from skyledger.plans.etl.daily import run_daily
 from skyledger.plans.etl.table_loads import load_batches, store_approaches
@@ -76,10 +76,10 @@ def test_a_stop_between_removing_and_replacing_a_date_loses_nothing(
 
 
 def test_creating_again_keeps_the_rows_even_under_a_qualified_name(spark, stored):
-    assert_same_rows(ApproachTable.create(spark, stored.name, stored.location).read(), STORED)
+    assert_same_rows(ApproachTable.create(spark, stored.name, str(stored.folder)).read(), STORED)
     spark.sql("CREATE DATABASE IF NOT EXISTS sky")
     name = f"sky.{unique_name('approaches')}"
-    ApproachTable.create(spark, name, stored.location)
+    ApproachTable.create(spark, name, str(stored.folder))
     assert_same_rows(spark.table(name), STORED)
 
 
@@ -155,3 +155,25 @@ def test_replay_reports_the_snapshots_that_load_nothing(spark, tmp_path):
     aside = replay_snapshots(snapshots, target, str(tmp_path))
     assert_same_rows(aside.select("file_id", "status"), [(3, "refused"), (4, "rejected")])
     assert_same_rows(target.read(), [approach(name="newer")])
+
+
+def test_restore_takes_the_latest_source_and_the_fullest_among_equals(spark):
+    def export(file_id, at, *ids):
+        lines = [f"{id},export,False,0.1,0.2,10,3e7,{day(0)}" for id in ids]
+        return (file_id, minute(at), "\n".join([*lines, "5,cut"]))
+
+    def objects(name, *ids):
+        return {str(day(0)): [listed(id, name) for id in ids]}
+
+    exports = [export(8, 0, 1, 2, 3), export(9, 1, 4)]
+    snapshots = [(5, minute(0), json.dumps(objects("snapshot", 2, 3, 4))), (6, minute(9), "{")]
+    responses = [response(1, objects("response", 3, 4)), response(2, objects("n" * 257, 1), at=9)]
+    target = ApproachTable.scratch(spark)
+    restore_table(
+        table(spark, "export_files", exports),
+        table(spark, "snapshot_files", snapshots),
+        table(spark, "feed_responses", responses),
+        target,
+    )
+    winners = ["export", "snapshot", "response", "export"]
+    assert_same_rows(target.read(), [approach(id, name) for id, name in enumerate(winners, 1)])

@@ -1,6 +1,7 @@
 """The command line, end to end. The feed's address and key are made up for the tests."""
 
 import json
+import os
 from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
@@ -72,6 +73,21 @@ def test_reports_run_on_a_table_that_refresh_keeps_in_the_data_folder(spark, tmp
     assert spark.read.parquet(f"{tmp_path}/list").first().collision_hours == 1000
 
 
+def test_loose_files_are_replayed_by_age_and_imported(spark, tmp_path):
+    for name, seconds in (("newer", 2_000), ("older", 1_000)):
+        (tmp_path / f"{name}.json").write_text(json.dumps({"2024-01-01": [listed(name=name)]}))
+        os.utime(tmp_path / f"{name}.json", (seconds, seconds))
+    table = unique_name("sky")
+    target = f"--table {table} --location {tmp_path}/table --output {tmp_path}/out"
+    run(f"replay --files {tmp_path}/*.json {target}")
+    assert spark.table(table).first().name == "newer"
+
+    (tmp_path / "export.csv").write_text("7,Côte,True,1,2,3,4,2024-01-01\ncut")
+    run(f"import-csv --files {tmp_path}/*.csv --output {tmp_path}/imported")
+    assert spark.read.parquet(f"{tmp_path}/imported/approaches").first().name == "Côte"
+    assert spark.read.parquet(f"{tmp_path}/imported/quarantine").first().path.endswith("export.csv")
+
+
 def test_list_says_what_each_job_does(capsys):
     run("list")
     lines = capsys.readouterr().out.splitlines()

@@ -164,7 +164,7 @@ def test_archived_lines_agree_with_plain_python(spark):
     ]
     files = [(1, NOON, "\r\n".join([HEADER, "", " ", *lines, HEADER, ""])), (2, NOON, None)]
     parsed = archives.parse_exports(table(spark, "export_files", files))
-    assert_same_rows(parsed.drop("line"), read_files(files))
+    assert_same_rows(parsed.drop("written_at", "line"), read_files(files))
 
 
 def test_archive_import_agrees_with_plain_python(spark, data_root):
@@ -177,5 +177,5 @@ def test_damaged_lines_are_quarantined_with_their_place_and_text(spark, tmp_path
     imported, damaged = archives.import_exports(
         table(spark, "export_files", [(9, NOON, content)]), str(tmp_path)
     )
-    assert_same_rows(imported, [(9, 2, "ok", 1, "a\rb", *[None] * 5, DAY)])
-    assert_same_rows(damaged, [(9, 4, "bad_shape", "2,cut")])
+    assert_same_rows(imported, [(9, NOON, 2, "ok", 1, "a\rb", *[None] * 5, DAY)])
+    assert_same_rows(damaged, [(9, NOON, 4, "bad_shape", "2,cut")])

@@ -126,8 +126,8 @@ def test_a_finished_delivery_is_not_given_again(spark, tmp_path):
     for rows in ([("a", "X")], None, [("b", "X")]):
         if rows:
             landing.deliver(rows)
-        with next_delivery(landing.stream(spark), str(tmp_path / "state")) as (number, delivery):
-            seen.append((number, delivery.collect()))
+        with next_delivery(landing.stream(spark), str(tmp_path / "state")) as delivery:
+            seen.append((delivery.number, delivery.new_rows.collect()))
     assert seen == [(0, [("a", "X")]), (1, []), (1, [("b", "X")])]
 
 
