@@ -19,7 +19,7 @@ from skyledger.workspace import materialize, new_folder, save
 def replay_snapshots(snapshots: DataFrame, table: ApproachStore, output_dir: str) -> DataFrame:
     """Upsert archived snapshots in the order they were written; return those that load nothing."""
     parsed = materialize(feed.parse_documents(snapshots, feed.SNAPSHOTS), "parsed_snapshots")
-    quarantine = write_quarantine(feed.set_aside(parsed), f"{output_dir}/quarantine")
+    quarantine = write_quarantine(feed.set_aside(parsed), output_dir)
     table.upsert(feed.approach_rows(feed.loadable(parsed), feed.SNAPSHOTS))
     return quarantine
 
@@ -57,7 +57,7 @@ def import_exports(exports: DataFrame, output_dir: str) -> tuple[DataFrame, Data
     damaged = lines.where(~ok).drop(*APPROACH_COLUMNS)
     return (
         save(lines.where(ok).drop("line"), f"{output_dir}/approaches"),
-        write_quarantine(damaged, f"{output_dir}/quarantine"),
+        write_quarantine(damaged, output_dir),
     )
 
 

@@ -32,7 +32,7 @@ def run_backfill(
     """
     before = save_once(table.read().select(*KEY, DISTANCE), f"{output_dir}/table_before")
     parsed = materialize(feed.parse_documents(responses), "parsed_responses")
-    write_quarantine(feed.set_aside(parsed), f"{output_dir}/quarantine")
+    write_quarantine(feed.set_aside(parsed), output_dir)
     report = save(report_runs(parsed, before, distances), f"{output_dir}/runs")
     table.upsert(feed.approach_rows(feed.loadable(parsed)))
     return report

@@ -67,9 +67,9 @@ def run_daily(
         responses.sparkSession,
         lambda: save(metrics_of_rows(rows), f"{output_dir}/metrics"),
         load_and_select,
-        lambda: write_quarantine(feed.set_aside(parsed), f"{output_dir}/quarantine"),
-        lambda: write_snapshots(fetched, f"{output_dir}/snapshot"),
-        lambda: write_csv(rows, f"{output_dir}/export"),
+        lambda: write_quarantine(feed.set_aside(parsed), output_dir),
+        lambda: write_snapshots(fetched, output_dir),
+        lambda: write_csv(rows, output_dir),
     )
     return DailyResult(summary, names, quarantine)
 

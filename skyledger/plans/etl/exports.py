@@ -8,7 +8,13 @@ from skyledger.functions.feed_json import ENVELOPE_MEMBER, listed_object_text
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.loads import has_null_key
 from skyledger.schemas import APPROACH_COLUMNS, DATE, MEASURES
-from skyledger.sources.files import read_csv, read_snapshots, write_csv, write_snapshots
+from skyledger.sources.files import (
+    read_csv,
+    read_snapshots,
+    write_bodies,
+    write_csv,
+    write_snapshots,
+)
 from skyledger.sources.tables import read_documents, read_table
 from skyledger.workspace import materialize, new_folder
 
@@ -54,26 +60,24 @@ def _body(entries: Column) -> Column:
     return F.concat(F.lit(f'{{"{ENVELOPE_MEMBER}":{{'), lists, F.lit("]}}"))
 
 
-def nest_approaches_to_feed(
-    spark: SparkSession, data_dir: str, path: str | None = None
-) -> DataFrame:
+def nest_approaches_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each batch as one line of feed-shaped JSON and return the documents."""
     documents = feed_documents(read_table(spark, data_dir, "approach_loads")).drop("page")
     documents = materialize(documents, "documents")
-    documents.select("body").write.mode("overwrite").text(path or new_folder(spark, "documents"))
+    write_bodies(documents, new_folder(spark, "nested"))
     return documents
 
 
-def csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rows of all batches as CSV and return the export as read back."""
-    path = path or new_folder(spark, "export")
-    write_csv(read_table(spark, data_dir, "approach_loads"), path)
-    return read_csv(spark, path)
+    output_dir = new_folder(spark, "csv")
+    write_csv(read_table(spark, data_dir, "approach_loads"), output_dir)
+    return read_csv(spark, output_dir)
 
 
-def raw_snapshot_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def raw_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each response's date map as a JSON snapshot and return the snapshots as read back."""
-    path = path or new_folder(spark, "snapshot")
-    write_snapshots(read_documents(spark, data_dir, "feed_responses"), path)
+    output_dir = new_folder(spark, "snapshots")
+    write_snapshots(read_documents(spark, data_dir, "feed_responses"), output_dir)
     date_count = F.size(F.array_distinct(F.json_object_keys("snapshot"))).alias("date_count")
-    return read_snapshots(spark, path).select("response_id", date_count, "snapshot")
+    return read_snapshots(spark, output_dir).select("response_id", date_count, "snapshot")

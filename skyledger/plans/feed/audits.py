@@ -12,7 +12,7 @@ from skyledger.sources.tables import read_documents, read_table
 from skyledger.workspace import materialize, new_folder
 
 
-def validate(responses: DataFrame, quarantine_path: str) -> DataFrame:
+def validate(responses: DataFrame, output_dir: str) -> DataFrame:
     """Count each response's faults by reason, and set the faulty responses aside whole.
 
     A faultless response gets the reason ``ok``, with its number of listed objects.
@@ -21,7 +21,7 @@ def validate(responses: DataFrame, quarantine_path: str) -> DataFrame:
     checked = parsed.withColumn("object_count", feed.object_count(F.col("days"))).drop("days")
     checked = materialize(checked, "checked_responses")
     rejected = F.col("status") == feed.REJECTED
-    write_quarantine(checked.where(rejected).drop("object_count"), quarantine_path)
+    write_quarantine(checked.where(rejected).drop("object_count"), output_dir)
 
     ok = F.array(F.struct(F.lit("ok").alias("reason"), F.col("object_count").alias("n")))
     return checked.select("response_id", F.inline(F.when(rejected, F.col("faults")).otherwise(ok)))
@@ -83,7 +83,7 @@ def reconcile(responses: DataFrame, approaches: DataFrame) -> DataFrame:
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every response and count its faults by reason."""
     responses = read_documents(spark, data_dir, "feed_responses")
-    return validate(responses, new_folder(spark, "quarantine"))
+    return validate(responses, new_folder(spark, "validation"))
 
 
 def missing_date_requests(spark: SparkSession, data_dir: str) -> DataFrame:

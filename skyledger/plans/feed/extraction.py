@@ -50,10 +50,10 @@ def dates_in_window(responses: DataFrame, first_date: date, last_date: date) ->
     )
 
 
-def feed_flatten(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
+def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all responses into typed approach rows and export those as CSV."""
     rows = materialize(flatten(read_documents(spark, data_dir, "feed_responses")), "feed_rows")
-    write_csv(rows, export_path or new_folder(spark, "export"))
+    write_csv(rows, new_folder(spark, "flattened"))
     return rows
 
 

@@ -130,12 +130,10 @@ def upsert_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_counts(approaches, read_table(spark, data_dir, "approach_loads"))
 
 
-def approach_version_history(
-    spark: SparkSession, data_dir: str, path: str | None = None
-) -> DataFrame:
+def approach_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history table of all approaches and return it as read back."""
     history = version_history(read_table(spark, data_dir, "approach_loads"))
-    return save(history, path or new_folder(spark, "history"))
+    return save(history, new_folder(spark, "history"))
 
 
 def table_changes_since(

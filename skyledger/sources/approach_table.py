@@ -26,7 +26,7 @@ from skyledger.schemas import (
     POSITION_TYPE,
 )
 from skyledger.session import session_settings
-from skyledger.workspace import SharedPath, new_folder, unique_name
+from skyledger.workspace import SharedPath, TemporaryFolder, new_folder, save, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -137,13 +137,12 @@ class ApproachTable:
         now = F.struct(F.localtimestamp(), F.lit(0), F.lit(0)).cast(POSITION_TYPE).alias(POSITION)
         incoming = rows.select(*APPROACH_COLUMNS, POSITION if POSITION in rows.columns else now)
         merged = latest_per_key(stored.unionByName(incoming, allowMissingColumns=True))
-        staging = self.folder / _STAGING / unique_name("upsert")
-        merged.select(*stored.columns).write.parquet(str(staging))
-        (staging / _READY).touch()
-        self._publish(staging)
+        staging = TemporaryFolder(self.folder / _STAGING, "upsert")
+        save(merged.select(*stored.columns), str(staging.path))
+        (staging.path / _READY).touch()
+        self._publish(staging.path)
         # The marker goes first, so that a folder that is only half removed is never published.
-        (staging / _READY).remove()
-        staging.remove()
+        staging.remove(first=_READY)
         log.info("upserted %d dates of %s", len(per_date), self.name)
 
     def _finish_stopped_upsert(self) -> None:

@@ -1,4 +1,8 @@
-"""Files that jobs leave behind: CSV exports, JSON snapshots and quarantines."""
+"""Files that jobs leave behind: CSV exports, JSON snapshots and quarantines.
+
+Each kind has a folder of its own inside a job's ``output_dir``. Writing replaces that folder and
+leaves the rest of ``output_dir`` alone.
+"""
 
 import logging
 
@@ -27,23 +31,23 @@ CSV_OPTIONS = {
 ROWS_PER_CSV_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path``. Null, NaN and the empty name become empty fields."""
+def write_csv(rows: DataFrame, output_dir: str) -> None:
+    """Replace the ``export``. Null, NaN and the empty name become empty fields."""
     blanked = {measure: nan_to_null(measure) for measure in MEASURES}
     blanked[NAME] = F.nullif(F.col(NAME), F.lit(""))
     writer = rows.select(*APPROACH_COLUMNS).withColumns(blanked).write.mode("overwrite")
     writer = writer.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE)
-    writer.csv(path, header=True, lineSep="\n")
+    writer.csv(f"{output_dir}/export", header=True, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read an export. A damaged line fails the read; ``plans.etl.archives`` sets them aside."""
-    reader = spark.read.schema(APPROACH_SCHEMA).options(**CSV_OPTIONS)
-    return reader.csv(path, header=True, lineSep="\n", multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(APPROACH_SCHEMA).options(**CSV_OPTIONS, mode="FAILFAST")
+    return reader.csv(f"{output_dir}/export", header=True, lineSep="\n", multiLine=True)
 
 
-def write_snapshots(responses: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with a JSON line for each response that has a date map.
+def write_snapshots(responses: DataFrame, output_dir: str) -> None:
+    """Replace the ``snapshot`` with a JSON line for each response that has a date map.
 
     A line is ``{"response_id": ..., "snapshot": <date map>}``. The date map is not validated and
     keeps all its fields, so that a replay can still use those that flattening discards.
@@ -56,12 +60,19 @@ def write_snapshots(responses: DataFrame, path: str) -> None:
         F.lit("}"),
     )
     # Filtering for non-null lines instead would parse each body a second time.
-    responses.select(F.explode(F.array_compact(F.array(line)))).write.mode("overwrite").text(path)
+    lines = responses.select(F.explode(F.array_compact(F.array(line))))
+    lines.write.mode("overwrite").text(f"{output_dir}/snapshot")
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
     """``response_id`` and ``snapshot``, the date map as JSON text."""
-    return spark.read.schema("response_id bigint, snapshot string").json(path, mode="FAILFAST")
+    reader = spark.read.schema("response_id bigint, snapshot string")
+    return reader.json(f"{output_dir}/snapshot", mode="FAILFAST")
+
+
+def write_bodies(documents: DataFrame, output_dir: str) -> None:
+    """Replace the ``documents`` with each feed ``body`` on a line."""
+    documents.select("body").write.mode("overwrite").text(f"{output_dir}/documents")
 
 
 def read_archive(spark: SparkSession, pattern: str) -> DataFrame:
@@ -79,8 +90,9 @@ def read_archive(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def write_quarantine(records: DataFrame, path: str) -> DataFrame:
-    """Replace the quarantine at ``path`` with the records that a job could not use; return it."""
+def write_quarantine(records: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the ``quarantine`` with the records that a job could not use, and return it."""
+    path = f"{output_dir}/quarantine"
     quarantine = save(records, path)
     if count := quarantine.count():
         log.warning("%d records were set aside in %s", count, path)

@@ -19,13 +19,13 @@ def refresh_table(responses: DataFrame, table: ApproachTable, folder: str) -> No
 
     Corrections of any age count. The table records which fetch each row came from, so a response
     that lands late never overwrites one that was fetched after it. Responses that load nothing
-    are kept under ``<folder>/quarantine``.
+    are kept under ``<folder>/deliveries/<number>/quarantine``.
     """
     table.keep_positions()
     with next_delivery(feed.parse_documents(responses), folder) as delivery:
         parsed, number = delivery.new_rows, delivery.number
         if not parsed.isEmpty():
-            write_quarantine(feed.set_aside(parsed), f"{folder}/quarantine/delivery={number}")
+            write_quarantine(feed.set_aside(parsed), f"{folder}/deliveries/{number}")
             table.upsert(feed.approach_rows(feed.loadable(parsed)))
 
 

@@ -12,49 +12,59 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         given = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._files.makeQualified(given)
+        self.file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.hadoop_path = self.file_system.makeQualified(given)
 
     def __str__(self) -> str:
         """The absolute form of the path, with its file system's scheme."""
-        return self._path.toString()
+        return self.hadoop_path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
         child = copy.copy(self)
-        child._path = self._path.suffix(f"/{name}")
+        child.hadoop_path = self.hadoop_path.suffix(f"/{name}")
         return child
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it cannot be left half written."""
-        self._files.create(self._path, True).close()
+        self.file_system.create(self.hadoop_path, True).close()
 
-    def remove(self) -> None:
-        """Delete the path. Only for files and folders that this run has made itself."""
-        self._files.delete(self._path, True)
+
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``. These are all that the library deletes."""
+
+    def __init__(self, parent: SharedPath, label: str):
+        self.path = parent / unique_name(label)
+        self._files = parent.file_system
+        self._files.mkdirs(self.path.hadoop_path)
+
+    def remove(self, first: str) -> None:
+        """Delete the folder, starting with the file in it that is named ``first``."""
+        self._files.delete((self.path / first).hadoop_path, False)
+        self._files.delete(self.path.hadoop_path, True)
 
     def remove_at_exit(self) -> None:
-        """Like ``remove``, but when the application ends."""
-        self._files.deleteOnExit(self._path)
+        """Delete the folder when the application ends."""
+        self._files.deleteOnExit(self.path.hadoop_path)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
+    """The library's folder under ``spark.checkpoint.dir``, which only a local session may lack."""
     context = spark.sparkContext
-    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/skyledger"
 
 
 def unique_name(label: str) -> str:
@@ -64,7 +74,7 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in shared storage that no other run uses."""
-    return f"{shared_root(spark).rstrip('/')}/skyledger/{unique_name(label)}"
+    return f"{shared_root(spark)}/{unique_name(label)}"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -88,7 +98,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Readers get column pruning and the true size, and nothing is recomputed if an executor is lost.
     """
-    path = new_folder(rows.sparkSession, label)
-    saved = save(rows, path)
-    SharedPath(rows.sparkSession, path).remove_at_exit()
-    return saved
+    spark = rows.sparkSession
+    folder = TemporaryFolder(SharedPath(spark, shared_root(spark)), label)
+    folder.remove_at_exit()
+    return save(rows, str(folder.path))

@@ -118,8 +118,8 @@ def test_daily_run_writes_all_outputs_and_can_be_repeated(spark, stored, tmp_pat
         assert_same_rows(result.names, [("kept",), ("other day",), ("on the lower bound",)])
         aside = result.quarantine.select("response_id", "status", "faults")
         assert sorted(aside.collect()) == [(2, "refused", []), (3, "rejected", [("bad_id", 1)])]
-        assert sorted(row.id for row in read_csv(spark, f"{out}/export").collect()) == [1, 4, 5, 6]
-        assert read_snapshots(spark, f"{out}/snapshot").count() == 3
+        assert sorted(row.id for row in read_csv(spark, out).collect()) == [1, 4, 5, 6]
+        assert read_snapshots(spark, out).count() == 3
         assert stored.read().count() == 5
 
 

@@ -141,7 +141,7 @@ def test_validation_sets_rejected_responses_aside_whole(spark, tmp_path):
     bad, long_name = body({DAY: [listed(), listed("x")]}), body({DAY: [listed(name="n" * 300)]})
     report = validate(responses_of(spark, [GOOD, bad, long_name, body({})]), str(tmp_path))
     assert_same_rows(report, [(0, "ok", 1), (1, "bad_id", 1), (2, "ok", 1), (3, "ok", 0)])
-    [aside] = spark.read.parquet(str(tmp_path)).collect()
+    [aside] = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert (aside.response_id, aside.body, aside.faults) == (1, bad, [("bad_id", 1)])
 
 

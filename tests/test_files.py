@@ -43,7 +43,7 @@ def test_csv_round_trip_keeps_any_name_and_every_digit(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
     read_elsewhere = []
-    for path in tmp_path.glob("*.csv"):
+    for path in tmp_path.glob("export/*.csv"):
         with path.open(encoding="utf-8", newline="") as lines:
             csv.field_size_limit(10**7)
             header, *records = csv.reader(lines)
@@ -56,7 +56,7 @@ def test_csv_export_blanks_nan_and_replaces_the_previous_export(spark, tmp_path)
     write_csv(table(spark, "asteroids", [approach(1), approach(2)]), str(tmp_path))
     write_csv(table(spark, "asteroids", [approach(3, "", None, NAN)]), str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path)), [approach(3, None, None, None)])
-    assert "3,,,,0.2," in "".join(path.read_text() for path in tmp_path.glob("*.csv"))
+    assert "3,,,,0.2," in "".join(path.read_text() for path in tmp_path.glob("export/*.csv"))
 
 
 def test_snapshots_keep_all_fields_in_order_and_replace_the_previous_ones(spark, tmp_path):

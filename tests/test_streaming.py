@@ -117,7 +117,7 @@ def test_refresh_ignores_a_late_older_response_and_idles_without_input(spark, tm
     files = sorted((tmp_path / "table").rglob("*.parquet"))
     refresh()
     assert sorted((tmp_path / "table").rglob("*.parquet")) == files
-    aside = spark.read.parquet(str(tmp_path / "state" / "quarantine"))
+    aside = spark.read.parquet(str(tmp_path / "state" / "deliveries" / "0" / "quarantine"))
     assert_same_rows(aside.select("response_id", "status"), [(2, "rejected")])
 
 
