@@ -5,12 +5,11 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.functions.dates import LOOKBACK_DAYS, lookback_start
+from skyledger.functions.dates import LOOKBACK_DAYS
 from skyledger.functions.ranges import WATCHED_DISTANCES, Range
 from skyledger.jobs import all_jobs
 from skyledger.plans.etl.archives import import_exports, replay_snapshots
@@ -23,7 +22,7 @@ from skyledger.session import build_session
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.database import Database, DatabaseTable
 from skyledger.sources.files import read_archive
-from skyledger.sources.http_feed import FeedEndpoint, land_windows
+from skyledger.sources.http_feed import FeedEndpoint, daily_windows, land_windows
 from skyledger.sources.tables import read_documents, read_table, stream_table, table_path
 from skyledger.streaming.responses import refresh_table
 
@@ -41,11 +40,12 @@ def fetch(spark: SparkSession, options: Options) -> None:
     if options.missing:
         windows = windows_to_refetch(read_documents(spark, options.data, "feed_responses"))
     else:
-        start = lookback_start(options.run_date, options.lookback_days)
-        bounds = (F.lit(start).alias("start_date"), F.lit(options.run_date).alias("end_date"))
-        windows = spark.range(1).select(*bounds)
+        run_dates = (options.since or options.run_date, options.run_date)
+        windows = daily_windows(spark, *run_dates, options.lookback_days)
+    # A missing date's window may well have been answered before, only with a bad body.
+    fresh_since = datetime.now(UTC).replace(tzinfo=None) if options.missing else None
     endpoint = FeedEndpoint(options.url, os.environ[API_KEY_VARIABLE])
-    land_windows(windows, endpoint, table_path(options.data, "feed_responses"))
+    land_windows(windows, endpoint, table_path(options.data, "feed_responses"), fresh_since)
 
 
 def daily(spark: SparkSession, options: Options) -> None:
@@ -164,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
 
     fetching = add(fetch, data, window)
     fetching.add_argument("--url", required=True, help="address of the feed")
-    fetching.add_argument("--missing", action="store_true", help="fetch the dates never delivered")
+    which = fetching.add_mutually_exclusive_group()
+    which.add_argument("--since", type=date.fromisoformat, help="fetch every run date from this on")
+    which.add_argument("--missing", action="store_true", help="fetch the dates never delivered")
     add(daily, data, table, output, window, distances)
     add(backfill, data, table, output, distances)
     add(refresh, data, table, output)

@@ -11,6 +11,8 @@ from skyledger.operators.sigma_clip import sigma_clip
 from skyledger.schemas import DATE, DISTANCE, ID, VELOCITY
 from skyledger.sources.tables import read_table
 
+WHOLE_TABLE = "all"
+
 
 def metrics_per_run_date(
     approaches: DataFrame, lookback_days: int = LOOKBACK_DAYS, distances: Range = WATCHED_DISTANCES
@@ -30,14 +32,13 @@ def metrics_per_run_date(
 
 def metrics_per_period(approaches: DataFrame) -> DataFrame:
     """The metrics and the exact number of distinct objects per day, month, year and overall."""
-    day = format_date(DATE)
-    periods = F.array_prepend(_coarser_periods(DATE), day)
-    summaries = (
-        _daily_summaries(approaches)
-        .withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(*metrics.merge())
-    )
+    periods = F.array_prepend(_coarser_periods(DATE), format_date(DATE))
+    parts = _daily_summaries(approaches).withColumn("period", F.explode(periods))
+    # The whole table is reported even if it is empty.
+    whole = approaches.sparkSession.range(0, 1, 1, 1).select(F.lit(WHOLE_TABLE).alias("period"))
+    parts = parts.unionByName(whole, allowMissingColumns=True)
+    summaries = parts.groupBy("period").agg(*metrics.merge())
+
     # An object has at most one entry per calendar month here.
     months = approaches.groupBy(ID).agg(F.collect_set(month_start(DATE)).alias("months"))
     seen_in = F.array_distinct(F.flatten(F.transform("months", _coarser_periods)))
@@ -64,7 +65,7 @@ def _daily_summaries(approaches: DataFrame, *more: Column) -> DataFrame:
 
 
 def _coarser_periods(day: Column | str) -> Column:
-    return F.array(F.date_format(day, "yyyy-MM"), F.date_format(day, "yyyy"), F.lit("all"))
+    return F.array(F.date_format(day, "yyyy-MM"), F.date_format(day, "yyyy"), F.lit(WHOLE_TABLE))
 
 
 def rolling_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

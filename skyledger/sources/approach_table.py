@@ -70,25 +70,25 @@ class ApproachTable:
     def create(cls, spark: SparkSession, name: str, location: str) -> "ApproachTable":
         """Create the table unless it exists, keeping any rows that are already at ``location``.
 
-        ``name`` may be qualified by a database. An upsert that was stopped halfway is finished.
+        ``name`` may be qualified by a database.
         """
         folder = SharedPath(spark, location)
         if not spark.catalog.tableExists(name):
+            folder.make_folder()
             spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({APPROACH_SCHEMA})
                     USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
                     PARTITIONED BY ({DATE}) LOCATION :location""",
                 args={"name": name, "location": str(folder)},
             )
-            if folder.exists():
-                spark.catalog.recoverPartitions(name)
         elif (actual := _location_of(spark, name)) != str(folder):
             raise ValueError(f"table {name} is stored at {actual}, not at {folder}")
 
         table = cls(spark, name, folder)
+        if folder.children():
+            spark.catalog.recoverPartitions(name)
         if (folder / _KEEPS_POSITIONS).exists():
             table.keep_positions()
-        table._finish_stopped_upsert()
         return table
 
     @classmethod
@@ -123,7 +123,7 @@ class ApproachTable:
         breaks the table's constraints raises ``ValueError`` before anything is written.
 
         Swapping a date's folder is not atomic, so the merged dates are first written in full to a
-        staging folder. If the job stops while swapping, the next one finishes from there.
+        staging folder. If the job stops while swapping, the next upsert finishes from there.
         """
         self._finish_stopped_upsert()
         breach = F.count_if(has_null_key() | has_long_name()).alias("breaches")

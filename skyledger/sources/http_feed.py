@@ -14,10 +14,10 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import local_time
+from skyledger.functions.dates import LOOKBACK_DAYS, local_time, lookback_start
 from skyledger.schemas import INPUT_SCHEMAS
 from skyledger.workspace import SharedPath
 
@@ -28,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REDACTED = "REDACTED"
 
+# A shorter key could occur in the data by chance, so it is only redacted where it is named.
+_DISTINCTIVE_KEY_LENGTH = 16
+
 # Takes a URL and a timeout in seconds; returns the status and the body, or raises OSError.
 Transport = Callable[[str, float], tuple[int, str | None]]
 
@@ -89,11 +92,23 @@ class FeedEndpoint:
         """The feed echoes the request, key included, in its links, and so do some errors."""
         if not self.api_key:
             return text
+        prefix = "api_key=" if len(self.api_key) < _DISTINCTIVE_KEY_LENGTH else ""
         for spelling in (quote_plus(self.api_key), self.api_key):
-            text = text.replace(f"api_key={spelling}", f"api_key={REDACTED}")
+            text = text.replace(prefix + spelling, prefix + REDACTED)
         return text
 
 
+def daily_windows(
+    spark: SparkSession, first_run: date, last_run: date, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The window that the daily run asks for on each date from ``first_run`` to ``last_run``."""
+    offset = F.col("id").cast("int")
+    return spark.range((last_run - first_run).days + 1).select(
+        F.date_add(F.lit(lookback_start(first_run, lookback_days)), offset).alias("start_date"),
+        F.date_add(F.lit(first_run), offset).alias("end_date"),
+    )
+
+
 def land_windows(
     windows: DataFrame, endpoint: FeedEndpoint, landing: str, fresh_since: datetime | None = None
 ) -> DataFrame:

@@ -32,6 +32,9 @@ class SharedPath:
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make_folder(self) -> None:
+        self.file_system.mkdirs(self.hadoop_path)
+
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         self.file_system.create(self.hadoop_path, True).close()
@@ -43,7 +46,7 @@ class TemporaryFolder:
     def __init__(self, parent: SharedPath, label: str):
         self.path = parent / unique_name(label)
         self._files = parent.file_system
-        self._files.mkdirs(self.path.hadoop_path)
+        self.path.make_folder()
 
     def remove(self, first: str) -> None:
         """Delete the folder, starting with the file in it that is named ``first``."""

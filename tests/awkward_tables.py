@@ -4,21 +4,10 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from skyledger.schemas import INPUT_SCHEMAS
-from tests.helpers import INF, NAN, day, listed
-
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "string": pa.string(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
+from tests.helpers import INF, NAN, arrow_table, day, listed
 
 IDS = [-(2**63), -1, 0, 7, 7, 7, 7, 7, 7, *range(8, 20), 2**63 - 1]
 DATES = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 3, 10), *map(day, range(-2, 4)), day(0)]
@@ -53,9 +42,7 @@ TEXTS = [None, "", "a", "A", " a", "a  b", "A B", "a\tb", "É", "é", "b", "b",
 
 
 def write_parquet(path, name, rows):
-    columns = [column.split() for column in INPUT_SCHEMAS[name].split(", ")]
-    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+    pq.write_table(arrow_table(name, rows), path)
 
 
 def write_tables(folder, tables):

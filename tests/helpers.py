@@ -6,12 +6,23 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from skyledger.schemas import APPROACH_COLUMNS, INPUT_SCHEMAS
 from skyledger.sources.tables import table_path
 from skyledger.statements import plain_sql
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 NAN, INF = math.nan, math.inf
 DAY = date(2024, 4, 24)
 NOON = datetime(2024, 4, 26, 12)
@@ -61,8 +72,14 @@ def response(id, text, at=0, status=200, start=-1, end=2):
     return (id, minute(at), day(start), day(end), status, text)
 
 
+def arrow_table(name, rows):
+    columns = [column.split() for column in INPUT_SCHEMAS[name].split(", ")]
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def table(spark, name, rows):
-    return spark.createDataFrame(rows, INPUT_SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
 def approach_values(frame):
@@ -80,8 +97,8 @@ def run_sql(name, data_dir):
         return database.sql(plain_sql(name)).to_arrow_table()
 
 
-def arrow_rows(arrow_table):
-    return list(zip(*(column.to_pylist() for column in arrow_table.columns)))
+def arrow_rows(result):
+    return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
 def assert_same_rows(actual, expected, rel=0.0):

@@ -3,7 +3,6 @@
 import json
 import os
 from functools import partial
-from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
@@ -20,12 +19,11 @@ def run(line):
 
 @pytest.fixture
 def fetch(spark, tmp_path, monkeypatch):
-    """The fetch command, against a feed that lists one object on the first date of any window."""
+    """The fetch command, against a feed that only ever lists one object on one date."""
     entry = listed(name="(2024 XY)", flag=True, km=36e6)
 
     def transport(url, timeout):
-        start = dict(parse_qsl(urlsplit(url).query))["start_date"]
-        return 200, json.dumps({"near_earth_objects": {start: [entry]}})
+        return 200, json.dumps({"near_earth_objects": {"2024-04-23": [entry]}})
 
     monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up")
     monkeypatch.setattr(cli, "FeedEndpoint", partial(FeedEndpoint, transport=transport))
@@ -46,11 +44,22 @@ def test_fetch_then_daily_then_names(spark, tmp_path, fetch, capsys, target):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{names}"), [("(2024 XY)",)])
 
 
-def test_fetch_asks_again_for_the_dates_that_were_not_delivered(spark, tmp_path, fetch):
+def landed_windows(spark, data_dir):
+    landed = spark.read.parquet(f"{data_dir}/feed_responses.parquet").collect()
+    return sorted((row.start_date.day, row.end_date.day) for row in landed)
+
+
+def test_fetch_keeps_asking_for_the_dates_that_were_not_delivered(spark, tmp_path, fetch):
     run(f"{fetch} --run-date 2024-04-26")
-    run(f"{fetch} --missing")
-    landed = spark.read.parquet(f"{tmp_path}/feed_responses.parquet").collect()
-    assert sorted((row.start_date.day, row.end_date.day) for row in landed) == [(23, 26), (24, 26)]
+    for _ in range(2):
+        run(f"{fetch} --missing")
+    assert landed_windows(spark, tmp_path) == [(23, 26), (24, 26), (24, 26)]
+
+
+def test_fetch_catches_up_on_earlier_run_dates(spark, tmp_path, fetch):
+    run(f"{fetch} --run-date 2024-04-25")
+    run(f"{fetch} --run-date 2024-04-26 --since 2024-04-24")
+    assert landed_windows(spark, tmp_path) == [(21, 24), (22, 25), (23, 26)]
 
 
 @pytest.mark.parametrize(

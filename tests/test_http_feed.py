@@ -55,6 +55,12 @@ def test_the_key_is_neither_landed_nor_logged(caplog):
     assert visible.count("api_key=REDACTED") == 2 and "made" not in visible
 
 
+@pytest.mark.parametrize("key, landed", [("7", "id 7"), ("7" * 40, "id REDACTED")])
+def test_a_long_key_is_redacted_anywhere_but_a_short_one_spoils_no_data(key, landed):
+    feed = FeedEndpoint(URL, key, transport=lambda url, timeout: (200, f"id {key}"))
+    assert next(feed.answers(day(0), day(3)))["body"] == landed
+
+
 def test_an_error_status_is_an_answer_with_a_body(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO("später".encode()))

@@ -12,6 +12,7 @@ from skyledger.plans.approaches import models
 from skyledger.plans.sales.price_model import fit_price_model, sale_price_model
 from skyledger.schemas import HAZARDOUS, KEY
 from skyledger.sources.tables import read_table
+from skyledger.workspace import save
 from tests.helpers import INF, NAN, approach, table
 
 
@@ -71,9 +72,10 @@ def test_families_are_tight_settled_and_independent_of_partitioning(approaches):
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
-def test_rare_points_beside_a_mass_of_copies_still_fill_the_families(spark, distinct):
+def test_rare_points_beside_a_mass_of_copies_still_fill_the_families(spark, tmp_path, distinct):
     points = [(1.0, 0.1, 7.0)] * 30_000 + [(1.0 + n, 0.1, 7.0) for n in range(1, distinct)]
-    sizes = models.families(points_table(spark, points)).groupBy("cluster").count().collect()
+    approaches = save(points_table(spark, points), str(tmp_path))
+    sizes = models.families(approaches).groupBy("cluster").count().collect()
     assert sorted(size for _, size in sizes) == [1] * (distinct - 1) + [30_000]
 
 
