@@ -9,10 +9,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import finite, is_positive_finite
+from skyledger.functions.numbers import is_positive_finite
 from skyledger.operators.kmeans import fit_centres, nearest_centre
 from skyledger.schemas import DATE, DIAMETER_MAX, DISTANCE, HAZARDOUS, KEY, MEASURES, VELOCITY
 from skyledger.sources.tables import read_table
+from skyledger.workspace import materialize
 
 DEFAULT_SCORE_FROM = date(2024, 3, 1)
 FAMILIES = 5
@@ -26,23 +27,33 @@ UNUSUAL_SCORE = 16.27
 # A correlation matrix with an eigenvalue below this is singular but for rounding.
 _SINGULAR_EIGENVALUE = 1e-12
 
-# Stands for an unusable measure. It is below all real ones, so a tree can split it off.
-_MISSING_MEASURE = -1.0
+# The classifier sees each measure as a level on a logarithmic scale, in steps of about 6%.
+_LEVELS_PER_E_FOLD = 16
 
+# Stands for an unusable measure. It is below all real levels, so a tree can split it off.
+_MISSING_LEVEL = -100_000.0
 
-def hazard_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
-    """Learn the hazard flag from the four measures and estimate its chance for ``scored`` rows."""
-    measures = [F.coalesce(finite(measure), F.lit(_MISSING_MEASURE)) for measure in MEASURES]
-    features = array_to_vector(F.array(*measures)).alias("features")
-    label = F.col(HAZARDOUS).cast("double").alias("label")
-    labelled = training.dropna(subset=HAZARDOUS).select(features, label)
 
-    true_share = labelled.agg(F.avg("label")).first()[0] or 0.0
-    if true_share in (0.0, 1.0):
-        return scored.select(*KEY, HAZARDOUS, F.lit(true_share).alias("hazard_probability"))
+def hazard_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
+    """Learn the hazard flag from the four measures and estimate its chance for ``scored`` rows.
 
-    forest = RandomForestClassifier(numTrees=16, maxDepth=6, minInstancesPerNode=5, seed=1)
-    predicted = forest.fit(labelled).transform(scored.select(*KEY, HAZARDOUS, features))
+    One pass counts the training rows per combination of levels. The forest learns from those
+    weighted combinations, whose number hardly grows with the table.
+    """
+    levels = F.array(*map(_level, MEASURES))
+    label = F.col(HAZARDOUS).cast("double").alias("label")
+    counts = training.dropna(subset=HAZARDOUS).groupBy(levels.alias("levels"), label).count()
+    counts = materialize(counts, "training_counts")
+
+    least, greatest = counts.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        return scored.select(*KEY, HAZARDOUS, F.lit(least or 0.0).alias("hazard_probability"))
+
+    forest = RandomForestClassifier(
+        weightCol="count", numTrees=12, maxDepth=6, minInstancesPerNode=5, bootstrap=False, seed=1
+    )
+    model = forest.fit(counts.withColumn("features", array_to_vector(F.col("levels"))))
+    predicted = model.transform(scored.withColumn("features", array_to_vector(levels)))
     probability = vector_to_array(F.col("probability"))[1]
     return predicted.select(*KEY, HAZARDOUS, probability.alias("hazard_probability"))
 
@@ -74,6 +85,11 @@ def anomaly_scores(approaches: DataFrame) -> DataFrame:
     return points.select(*KEY, score.alias("score"), (score > UNUSUAL_SCORE).alias("is_unusual"))
 
 
+def _level(measure: str) -> Column:
+    level = F.rint(F.log(measure) * _LEVELS_PER_E_FOLD)
+    return F.when(is_positive_finite(measure), level).otherwise(_MISSING_LEVEL)
+
+
 def _log_points(approaches: DataFrame) -> DataFrame:
     usable = is_positive_finite(*POINT_MEASURES)
     return approaches.select(*KEY, *(F.when(usable, F.log(m)).alias(m) for m in POINT_MEASURES))

@@ -112,8 +112,11 @@ def assert_same_rows(actual, expected, rel=0.0):
         assert got == wanted
 
 
-def assert_matches_sql(frame, name, data_dir, rel=0.0):
-    actual, expected = frame.toArrow(), run_sql(name, data_dir)
+def assert_matches_sql(frame, name, data_dir):
+    assert_same_table(frame.toArrow(), run_sql(name, data_dir))
+
+
+def assert_same_table(actual, expected, rel=0.0):
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(arrow_rows(actual), arrow_rows(expected), rel)
 

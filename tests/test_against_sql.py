@@ -1,40 +1,48 @@
-"""Every job that has a plain SQL statement returns what the statement does."""
+"""Every job runs on sample, awkward and empty tables, and returns what its SQL statement does."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from skyledger.jobs import all_jobs
+from skyledger.operators.ordered_groups import SLICE_ROWS_SETTING
 from skyledger.statements import statement_names
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_same_table, run_sql
 
-JOBS = {name: job for name, job in all_jobs().items() if name in statement_names()}
+JOBS = all_jobs()
 
 # These add up doubles, so the order of the additions shows in the last digits.
 SUMMED = {"allocated_price_by_code", "measure_profile"}
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, str(data_dir))
-    assert_matches_sql(result, name, data_dir, rel=1e-9 if name in SUMMED else 0.0)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_sample_tables(spark, data_root, name):
-    check(spark, name, f"{data_root}/sf0.01")
+@pytest.fixture(scope="module")
+def data_dirs(data_root, awkward_dir, empty_dir):
+    return {"sample": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_awkward_tables_with_large_groups_split(spark, awkward_dir, small_slices, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected cases, run a few at a time, since one small job leaves most cores idle."""
 
+    def run(name, tables):
+        session = spark.newSession()
+        if tables == "awkward":
+            # Groups of a few rows then count as large, and are split.
+            session.conf.set(SLICE_ROWS_SETTING, "4")
+        return JOBS[name](session, data_dirs[tables]).toArrow()
 
-@pytest.mark.parametrize("name", sorted(all_jobs().keys() - JOBS.keys()))
-def test_jobs_without_a_statement_survive_awkward_tables(spark, awkward_dir, name):
-    assert all_jobs()[name](spark, awkward_dir).collect()
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables(spark, empty_dir, name):
-    if name in JOBS:
-        check(spark, name, empty_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job(results, data_dirs, name, tables):
+    result = results[name, tables].result()
+    if name in statement_names():
+        expected = run_sql(name, data_dirs[tables])
+        assert_same_table(result, expected, rel=1e-9 if name in SUMMED else 0.0)
     else:
-        assert all_jobs()[name](spark, empty_dir).collect() == []
+        assert (result.num_rows == 0) == (tables == "empty")
