@@ -23,7 +23,7 @@ from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.database import Database, DatabaseTable
 from skyledger.sources.files import read_archive
 from skyledger.sources.http_feed import FeedEndpoint, daily_windows, land_windows
-from skyledger.sources.tables import read_documents, read_table, stream_table, table_path
+from skyledger.sources.tables import read_documents, read_table, stream_documents, table_path
 from skyledger.streaming.responses import refresh_table
 
 # Secrets come from the environment, so that they stay out of process lists and shell histories.
@@ -74,7 +74,7 @@ def refresh(spark: SparkSession, options: Options) -> None:
     if not options.location:
         raise SystemExit("refresh needs a Parquet table: pass --location")
     table = ApproachTable.create(spark, options.table, options.location)
-    refresh_table(stream_table(spark, options.data, "feed_responses"), table, options.output)
+    refresh_table(stream_documents(spark, options.data, "feed_responses"), table, options.output)
 
 
 def load(spark: SparkSession, options: Options) -> None:

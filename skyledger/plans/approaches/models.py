@@ -97,12 +97,15 @@ def _log_points(approaches: DataFrame) -> DataFrame:
 
 def _moments(points: DataFrame) -> tuple[int, list[float], np.ndarray]:
     """The number of points, their mean and their sample covariance matrix, in one pass."""
-    size, mean, covariances = points.agg(
+    size, mean, varies, covariances = points.agg(
         F.count("*"),
         F.array(*map(F.avg, POINT_MEASURES)),
+        F.array(*(F.min(measure) < F.max(measure) for measure in POINT_MEASURES)),
         F.array(*(F.covar_samp(a, b) for a, b in product(POINT_MEASURES, repeat=2))),
     ).first()
-    return size, mean, np.array(covariances, dtype=float).reshape(len(mean), len(mean))
+    # Merging partial aggregates can leave a constant column with a variance just above zero.
+    both_vary = np.logical_and.outer(varies, varies).astype(bool)
+    return size, mean, np.array(covariances, dtype=float).reshape(both_vary.shape) * both_vary
 
 
 def _mahalanobis(size: int, mean: list[float], covariance: np.ndarray) -> Column:

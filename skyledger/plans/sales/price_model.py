@@ -73,8 +73,10 @@ def _fit_trend(rows: DataFrame) -> Column:
     slope, level, middle, first, last = rows.agg(
         F.regr_slope("target", year), F.avg("target"), F.avg(year), F.min(year), F.max(year)
     ).first()
+    if first == last:
+        return F.lit(level)
     followed = _clamp(year, first - TREND_REACH_YEARS, last + TREND_REACH_YEARS)
-    return level + (slope or 0.0) * F.when(year.isNotNull(), followed - middle).otherwise(0)
+    return level + slope * F.when(year.isNotNull(), followed - middle).otherwise(0)
 
 
 def _add_effect(rows: DataFrame, effect: DataFrame) -> DataFrame:

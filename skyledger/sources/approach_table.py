@@ -127,13 +127,14 @@ class ApproachTable:
         """
         self._finish_stopped_upsert()
         breach = F.count_if(has_null_key() | has_long_name()).alias("breaches")
-        per_date = rows.groupBy(DATE).agg(breach).collect()
+        per_date = rows.groupBy(F.col(DATE).cast("string").alias("day")).agg(breach).collect()
         if breaches := sum(row.breaches for row in per_date):
             raise ValueError(f"{breaches} rows have a null key or too long a name for {self.name}")
         if not per_date:
             return
 
-        stored = self.spark.table(self.name).where(F.col(DATE).isin([r[DATE] for r in per_date]))
+        dates = ", ".join(f"DATE '{row.day}'" for row in per_date)
+        stored = self.spark.table(self.name).where(f"{DATE} IN ({dates})")
         now = F.struct(F.localtimestamp(), F.lit(0), F.lit(0)).cast(POSITION_TYPE).alias(POSITION)
         incoming = rows.select(*APPROACH_COLUMNS, POSITION if POSITION in rows.columns else now)
         merged = latest_per_key(stored.unionByName(incoming, allowMissingColumns=True))

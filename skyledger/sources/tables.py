@@ -20,16 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of JSON or CSV texts, spread over all cores.
-
-    Such texts compress so well that a table worth parsing in parallel can still be a single file
-    split. A table that already has a split for every core is not shuffled.
-    """
+    """An input table of JSON or CSV texts, spread over all cores."""
     documents = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
-        return documents
-    return documents.repartition(cores, documents.columns[0])
+    return _spread(documents, documents)
+
+
+def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_documents``, as a stream."""
+    return _spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))
 
 
 def stream_table(
@@ -55,3 +53,14 @@ def named_view(spark: SparkSession, data_dir: str, name: str) -> Iterator[str]:
         yield view
     finally:
         spark.catalog.dropTempView(view)
+
+
+def _spread(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """Shuffle the documents only if their ``stored`` table has fewer splits than there are cores.
+
+    Such texts compress so well that a table worth parsing in parallel can be a single split.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() >= cores:
+        return documents
+    return documents.repartition(cores, documents.columns[0])

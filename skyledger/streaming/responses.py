@@ -7,7 +7,7 @@ from skyledger.operators import feed
 from skyledger.schemas import APPROACH_COLUMNS
 from skyledger.sources.approach_table import ApproachTable
 from skyledger.sources.files import write_quarantine
-from skyledger.sources.tables import read_table, stream_table
+from skyledger.sources.tables import read_table, stream_documents
 from skyledger.streaming.runs import append_to_table, next_delivery
 from skyledger.workspace import new_folder
 
@@ -46,12 +46,12 @@ def land_rows(responses: DataFrame, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all responses into a copy of the stored table and return it as read back."""
     table = ApproachTable.scratch(spark, read_table(spark, data_dir, "asteroids"))
-    responses = stream_table(spark, data_dir, "feed_responses")
+    responses = stream_documents(spark, data_dir, "feed_responses")
     refresh_table(responses, table, new_folder(spark, "refresh"))
     return table.read()
 
 
 def stream_feed_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream responses into an append-only table of flat rows, setting bad responses aside."""
-    responses = stream_table(spark, data_dir, "feed_responses")
+    responses = stream_documents(spark, data_dir, "feed_responses")
     return land_rows(responses, folder or new_folder(spark, "landing")).drop("body", "faults")

@@ -9,7 +9,6 @@ from tests.awkward_tables import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
@@ -17,8 +16,7 @@ def spark(tmp_path_factory):
             # Thousands of generated classes would otherwise fill the JVM's cache of compiled code.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
         },

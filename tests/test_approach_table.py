@@ -1,4 +1,4 @@
-"""The stored table and the jobs that load it."""
+"""The stored table and the jobs that load it. The damaged inputs are made up for the tests."""
 
 import json
 import shutil

@@ -98,8 +98,10 @@ def test_anomaly_scores_are_mahalanobis_distances_in_any_unit(approaches):
 def test_points_that_span_no_volume_have_no_scores(spark, count, third):
     rng = random.Random(7)
     pairs = [(rng.uniform(1, 9), rng.uniform(1, 9)) for _ in range(count)]
-    scores = models.anomaly_scores(points_table(spark, [(a, b, third(a, b)) for a, b in pairs]))
-    assert [row[2:] for row in scores.collect()] == [(None, None)] * count
+    points = points_table(spark, [(a, b, third(a, b)) for a, b in pairs])
+    for partitions in (1, 2, 3, 7):
+        scores = models.anomaly_scores(points.repartition(partitions))
+        assert [row[2:] for row in scores.collect()] == [(None, None)] * count
 
 
 def test_price_model_halves_the_error_of_the_geometric_mean(spark, data_root):
