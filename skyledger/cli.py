@@ -182,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, which default to those of the process."""
     options = _parser().parse_args(arguments)
     if options.run is None:
         for name, job in all_jobs().items():

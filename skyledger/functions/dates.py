@@ -22,6 +22,7 @@ def parse_date(text: Column, padded: bool = False) -> Column:
 
 
 def format_date(day: Column | str) -> Column:
+    """A date as the feed spells it, zero-padded."""
     return F.date_format(day, DATE_FORMAT)
 
 
@@ -31,6 +32,7 @@ def local_time(moment: datetime) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of a date's month, as the column ``month_start``."""
     return F.trunc(day, "month").alias("month_start")
 
 

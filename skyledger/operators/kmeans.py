@@ -1,8 +1,8 @@
 """K-means that gives the same clusters however the rows are partitioned.
 
-MLlib seeds from random draws per partition, so its result changes with the file layout, and it
-starts far from the answer. Here several starts are tried on a small sample picked by hash, and
-the best is refined over all rows, which then takes only a few passes.
+MLlib seeds from random draws per partition, so its result can change with the file layout. Here
+several starts are tried on a small sample picked by hash. Lloyd's iterations then refine the best
+of them over all rows, each as one aggregation, and from such a start a few are enough.
 """
 
 import logging
@@ -55,6 +55,7 @@ def fit_centres(
             .agg(F.array(*map(F.avg, features)).alias("mean"), F.count_if(moved).alias("moved"))
             .collect()
         )
+        # These centres are the means of the previous clusters, so this tests those clusters.
         if previous_fills_all and sum(c.moved for c in clusters) <= SETTLED_SHARE * count:
             return previous
         previous_fills_all = len(clusters) == len(centres)

@@ -25,14 +25,17 @@ def load_position() -> Column:
 
 
 def with_position(loads: DataFrame) -> DataFrame:
+    """Add the position column to flat batches."""
     return loads.withColumn(POSITION, load_position())
 
 
 def has_null_key() -> Column:
+    """Whether a row lacks part of the table's key."""
     return F.col(ID).isNull() | F.col(DATE).isNull()
 
 
 def has_long_name() -> Column:
+    """Whether a row's name has more characters than the table holds; null for a null name."""
     return F.length(NAME) > MAX_NAME_LENGTH
 
 

@@ -1,10 +1,12 @@
 """Sigma clipping: the mean and spread of values after repeatedly discarding outliers."""
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # A value exactly on the limit stays. This keeps rounding errors from deciding otherwise.
 _ROUNDING_SLACK = 1 + 1e-12
@@ -26,38 +28,37 @@ def sigma_clip(rows: DataFrame, period: str, value: str, sigmas: float = 3.0) ->
     Values must be finite. Each pass is one aggregation that brings back a row per unfinished
     period, so ``period`` must be a non-null column with few values, such as a month.
     """
-    rows = rows.select(period, F.col(value).alias("value"))
-    kept: dict[object, _Kept] = {}
+    label = F.col(period).cast("string")
+    kept: dict[str, _Kept] = {}
     unsettled = rows
     while True:
+        statistics = unsettled.groupBy(period).agg(
+            F.avg(value).alias("mean"),
+            F.stddev_pop(value).alias("stddev"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+        )
         narrowed = {}
-        for stats in unsettled.groupBy(period).agg(*_statistics(F.col("value"))).collect():
+        for stats in statistics.withColumn(period, label).collect():
             so_far = kept.setdefault(stats[period], _Kept())
             if narrower := _discard_outliers(so_far, stats, sigmas):
                 narrowed[stats[period]] = narrower
         if not narrowed:
             break
         kept |= narrowed
-        unsettled = rows.where(_is_kept(_per_period(narrowed, rows, period)))
+        unsettled = rows.where(_is_within(value, _interval(narrowed, rows, period)))
 
-    interval = _per_period(kept, rows, period)
+    interval = _interval(kept, rows, period)
+    is_kept = _is_within(value, interval)
     return rows.groupBy(period).agg(
-        F.max(interval["rounds"]).alias("rounds"),
-        F.count_if(_is_kept(interval)).alias("kept_count"),
-        F.count_if(~_is_kept(interval)).alias("dropped_count"),
-        *_statistics(F.when(_is_kept(interval), F.col("value")))[:2],
+        interval["rounds"].alias("rounds"),
+        F.count_if(is_kept).alias("kept_count"),
+        F.count_if(~is_kept).alias("dropped_count"),
+        F.avg(F.when(is_kept, F.col(value))).alias("mean"),
+        F.stddev_pop(F.when(is_kept, F.col(value))).alias("stddev"),
     )
 
 
-def _statistics(value: Column) -> list[Column]:
-    return [
-        F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("stddev"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-    ]
-
-
 def _discard_outliers(kept: _Kept, stats: Row, sigmas: float) -> _Kept | None:
     """The narrower interval, or None if there is nothing to discard."""
     reach = sigmas * stats.stddev * _ROUNDING_SLACK
@@ -68,15 +69,13 @@ def _discard_outliers(kept: _Kept, stats: Row, sigmas: float) -> _Kept | None:
     return None
 
 
-def _per_period(kept: dict[object, _Kept], rows: DataFrame, period: str) -> Column:
-    entries = []
-    for key, interval in kept.items():
-        bounds = (interval.lower, interval.upper, interval.rounds)
-        entries += [F.lit(key), F.struct(*map(F.lit, bounds))]
-    key_type = rows.schema[period].dataType.simpleString()
-    map_type = f"map<{key_type}, struct<lower: double, upper: double, rounds: int>>"
-    return F.create_map(*entries).cast(map_type)[F.col(period)]
+def _interval(kept: dict[str, _Kept], rows: DataFrame, period: str) -> Column:
+    """The entry of ``kept`` for each row's period, or null."""
+    fields = "struct<lower: double, upper: double, rounds: int>"
+    by_label = F.from_json(F.lit(json.dumps(kept, default=asdict)), f"map<string, {fields}>")
+    periods = F.map_keys(by_label).cast(ArrayType(rows.schema[period].dataType))
+    return F.map_from_arrays(periods, F.map_values(by_label))[F.col(period)]
 
 
-def _is_kept(interval: Column) -> Column:
-    return F.col("value").between(interval["lower"], interval["upper"])
+def _is_within(value: str, interval: Column) -> Column:
+    return (F.col(value) >= interval["lower"]) & (F.col(value) <= interval["upper"])

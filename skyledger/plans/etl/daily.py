@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyResult:
+    """The tables that a daily run has written, as read back."""
+
     metrics: DataFrame
     names: DataFrame
     quarantine: DataFrame

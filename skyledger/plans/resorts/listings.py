@@ -9,6 +9,7 @@ from skyledger.sources.tables import named_view, read_table
 
 
 def distinct_listings(resorts: DataFrame) -> DataFrame:
+    """Each pair of name and state once, compared exactly."""
     return resorts.select("resort_name", "state").distinct()
 
 

@@ -31,6 +31,8 @@ TREND_REACH_YEARS = 3
 
 @dataclass(frozen=True)
 class PriceModel:
+    """A fitted trend of the log price, and a table of ``effect`` values per group of features."""
+
     trend: Column
     effects: tuple[DataFrame, ...]
 

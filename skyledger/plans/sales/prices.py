@@ -17,6 +17,7 @@ REPORTED_TYPES = ("flat", "terraced")
 
 
 def reported_sales(sales: DataFrame, types: Sequence[str] = REPORTED_TYPES) -> DataFrame:
+    """The sales whose type is exactly one of ``types``."""
     return sales.where(F.col("type").isin(*types))
 
 

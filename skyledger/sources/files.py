@@ -93,7 +93,8 @@ def read_archive(spark: SparkSession, pattern: str) -> DataFrame:
 def write_quarantine(records: DataFrame, output_dir: str) -> DataFrame:
     """Replace the ``quarantine`` with the records that a job could not use, and return it."""
     path = f"{output_dir}/quarantine"
-    quarantine = save(records, path)
+    # Bad records are thinly spread, so each task would otherwise write a tiny file.
+    quarantine = save(records.hint("rebalance"), path)
     if count := quarantine.count():
         log.warning("%d records were set aside in %s", count, path)
     return quarantine

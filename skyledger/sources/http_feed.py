@@ -49,6 +49,7 @@ _ANSWER_ARROW_SCHEMA = pa.schema(
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
+    """The default transport. An error status is an answer like any other."""
     try:
         response = urlopen(url, timeout=timeout)
     except HTTPError as error_response:

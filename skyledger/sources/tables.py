@@ -11,6 +11,7 @@ from skyledger.workspace import unique_name
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -11,6 +11,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statement_names() -> set[str]:
+    """The names that ``plain_sql`` accepts."""
     return {path.stem for path in Path(__file__).parent.rglob("*.sql")}
 
 

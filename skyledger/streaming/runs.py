@@ -60,6 +60,8 @@ def update_aggregate(aggregate: DataFrame, folder: str, many_keys: bool = False)
 
 @dataclass(frozen=True)
 class Delivery:
+    """The rows that are waiting to be processed, and all rows that the stream has taken in."""
+
     number: int
     new_rows: DataFrame
     all_rows: DataFrame

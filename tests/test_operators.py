@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from datetime import date
 from itertools import product
 
 import numpy as np
@@ -17,10 +18,10 @@ from skyledger.operators.frontier import pareto_frontier
 from skyledger.operators.joins import band_join, lookup_join
 from skyledger.operators.quantiles import exact_quantiles
 from skyledger.operators.sigma_clip import sigma_clip
-from skyledger.plans.approaches.summaries import clipped_velocity_stats
+from skyledger.plans.approaches.summaries import clipped_velocity_stats, typical_velocities
 from skyledger.session import session_settings
 from skyledger.sources.tables import read_table
-from tests.helpers import INF, NAN, assert_same_rows
+from tests.helpers import INF, NAN, approach, assert_same_rows, table
 
 
 @pytest.mark.parametrize("slice_rows, max_cuts", [(1, 9999), (7, 9999), (2, 5), (10**9, 9999)])
@@ -168,6 +169,12 @@ def test_sigma_clip_equals_clipping_one_by_one(spark):
     assert_same_rows(clipped, [(k, *clip_one_by_one(v)) for k, v in groups.items()], rel=1e-9)
 
 
+def test_clipping_copes_with_placeholder_dates(spark):
+    rows = table(spark, "asteroids", [approach(on=date.min), approach(on=date.max)])
+    months = (date.min, date.max.replace(day=1))
+    assert_same_rows(typical_velocities(rows), [(month, 0, 1, 0, 10.0, 0.0) for month in months])
+
+
 def test_clipped_velocities_of_the_sample_table(spark, data_root):
     months = {}
     for row in read_table(spark, f"{data_root}/sf0.01", "asteroids").collect():
