@@ -12,7 +12,7 @@ _SHORT_RANGE_DAYS = 31
 
 
 def per_covered_date(ranges: DataFrame, dated: DataFrame) -> DataFrame:
-    """Repeat each range for its dates, ``start_date <= date < end_date``.
+    """Repeat each of the distinct ``ranges`` for its dates, ``start_date <= date < end_date``.
 
     A long range skips the dates that ``dated`` lacks, so one of centuries costs no more than one
     over the data. For that, every task gets the list of dates: at most one entry per calendar day.
@@ -21,7 +21,10 @@ def per_covered_date(ranges: DataFrame, dated: DataFrame) -> DataFrame:
     dates = dated.select(DATE).distinct().agg(F.collect_list(DATE)).scalar()
     every_day = F.when(F.datediff(end, start) <= _SHORT_RANGE_DAYS, F.sequence(start, end - 1))
     covered = every_day.otherwise(F.filter("_dates", lambda day: (start <= day) & (day < end)))
-    with_dates = ranges.where(start < end).withColumn("_dates", dates)
+    # Spark sizes tasks by the ranges going in, not by the many more rows coming out.
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = ranges.where(start < end).repartition(tasks, F.xxhash64(*ranges.columns))
+    with_dates = spread.withColumn("_dates", dates)
     return with_dates.select(*ranges.columns, F.explode(covered).alias(DATE))
 
 

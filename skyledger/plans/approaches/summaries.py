@@ -39,12 +39,14 @@ def metrics_per_period(approaches: DataFrame) -> DataFrame:
     parts = parts.unionByName(whole, allowMissingColumns=True)
     summaries = parts.groupBy("period").agg(*metrics.merge())
 
-    # An object has at most one entry per calendar month here.
-    months = approaches.groupBy(ID).agg(F.collect_set(month_start(DATE)).alias("months"))
+    # Objects are counted by the set of months they are seen in, which the calendar keeps small.
+    months = F.sort_array(F.collect_set(month_start(DATE))).alias("months")
+    patterns = approaches.groupBy(ID).agg(months).groupBy("months").count()
     seen_in = F.array_distinct(F.flatten(F.transform("months", _coarser_periods)))
-    objects = months.select(F.explode(seen_in).alias("period")).groupBy("period").count()
+    seen = patterns.withColumn("period", F.explode(seen_in))
+    objects = seen.groupBy("period").agg(F.sum("count").alias("objects"))
     # The table's key makes every row of a single day a distinct object.
-    object_count = F.coalesce("count", "row_count").alias("object_count")
+    object_count = F.coalesce("objects", "row_count").alias("object_count")
     return summaries.join(objects, "period", "left").select(
         "period", "row_count", object_count, *metrics.report()
     )
