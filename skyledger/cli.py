@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import LOOKBACK_DAYS
 from skyledger.functions.ranges import WATCHED_DISTANCES, Range
-from skyledger.jobs import all_jobs
-from skyledger.plans.etl.archives import import_exports, replay_snapshots
+from skyledger.jobs import all_jobs, parse_arguments
+from skyledger.plans.etl.archives import ARCHIVES, import_exports, replay_snapshots, restore_table
 from skyledger.plans.etl.backfill import run_backfill
 from skyledger.plans.etl.daily import run_daily
 from skyledger.plans.etl.table_loads import load_batches
@@ -94,6 +94,12 @@ def import_csv(spark: SparkSession, options: Options) -> None:
     import_exports(_archive(spark, options, "export_files"), options.output)
 
 
+def restore(spark: SparkSession, options: Options) -> None:
+    """Refill a lost table from export_files, snapshot_files and feed_responses together."""
+    archives = (read_documents(spark, options.data, name) for name in ARCHIVES)
+    restore_table(*archives, _open_table(spark, options))
+
+
 def names(spark: SparkSession, options: Options) -> None:
     """Select the names of the stored approaches in a date range and a distance range."""
     dates = Range(options.start, options.end)
@@ -106,7 +112,11 @@ def report(spark: SparkSession, options: Options) -> None:
     jobs = all_jobs()
     if options.job not in jobs:
         raise SystemExit(f"there is no job named {options.job}; see 'skyledger list'")
-    _deliver(jobs[options.job](spark, options.data), options)
+    try:
+        arguments = parse_arguments(jobs[options.job], options.set)
+    except ValueError as error:
+        raise SystemExit(f"bad --set: {error}") from error
+    _deliver(jobs[options.job](spark, options.data, **arguments), options)
 
 
 def _open_table(spark: SparkSession, options: Options) -> ApproachStore:
@@ -173,10 +183,13 @@ def _parser() -> argparse.ArgumentParser:
     add(load, data, table, output)
     add(replay, archive, table, output)
     add(import_csv, archive, output)
+    add(restore, data, table)
     selecting = add(names, table, distances, save)
     selecting.add_argument("--start", type=date.fromisoformat, required=True, help="included")
     selecting.add_argument("--end", type=date.fromisoformat, required=True, help="left out")
-    add(report, data, save).add_argument("job")
+    reporting = add(report, data, save)
+    reporting.add_argument("job")
+    reporting.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     commands.add_parser("list", help="List the jobs that report can run.").set_defaults(run=None)
     return parser
 

@@ -1,13 +1,15 @@
-"""Finding the jobs that run on a folder of tables, for the command line and for tests."""
+"""Finding the jobs that run on a folder of tables, and calling them by name."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import plans, streaming
+from skyledger.functions.ranges import Range
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,6 +24,27 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def parse_arguments(job: Job, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into a job's optional arguments; a range is ``start..end``."""
+    optional = dict(list(inspect.signature(job).parameters.items())[2:])
+    arguments = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in optional:
+            raise ValueError(f"{job.__name__} takes {', '.join(optional) or 'no arguments'}")
+        arguments[name] = _parse_like(optional[name].default, text)
+    return arguments
+
+
+def _parse_like(default: object, text: str) -> object:
+    if isinstance(default, Range):
+        start, _, end = text.partition("..")
+        return Range(_parse_like(default.start, start), _parse_like(default.end, end))
+    if isinstance(default, date):
+        return default.fromisoformat(text)
+    return text if default is None else type(default)(text)
+
+
 def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from skyledger.workspace import cached
+
 # A value exactly on the limit stays. This keeps rounding errors from deciding otherwise.
 _ROUNDING_SLACK = 1 + 1e-12
 
@@ -28,6 +30,20 @@ def sigma_clip(rows: DataFrame, period: str, value: str, sigmas: float = 3.0) ->
     Values must be finite. Each pass is one aggregation that brings back a row per unfinished
     period, so ``period`` must be a non-null column with few values, such as a month.
     """
+    with cached(rows.select(period, value)) as values:
+        kept = _settle(values, period, value, sigmas)
+    interval = _interval(kept, rows, period)
+    is_kept = _is_within(value, interval)
+    return rows.groupBy(period).agg(
+        interval["rounds"].alias("rounds"),
+        F.count_if(is_kept).alias("kept_count"),
+        F.count_if(~is_kept).alias("dropped_count"),
+        F.avg(F.when(is_kept, F.col(value))).alias("mean"),
+        F.stddev_pop(F.when(is_kept, F.col(value))).alias("stddev"),
+    )
+
+
+def _settle(rows: DataFrame, period: str, value: str, sigmas: float) -> dict[str, _Kept]:
     label = F.col(period).cast("string")
     kept: dict[str, _Kept] = {}
     unsettled = rows
@@ -44,20 +60,10 @@ def sigma_clip(rows: DataFrame, period: str, value: str, sigmas: float = 3.0) ->
             if narrower := _discard_outliers(so_far, stats, sigmas):
                 narrowed[stats[period]] = narrower
         if not narrowed:
-            break
+            return kept
         kept |= narrowed
         unsettled = rows.where(_is_within(value, _interval(narrowed, rows, period)))
 
-    interval = _interval(kept, rows, period)
-    is_kept = _is_within(value, interval)
-    return rows.groupBy(period).agg(
-        interval["rounds"].alias("rounds"),
-        F.count_if(is_kept).alias("kept_count"),
-        F.count_if(~is_kept).alias("dropped_count"),
-        F.avg(F.when(is_kept, F.col(value))).alias("mean"),
-        F.stddev_pop(F.when(is_kept, F.col(value))).alias("stddev"),
-    )
-
 
 def _discard_outliers(kept: _Kept, stats: Row, sigmas: float) -> _Kept | None:
     """The narrower interval, or None if there is nothing to discard."""

@@ -13,7 +13,7 @@ from skyledger.functions.numbers import is_positive_finite
 from skyledger.operators.kmeans import fit_centres, nearest_centre
 from skyledger.schemas import DATE, DIAMETER_MAX, DISTANCE, HAZARDOUS, KEY, MEASURES, VELOCITY
 from skyledger.sources.tables import read_table
-from skyledger.workspace import materialize
+from skyledger.workspace import cached, materialize
 
 DEFAULT_SCORE_FROM = date(2024, 3, 1)
 FAMILIES = 5
@@ -71,7 +71,8 @@ def families(approaches: DataFrame, count: int = FAMILIES) -> DataFrame:
         for measure, centre, deviation in zip(POINT_MEASURES, mean, deviations)
     }
     points = points.withColumns(standardised)
-    centres = fit_centres(points, KEY, POINT_MEASURES, count)
+    with cached(points):
+        centres = fit_centres(points, KEY, POINT_MEASURES, count)
     return points.select(*KEY, nearest_centre(POINT_MEASURES, centres)["cluster"].alias("cluster"))
 
 

@@ -15,6 +15,8 @@ from skyledger.sources.files import write_quarantine
 from skyledger.sources.tables import read_documents
 from skyledger.workspace import materialize, new_folder, save
 
+ARCHIVES = ("export_files", "snapshot_files", "feed_responses")
+
 
 def replay_snapshots(snapshots: DataFrame, table: ApproachStore, output_dir: str) -> DataFrame:
     """Upsert archived snapshots in the order they were written; return those that load nothing."""
@@ -100,6 +102,5 @@ def csv_archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore a lost approach table from the CSV exports, snapshots and responses together."""
     table = ApproachTable.scratch(spark)
-    archives = ("export_files", "snapshot_files", "feed_responses")
-    restore_table(*(read_documents(spark, data_dir, name) for name in archives), table)
+    restore_table(*(read_documents(spark, data_dir, name) for name in ARCHIVES), table)
     return table.read()

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import local_time
-from skyledger.operators.loads import LOAD_ORDER, accepted_rows, has_null_key, refused_batches
+from skyledger.operators.loads import (
+    LOAD_ORDER,
+    accepted_rows,
+    has_null_key,
+    latest_per_key,
+    refused_batches,
+)
 from skyledger.operators.ordered_groups import following, ordered_groups, preceding, running_sum
 from skyledger.schemas import (
     APPROACH_COLUMNS,
@@ -63,6 +69,13 @@ def version_history(loads: DataFrame) -> DataFrame:
     )
 
 
+def state_at(approaches: DataFrame, loads: DataFrame, cutoff: datetime) -> DataFrame:
+    """The table as it stood once the batches loaded before ``cutoff`` had been applied."""
+    earlier = accepted_rows(loads).where(F.col("loaded_at") < local_time(cutoff))
+    versions = earlier.unionByName(approaches, allowMissingColumns=True)
+    return latest_per_key(versions).select(*APPROACH_COLUMNS)
+
+
 def net_changes(approaches: DataFrame, loads: DataFrame, cutoff: datetime) -> DataFrame:
     """The rows to upsert into a copy of the table made at ``cutoff`` to bring it up to date."""
     rows = accepted_rows(loads).unionByName(approaches, allowMissingColumns=True)
@@ -136,6 +149,12 @@ def approach_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(history, new_folder(spark, "history"))
 
 
+def table_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The stored table as it stood at ``cutoff``, to repeat a report or start a downstream copy."""
+    approaches = read_table(spark, data_dir, "asteroids")
+    return state_at(approaches, read_table(spark, data_dir, "approach_loads"), cutoff)
+
+
 def table_changes_since(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -34,14 +34,15 @@ def resort_report(spark: SparkSession, resorts_table: str) -> DataFrame:
 
 def name_variants(resorts: DataFrame) -> DataFrame:
     """Names that one state lists in several spellings, which differ only in case or spacing."""
-    spellings = resorts.groupBy("state", "resort_name").agg(F.count("*").alias("listings"))
+    named = resorts.where(F.trim("resort_name") != "")
+    spellings = named.groupBy("state", "resort_name").agg(F.count("*").alias("listings"))
     usual = F.min(F.struct(-F.col("listings"), "resort_name"))["resort_name"]
     names = spellings.groupBy("state", plain_name("resort_name").alias("plain_name")).agg(
         F.count("*").alias("variant_count"),
         F.sum("listings").alias("listing_count"),
         usual.alias("usual_name"),
     )
-    return names.where((F.col("plain_name") != "") & (F.col("variant_count") > 1))
+    return names.where(F.col("variant_count") > 1)
 
 
 def resort_count_per_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import copy
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,3 +107,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = TemporaryFolder(SharedPath(spark, shared_root(spark)), label)
     folder.remove_at_exit()
     return save(rows, str(folder.path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a loop. What one of them loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -12,11 +12,22 @@ from skyledger.plans.etl.archives import replay_snapshots, restore_table
 from skyledger.plans.etl.backfill import run_backfill
 from skyledger.plans.etl.daily import run_daily
 from skyledger.plans.etl.table_loads import load_batches, store_approaches
+from skyledger.plans.loads.changes import table_as_of, table_changes_since
 from skyledger.session import session_settings
 from skyledger.sources.approach_table import ApproachTable
 from skyledger.sources.files import read_csv, read_snapshots
 from skyledger.workspace import unique_name
-from tests.helpers import approach, assert_same_rows, day, listed, load, minute, response, table
+from tests.helpers import (
+    approach,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    listed,
+    load,
+    minute,
+    response,
+    table,
+)
 
 STORED = [approach(1, "old"), approach(2, "kept"), approach(1, "other day", on=day(1))]
 
@@ -177,3 +188,9 @@ def test_restore_takes_the_latest_source_and_the_fullest_among_equals(spark):
     )
     winners = ["export", "snapshot", "response", "export"]
     assert_same_rows(target.read(), [approach(id, name) for id, name in enumerate(winners, 1)])
+
+
+def test_a_copy_plus_the_changes_since_equals_the_loaded_table(spark, awkward_dir):
+    copy = ApproachTable.scratch(spark, table_as_of(spark, awkward_dir))
+    copy.upsert(table_changes_since(spark, awkward_dir))
+    assert_matches_sql(copy.read(), "keyed_upsert", awkward_dir)

@@ -9,6 +9,7 @@ import pytest
 from skyledger import cli
 from skyledger.sources.database import embedded_database
 from skyledger.sources.http_feed import FeedEndpoint
+from skyledger.sources.tables import read_table
 from skyledger.workspace import unique_name
 from tests.helpers import assert_matches_sql, assert_same_rows, listed
 
@@ -97,6 +98,21 @@ def test_loose_files_are_replayed_by_age_and_imported(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/imported/quarantine").first().path.endswith("export.csv")
 
 
+def test_report_passes_arguments_to_the_job(spark, tmp_path, awkward_dir):
+    bounds = "--set dates=2000-01-01..2100-01-01 --set distances=9e7..inf"
+    run(f"report names_in_range --data {awkward_dir} {bounds} --save {tmp_path}/names")
+    far = read_table(spark, awkward_dir, "asteroids").where("miss_distance_km = 9e7").select("name")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/names"), far.collect())
+    with pytest.raises(SystemExit, match="takes dates, distances"):
+        run(f"report names_in_range --data {awkward_dir} --set speed=1")
+
+
+def test_restore_fills_a_new_table(spark, tmp_path, awkward_dir):
+    name = unique_name("sky")
+    run(f"restore --data {awkward_dir} --table {name} --location {tmp_path}")
+    assert not spark.table(name).isEmpty()
+
+
 def test_list_says_what_each_job_does(capsys):
     run("list")
     lines = capsys.readouterr().out.splitlines()
