@@ -1,6 +1,6 @@
 """The rules by which flat batches enter the approach table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
@@ -62,7 +62,9 @@ def accepted_rows(loads: DataFrame, refused: DataFrame | None = None) -> DataFra
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """The last row of each key by position; a null position is older than all others.
 
-    As an aggregate this is reduced before the shuffle, so a key may be sent any number of times.
+    Spark keeps only each task's last row of a key before it shuffles, so a key may be sent any
+    number of times. The values settle equal positions, so that a retried task picks the same row.
     """
-    latest = F.max(F.struct(POSITION, *VALUE_COLUMNS))
-    return rows.groupBy(*KEY).agg(latest.alias("latest")).select(*KEY, "latest.*")
+    newest_first = Window.partitionBy(*KEY).orderBy(*map(F.desc, (POSITION, *VALUE_COLUMNS)))
+    numbered = rows.withColumn("_recency", F.row_number().over(newest_first))
+    return numbered.where(F.col("_recency") == 1).select(*KEY, POSITION, *VALUE_COLUMNS)

@@ -8,10 +8,11 @@ The table takes one writer at a time.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.ranges import Range
@@ -65,6 +66,7 @@ class ApproachTable:
     spark: SparkSession
     name: str
     folder: SharedPath
+    original: DataFrame | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> "ApproachTable":
@@ -92,16 +94,18 @@ class ApproachTable:
         return table
 
     @classmethod
-    def scratch(cls, spark: SparkSession, rows: DataFrame | None = None) -> "ApproachTable":
-        """A new table in the shared workspace: empty, or a copy of another table's ``rows``."""
+    def scratch(cls, spark: SparkSession, original: DataFrame | None = None) -> "ApproachTable":
+        """A new table in the shared workspace: empty, or a copy of the ``original`` rows.
+
+        A date is only copied when an upsert first changes it, so trying out a day's load costs
+        that day and not the whole table. Until then the date is read from the original.
+        """
         table = cls.create(spark, unique_name("approaches"), new_folder(spark, "approaches"))
-        if rows is not None:
-            table._replace_dates(rows)
-        return table
+        return replace(table, original=original)
 
     def read(self) -> DataFrame:
         """The eight approach columns, as stored now."""
-        return self.spark.table(self.name).select(*APPROACH_COLUMNS)
+        return self._rows().select(*APPROACH_COLUMNS)
 
     def read_range(self, dates: Range, distances: Range) -> DataFrame:
         """The rows within both ranges, read from the few files that can hold them."""
@@ -123,7 +127,8 @@ class ApproachTable:
         breaks the table's constraints raises ``ValueError`` before anything is written.
 
         Swapping a date's folder is not atomic, so the merged dates are first written in full to a
-        staging folder. If the job stops while swapping, the next upsert finishes from there.
+        staging folder. If the job stops while swapping, the next upsert finishes from there. A
+        load that only adds date folders has nothing to lose, and is written once.
         """
         self._finish_stopped_upsert()
         breach = F.count_if(has_null_key() | has_long_name()).alias("breaches")
@@ -133,18 +138,36 @@ class ApproachTable:
         if not per_date:
             return
 
-        dates = ", ".join(f"DATE '{row.day}'" for row in per_date)
-        stored = self.spark.table(self.name).where(f"{DATE} IN ({dates})")
+        days = {row.day for row in per_date}
+        stored = self._rows().where(_dated(days))
         now = F.struct(F.localtimestamp(), F.lit(0), F.lit(0)).cast(POSITION_TYPE).alias(POSITION)
         incoming = rows.select(*APPROACH_COLUMNS, POSITION if POSITION in rows.columns else now)
         merged = latest_per_key(stored.unionByName(incoming, allowMissingColumns=True))
+        if days.isdisjoint(self._written_days()):
+            self._replace_dates(merged)
+        else:
+            self._stage_and_publish(merged.select(*stored.columns))
+        log.info("upserted %d dates of %s", len(days), self.name)
+
+    def _rows(self) -> DataFrame:
+        own = self.spark.table(self.name)
+        if self.original is None:
+            return own
+        written = _dated(self._written_days())
+        unchanged = self.original.select(*APPROACH_COLUMNS).where(~written)
+        return own.where(written).unionByName(unchanged, allowMissingColumns=True)
+
+    def _written_days(self) -> set[str]:
+        listing = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": self.name})
+        return {row.partition.removeprefix(f"{DATE}=") for row in listing.collect()}
+
+    def _stage_and_publish(self, rows: DataFrame) -> None:
         staging = TemporaryFolder(self.folder / _STAGING, "upsert")
-        save(merged.select(*stored.columns), str(staging.path))
+        save(rows, str(staging.path))
         (staging.path / _READY).touch()
         self._publish(staging.path)
         # The marker goes first, so that a folder that is only half removed is never published.
         staging.remove(first=_READY)
-        log.info("upserted %d dates of %s", len(per_date), self.name)
 
     def _finish_stopped_upsert(self) -> None:
         for name in (self.folder / _STAGING).children():
@@ -167,6 +190,12 @@ class ApproachTable:
             clustered.write.insertInto(self.name, overwrite=True)
 
 
+def _dated(days: Collection[str]) -> Column:
+    """Whether a row's date is one of ``days``, in a form that prunes folders."""
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{DATE} IN ({dates})") if days else F.lit(False)
+
+
 def _location_of(spark: SparkSession, name: str) -> str | None:
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
     location = details.where(F.col("col_name") == "Location").first()

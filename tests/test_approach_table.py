@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,6 +87,34 @@ def test_a_stop_between_removing_and_replacing_a_date_loses_nothing(
     assert_same_rows(stored.read(), [approach(1, "new"), *STORED[1:]])
 
 
+def test_a_stopped_load_of_new_dates_is_completed_by_running_it_again(spark, stored, monkeypatch):
+    replace_dates = ApproachTable._replace_dates
+
+    def stop_halfway(self, rows):
+        replace_dates(self, rows.where(rows.searching_date == day(5)))
+        raise Stopped
+
+    rows = batch(spark, load(1, 0, on=day(5)), load(1, 1, on=day(6)))
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(ApproachTable, "_replace_dates", stop_halfway)
+        stored.upsert(rows)
+    stored.upsert(rows)
+    assert_same_rows(stored.read(), [*STORED, approach(on=day(5)), approach(on=day(6))])
+
+
+def test_a_copy_writes_only_the_dates_it_changes_and_leaves_the_original_alone(spark, stored):
+    copy = ApproachTable.scratch(spark, stored.read())
+    assert_same_rows(copy.read(), STORED)
+    assert copy.folder.children() == []
+
+    copy.upsert(batch(spark, load(1, 0, name="new")))
+    copy.upsert(batch(spark, load(2, 0, id=3), load(2, 1, on=date.min)))
+    added = [approach(3), approach(on=date.min)]
+    assert_same_rows(copy.read(), [approach(1, "new"), *STORED[1:], *added])
+    assert f"searching_date={day(1)}" not in copy.folder.children()
+    assert_same_rows(stored.read(), STORED)
+
+
 def test_creating_again_keeps_the_rows_even_under_a_qualified_name(spark, stored):
     assert_same_rows(ApproachTable.create(spark, stored.name, str(stored.folder)).read(), STORED)
     spark.sql("CREATE DATABASE IF NOT EXISTS sky")

@@ -27,7 +27,8 @@ def operators_of(frame):
 
 
 def test_a_range_query_prunes_dates_and_pushes_distances_down(spark, awkward_dir):
-    table = ApproachTable.scratch(spark, read_table(spark, awkward_dir, "asteroids"))
+    table = ApproachTable.scratch(spark)
+    table.upsert(read_table(spark, awkward_dir, "asteroids"))
     plan = plan_of(table.read_range(Range(day(0), day(2)), WATCHED_DISTANCES).select("name"))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2024-04-24[^]]*< 2024-04-26", plan)
     assert "GreaterThanOrEqual(miss_distance_km,2.5E7), LessThan(miss_distance_km,5.0E7)" in plan
@@ -49,8 +50,11 @@ def test_feed_reports_scan_and_parse_once_and_stay_in_the_jvm(spark, awkward_dir
     assert plan.count("FileScan") == 1 and "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["closest_approaches_per_day", "top_streets_per_code"])
-def test_top_lists_are_cut_down_before_the_shuffle(spark, awkward_dir, name):
+@pytest.mark.parametrize(
+    "name",
+    ["closest_approaches_per_day", "top_streets_per_code", "table_as_of", "feed_table_reconcile"],
+)
+def test_top_lists_and_latest_rows_are_cut_down_before_the_shuffle(spark, awkward_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, awkward_dir)))
 
 
