@@ -1,6 +1,5 @@
 """Estimates from summaries of bounded size, for questions too frequent to scan the rows for."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,31 +11,18 @@ from skyledger.functions.numbers import is_finite, nan_to_null
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.loads import has_null_key
 from skyledger.operators.range_sums import per_covered_date
+from skyledger.operators.sketches import MARKS, distinct_sketches, rank_marks
 from skyledger.plans.approaches.ranges import REQUEST_BOUNDS
 from skyledger.schemas import DATE, DISTANCE, ID
 from skyledger.sources.tables import read_table
 from skyledger.workspace import new_folder, save
 
-# 2^14 registers: a standard error of 0.8% in at most 16 kB.
-HLL_PRECISION = 14
-
-# Quantiles are off by at most one rank in this many.
-QUANTILE_ACCURACY = 2000
-
-# Each of a date's marks stands for an equal share of its distances. A range count is then off by
-# at most 1/DISTANCE_MARKS + 2/QUANTILE_ACCURACY of the date's rows, which is under 0.5%.
-DISTANCE_MARKS = 256
-
 PERCENTS = (1, 25, 50, 75, 99)
 
 
 def object_sketches(loads: DataFrame) -> DataFrame:
     """Per date, its row count and a HyperLogLog sketch of its ids."""
-    return (
-        loads.where(~has_null_key())
-        .groupBy(DATE)
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(ID, HLL_PRECISION).alias("objects"))
-    )
+    return distinct_sketches(loads.where(~has_null_key()), [DATE], ID)
 
 
 def objects_per_window(sketches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -44,46 +30,38 @@ def objects_per_window(sketches: DataFrame, lookback_days: int = LOOKBACK_DAYS)
     windows = sketches.withColumn("run_date", F.explode(run_dates_covering(DATE, lookback_days)))
     return windows.groupBy("run_date").agg(
         F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("objects")).alias("approx_objects"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_objects"),
     )
 
 
 def distance_percentiles(approaches: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per month and percent, one of the month's finite miss distances of nearly that rank."""
-    fractions = [percent / 100 for percent in percents]
-    months = (
-        approaches.where(is_finite(DISTANCE))
-        .groupBy(month_start(DATE))
-        .agg(
-            F.lit(list(percents)).alias("percent"),
-            F.count("*").alias("value_count"),
-            F.percentile_approx(DISTANCE, fractions, QUANTILE_ACCURACY).alias("distance_km"),
-        )
+    if not all(0 <= percent <= 100 for percent in percents):
+        raise ValueError("percents must lie between 0 and 100")
+    distances = approaches.where(is_finite(DISTANCE)).select(month_start(DATE), DISTANCE)
+    months = rank_marks(distances, ["month_start"], DISTANCE)
+    mark = F.least((F.col("percent") * MARKS / 100).cast("int"), F.lit(MARKS - 1))
+    return months.withColumn("percent", F.explode(F.lit(list(percents)))).select(
+        "month_start", "percent", "value_count", F.get("marks", mark).alias("distance_km")
     )
-    pairs = F.inline(F.arrays_zip("percent", "distance_km"))
-    return months.select("month_start", "value_count", pairs).select(*months.columns)
 
 
 def distance_summaries(approaches: DataFrame) -> DataFrame:
     """Per date, its rows, how many have a distance, and evenly ranked marks of those distances."""
-    distance = nan_to_null(DISTANCE)
-    ranks = [(mark + 0.5) / DISTANCE_MARKS for mark in range(DISTANCE_MARKS)]
-    fractions = F.from_json(F.lit(json.dumps(ranks)), "array<double>")
-    return approaches.groupBy(DATE).agg(
-        F.count("*").alias("row_count"),
-        F.count(distance).alias("distance_count"),
-        F.percentile_approx(distance, fractions, QUANTILE_ACCURACY).alias("marks"),
-    )
+    return rank_marks(approaches.withColumn(DISTANCE, nan_to_null(DISTANCE)), [DATE], DISTANCE)
 
 
 def estimate_matches(requests: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Per request, the exact rows in its dates and an estimate of those in its distances too."""
+    """Per request, the exact rows in its dates and an estimate of those in its distances too.
+
+    Each of the two distance bounds adds at most the ``RANK_ERROR`` of the marks.
+    """
 
     def marks_below(bound: str) -> Column:
-        return count_below(F.col("marks"), F.col(bound), DISTANCE_MARKS)
+        return count_below(F.col("marks"), F.col(bound), MARKS)
 
-    share = (marks_below("to_km") - marks_below("from_km")) / DISTANCE_MARKS
-    matches = F.when(F.col("from_km") < nan_to_null("to_km"), share * F.col("distance_count"))
+    share = (marks_below("to_km") - marks_below("from_km")) / MARKS
+    matches = F.when(F.col("from_km") < nan_to_null("to_km"), share * F.col("value_count"))
     days = per_covered_date(requests.select(*REQUEST_BOUNDS).distinct(), summaries)
     answers = (
         days.join(summaries, DATE)

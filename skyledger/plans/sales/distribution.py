@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.quantiles import exact_quantiles
+from skyledger.operators.sketches import ITEM_COUNT_ERROR, most_frequent
 from skyledger.plans.sales.prices import reported_sales
 from skyledger.sources.tables import read_table
 
@@ -13,10 +14,6 @@ QUARTILES = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
 
 FREQUENT_SHARE = 0.005
 
-# The frequent-items sketch keeps this many streets, and is off by at most 3.5 / size of all rows.
-SKETCH_STREETS = 10_000
-SKETCH_ERROR = 3.5 / SKETCH_STREETS
-
 
 def town_quartiles(sales: DataFrame) -> DataFrame:
     """The exact quartiles of the prices of each reported type in each town."""
@@ -27,18 +24,13 @@ def town_quartiles(sales: DataFrame) -> DataFrame:
 def dominant_streets(sales: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The streets with at least ``share`` of all sales, in one pass and with bounded memory.
 
-    None is missed, but a street up to twice ``SKETCH_ERROR`` short of the share may be listed too.
+    None is missed, but one up to twice ``ITEM_COUNT_ERROR`` short of the share may be listed too.
     """
-    if share <= 2 * SKETCH_ERROR:
-        raise ValueError(f"the sketch cannot tell shares of {2 * SKETCH_ERROR} or less from none")
-    least_share = share - SKETCH_ERROR
-    sizes = (F.lit(math.ceil(1 / least_share)), F.lit(SKETCH_STREETS))
-    sketch = sales.dropna(subset="street").agg(
-        F.count("*").alias("sales"),
-        F.call_function("approx_top_k", F.col("street"), *sizes).alias("leaders"),
-    )
-    leaders = sketch.select("sales", F.inline("leaders").alias("street", "approx_count"))
-    return leaders.where(F.col("approx_count") >= F.col("sales") * least_share).drop("sales")
+    if share <= 2 * ITEM_COUNT_ERROR:
+        raise ValueError(f"the sketch cannot tell a share up to {2 * ITEM_COUNT_ERROR} from none")
+    least_share = share - ITEM_COUNT_ERROR
+    leaders = most_frequent(sales, "street", math.ceil(1 / least_share))
+    return leaders.where(F.col("approx_count") >= F.col("total") * least_share).drop("total")
 
 
 def price_quartiles_by_town(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import sketches
 from skyledger.plans.approaches import estimates
 from skyledger.plans.sales.distribution import dominant_streets, frequent_streets
 from skyledger.sources.tables import read_table
@@ -87,3 +89,32 @@ def test_frequent_streets_among_far_more_than_the_sketch_holds(spark):
     sales = spark.range(0, 600_000, 1, 16).select(street.alias("street"))
     counts = Counter(sales.toArrow()["street"].to_pylist())
     assert_frequent(dict(dominant_streets(sales).collect()), counts)
+
+
+def test_marks_hold_their_error_when_shards_differ_in_size_and_values(spark):
+    n = F.col("id")
+    group = F.when(n % 9973 == 0, "rare").when(n % 7 == 0, "ties").when(n % 11 == 0, "no values")
+    value = F.when(group == "ties", n % 3).when(~group.eqNullSafe("no values"), n * n % 50_021 + n)
+    uneven = spark.range(0, 300_000, 1, 70).where((n < 90_000) | (n % 5 == 0))
+    rows = uneven.select(group.alias("group"), value.cast("double").alias("value"))
+    groups = defaultdict(list)
+    for key, number in arrow_rows(rows.toArrow()):
+        groups[key].append(number)
+
+    found = sketches.rank_marks(rows, ["group"], "value").collect()
+    assert {row.group: row.row_count for row in found} == {k: len(v) for k, v in groups.items()}
+    for key, _, value_count, marks in found:
+        values = sorted(number for number in groups[key] if number is not None)
+        assert value_count == len(values) and len(marks) == (sketches.MARKS if values else 0)
+        assert marks == sorted(marks) and set(marks) <= set(values)
+        for side in ("left", "right"):
+            exact = np.searchsorted(values, values, side) / len(values)
+            estimate = np.searchsorted(marks, values, side) / sketches.MARKS
+            assert (abs(estimate - exact) <= sketches.RANK_ERROR).all()
+
+
+def test_an_item_that_several_shards_see_counts_once(spark):
+    rows = spark.range(0, 70_000, 1, 70).withColumns({"key": F.lit(1), "n": F.col("id") % 5000})
+    merged = sketches.distinct_sketches(rows, ["key"], "n")
+    [(row_count, estimate)] = merged.select("row_count", F.hll_sketch_estimate("sketch")).collect()
+    assert row_count == 70_000 and estimate == pytest.approx(5000, rel=0.03)
