@@ -97,19 +97,19 @@ def date_map_text(body: Column) -> Column:
     return let(member(body), lambda text: F.when(text.startswith("{") & no_string, text))
 
 
-def listed_object_text() -> Column:
-    """An approach row as the feed lists it: id, velocity and distance quoted, diameters bare."""
+def listed_object_text(row: Column) -> Column:
+    """A struct of approach columns as the feed lists it, with id, velocity and distance quoted."""
     diameters = F.struct(
-        F.col(DIAMETER_MIN).alias("estimated_diameter_min"),
-        F.col(DIAMETER_MAX).alias("estimated_diameter_max"),
+        row[DIAMETER_MIN].alias("estimated_diameter_min"),
+        row[DIAMETER_MAX].alias("estimated_diameter_max"),
     )
-    velocity = F.struct(F.col(VELOCITY).cast("string").alias("kilometers_per_second"))
-    distance = F.struct(F.col(DISTANCE).cast("string").alias("kilometers"))
+    velocity = F.struct(row[VELOCITY].cast("string").alias("kilometers_per_second"))
+    distance = F.struct(row[DISTANCE].cast("string").alias("kilometers"))
     approach = F.struct(velocity.alias("relative_velocity"), distance.alias("miss_distance"))
     listed = F.struct(
-        F.col(ID).cast("string").alias(ID),
-        NAME,
-        HAZARDOUS,
+        row[ID].cast("string").alias(ID),
+        row[NAME].alias(NAME),
+        row[HAZARDOUS].alias(HAZARDOUS),
         F.struct(diameters.alias("kilometers")).alias("estimated_diameter"),
         F.array(approach).alias("close_approach_data"),
     )

@@ -7,7 +7,7 @@ from skyledger.functions.dates import format_date
 from skyledger.functions.feed_json import ENVELOPE_MEMBER, listed_object_text
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.loads import has_null_key
-from skyledger.schemas import APPROACH_COLUMNS, DATE, MEASURES
+from skyledger.schemas import DATE, ID, MEASURES, VALUE_COLUMNS
 from skyledger.sources.files import (
     read_csv,
     read_snapshots,
@@ -18,6 +18,9 @@ from skyledger.sources.files import (
 from skyledger.sources.tables import read_documents, read_table
 from skyledger.workspace import materialize, new_folder
 
+# A batch is sorted and serialised in runs of this many rows, so a large one is shared by all tasks.
+ROWS_PER_FRAGMENT = 1024
+
 
 def feed_documents(loads: DataFrame, rows_per_document: int | None = None) -> DataFrame:
     """Nest each batch into a feed ``body``: dates newest first, each listing its rows in order.
@@ -28,23 +31,33 @@ def feed_documents(loads: DataFrame, rows_per_document: int | None = None) -> Da
     """
     page = F.floor(F.col("row_no") / rows_per_document) if rows_per_document else F.lit(0)
     sendable = loads.where(~has_null_key() & is_finite(*MEASURES))
-    rows = sendable.select("batch_id", "row_no", *APPROACH_COLUMNS).distinct()
-    age = (-F.unix_date(DATE)).alias("age")
-    entry = F.struct(age, "row_no", listed_object_text().alias("text"))
-    documents = rows.groupBy("batch_id", page.cast("int").alias("page")).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries")
+    fragments = _fragments(sendable.withColumn("page", page.cast("int")))
+    documents = fragments.groupBy("batch_id", "page").agg(
+        F.sum("object_count").alias("object_count"),
+        F.sort_array(F.collect_list(F.struct("age", "run", "text"))).alias("entries"),
     )
     return documents.select(
         "batch_id",
         "page",
         F.size(F.array_distinct("entries.age")).alias("date_count"),
-        F.size("entries").cast("bigint").alias("object_count"),
+        "object_count",
         _body(F.col("entries")).alias("body"),
     )
 
 
+def _fragments(rows: DataFrame) -> DataFrame:
+    """Per page, date and run of row numbers: its distinct rows in order, as a piece of a list."""
+    age = (-F.unix_date(DATE)).alias("age")
+    run = F.floor(F.col("row_no") / ROWS_PER_FRAGMENT).alias("run")
+    runs = rows.groupBy("batch_id", "page", age, run).agg(
+        F.sort_array(F.collect_set(F.struct("row_no", ID, *VALUE_COLUMNS))).alias("rows")
+    )
+    text = F.array_join(F.transform("rows", listed_object_text), ",")
+    return runs.withColumns({"object_count": F.size("rows"), "text": text}).drop("rows")
+
+
 def _body(entries: Column) -> Column:
-    """Join sorted entries into a feed body, opening a new list wherever the date changes."""
+    """Join sorted fragments into a feed body, opening a new list wherever the date changes."""
 
     def piece(entry: Column, index: Column) -> Column:
         key = format_date(F.date_from_unix_date(-entry["age"]))

@@ -84,7 +84,7 @@ def measure_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serialized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the flat batches as the JSON object that the feed would list."""
-    listed = feed_json.listed_object_text().alias("listed")
+    listed = feed_json.listed_object_text(F.struct(*APPROACH_COLUMNS)).alias("listed")
     return read_table(spark, data_dir, "approach_loads").select("batch_id", "row_no", listed)
 
 

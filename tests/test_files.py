@@ -111,6 +111,17 @@ def test_a_large_batch_can_be_nested_in_pages(spark):
     assert_same_rows(approach_values(flatten(responses)), [row[3:] for row in rows])
 
 
+def test_a_batch_of_several_fragments_keeps_its_order_and_drops_resent_rows(spark):
+    rows = [load(1, n, id=n, on=day(n % 2)) for n in range(2 * exports.ROWS_PER_FRAGMENT + 5)]
+    loads = table(spark, "approach_loads", rows[::-1] + rows[::3]).repartition(5)
+    [document] = exports.feed_documents(loads).collect()
+    lists = json.loads(document.body)["near_earth_objects"]
+    assert (document.date_count, document.object_count) == (2, len(rows))
+    assert [(key, [int(entry["id"]) for entry in entries]) for key, entries in lists.items()] == [
+        (str(day(n)), list(range(n, len(rows), 2))) for n in (1, 0)
+    ]
+
+
 def read_line(line):
     """A line's status and approach columns, found with Python's own CSV reader."""
     try:
