@@ -17,14 +17,15 @@ from skyledger.plans.etl.backfill import run_backfill
 from skyledger.plans.etl.daily import run_daily
 from skyledger.plans.etl.table_loads import load_batches
 from skyledger.plans.feed.audits import windows_to_refetch
-from skyledger.schemas import NAME
-from skyledger.session import build_session
+from skyledger.schemas import INPUT_SCHEMAS, NAME
+from skyledger.session import build_session, session_settings, shuffle_settings
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.database import Database, DatabaseTable
 from skyledger.sources.files import read_archive
 from skyledger.sources.http_feed import FeedEndpoint, daily_windows, land_windows
 from skyledger.sources.tables import read_documents, read_table, stream_documents, table_path
 from skyledger.streaming.responses import refresh_table
+from skyledger.workspace import SharedPath
 
 # Secrets come from the environment, so that they stay out of process lists and shell histories.
 API_KEY_VARIABLE = "SKYLEDGER_API_KEY"
@@ -143,6 +144,12 @@ def _deliver(result: DataFrame, options: Options) -> None:
         result.show(truncate=60)
 
 
+def _largest_input_bytes(spark: SparkSession, options: Options) -> int:
+    data_dir, location = getattr(options, "data", None), getattr(options, "location", None)
+    tables = [table_path(data_dir, name) for name in INPUT_SCHEMAS] if data_dir else []
+    return max((SharedPath(spark, path).size() for path in (*tables, location) if path), default=0)
+
+
 def _parser() -> argparse.ArgumentParser:
     data, archive, output, table, window, distances, save = (
         argparse.ArgumentParser(add_help=False) for _ in range(7)
@@ -203,4 +210,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with session_settings(spark, shuffle_settings(spark, _largest_input_bytes(spark, options))):
+        options.run(spark, options)

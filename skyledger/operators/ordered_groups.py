@@ -8,11 +8,11 @@ plain window wherever the cuts fall, and the rows are still shuffled only once.
 Rows with equal order stay in one slice, so remove copies first or add a tie-breaker.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain, groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,6 +24,9 @@ SLICE_ROWS_SETTING = "spark.skyledger.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 MAX_CUTS = 16_384
 
+# Cutting at every sampled row would make the largest slice about ten times the average one.
+_SAMPLES_PER_SLICE = 8
+
 _SLICE = "_slice"
 _FIRST, _HERE = Window.unboundedPreceding, Window.currentRow
 
@@ -117,15 +120,14 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     rows = rows.withColumn("_order", F.struct(*order))
     group = F.xxhash64(*keys)
     point = F.struct(group.alias("group"), "_order")
-    marks = _marks(rows.select(point.alias("point")))
-    marks_per_group = Counter(mark.group for mark in marks)
-    large = [group_hash for group_hash, count in marks_per_group.items() if count > 1]
-    if not large:
+    cuts = _cuts(rows.select(point.alias("point")))
+    if not cuts:
         return OrderedGroups(rows, tuple(keys))
 
-    cuts = [mark.json for mark in marks if marks_per_group[mark.group] > 1]
-    sliced = _with_slices(rows.withColumn("_point", F.when(group.isin(large), point)), cuts)
-    return OrderedGroups(sliced.drop("_point"), tuple(keys), group.isin(large))
+    is_large = group.isin(list(cuts))
+    pointed = rows.withColumn("_point", F.when(is_large, point))
+    sliced = _with_slices(pointed, list(chain.from_iterable(cuts.values())))
+    return OrderedGroups(sliced.drop("_point"), tuple(keys), is_large)
 
 
 def _with_slices(rows: DataFrame, cuts: list[str]) -> DataFrame:
@@ -143,12 +145,18 @@ def _with_slices(rows: DataFrame, cuts: list[str]) -> DataFrame:
     return rows
 
 
-def _marks(points: DataFrame) -> list[Row]:
-    """At most MAX_CUTS points, picked evenly by their hash, in order and as JSON."""
+def _cuts(points: DataFrame) -> dict[int, list[str]]:
+    """For each large group, the points to cut it at: in order, as JSON, at most MAX_CUTS in all."""
     slice_rows = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    kept = hash_sample(points, ["point"], slice_rows, MAX_CUTS)
+    step = min(_SAMPLES_PER_SLICE, max(1, slice_rows // _SAMPLES_PER_SLICE))
+    sample = hash_sample(points, ["point"], slice_rows // step, MAX_CUTS * step)
     as_json = F.to_json("point", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    return kept.orderBy("point").select("point.group", as_json.alias("json")).collect()
+    in_order = sample.orderBy("point").select("point.group", as_json.alias("json")).collect()
+    return {
+        group: cuts
+        for group, sampled in groupby(in_order, key=lambda row: row.group)
+        if (cuts := [row.json for row in sampled][step::step])
+    }
 
 
 def _neighbour(value: Column, shift: Callable, edge: Callable) -> WindowFunction:

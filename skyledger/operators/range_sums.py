@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.ordered_groups import ordered_groups, running_sum
 from skyledger.schemas import DATE
+from skyledger.session import SHUFFLE_PARTITIONS
 
 _SHORT_RANGE_DAYS = 31
 
@@ -22,7 +23,7 @@ def per_covered_date(ranges: DataFrame, dated: DataFrame) -> DataFrame:
     every_day = F.when(F.datediff(end, start) <= _SHORT_RANGE_DAYS, F.sequence(start, end - 1))
     covered = every_day.otherwise(F.filter("_dates", lambda day: (start <= day) & (day < end)))
     # Spark sizes tasks by the ranges going in, not by the many more rows coming out.
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(ranges.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     spread = ranges.where(start < end).repartition(tasks, F.xxhash64(*ranges.columns))
     with_dates = spread.withColumn("_dates", dates)
     return with_dates.select(*ranges.columns, F.explode(covered).alias(DATE))

@@ -21,6 +21,15 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Parquet rows take about four times their stored size in a shuffle, so this makes 256 MB of it.
+_STORED_BYTES_PER_PARTITION = 64 * 2**20
+
+# Beyond this, keeping track of the shuffle blocks costs more than letting tasks spill.
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,6 +39,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Settings that start shuffles with enough partitions for ``input_bytes`` of Parquet.
+
+    Adaptive execution merges them again wherever a shuffle turns out smaller. There are no
+    settings if the session already has enough partitions, or names an initial number itself.
+    """
+    needed = min(input_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    enough = int(spark.conf.get(SHUFFLE_PARTITIONS)) >= needed
+    if enough or spark.conf.get(INITIAL_PARTITIONS, None):
+        return {}
+    return {INITIAL_PARTITIONS: str(needed)}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a ``with`` block."""

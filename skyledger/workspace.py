@@ -34,6 +34,12 @@ class SharedPath:
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in this file or under this folder; 0 if it does not exist."""
+        if not self.exists():
+            return 0
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

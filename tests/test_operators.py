@@ -71,6 +71,19 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(size for _, size, _ in tasks) < 7_000
 
 
+def test_the_slices_of_a_large_group_are_of_similar_size(spark):
+    slice_size = ordered.WindowFunction(
+        inside=lambda window: F.row_number().over(window),
+        summary=F.count("*"),
+        between=lambda count, window: count,
+        combine=lambda inside, count: count,
+    )
+    rows = spark.range(300_000).withColumn("key", F.lit(1))
+    with session_settings(spark, {ordered.SLICE_ROWS_SETTING: "1000"}):
+        groups = ordered.ordered_groups(rows, ["key"], ["id"])
+    assert groups.with_columns(size=slice_size).rows().agg(F.max("size")).first()[0] < 3000
+
+
 def test_lookup_join_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark):
     rows = spark.range(0, 300_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 < 1, F.col("id")))
     settings = {

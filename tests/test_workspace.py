@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.session import concurrently, session_settings
+from skyledger.session import INITIAL_PARTITIONS, concurrently, session_settings, shuffle_settings
 from skyledger.workspace import SharedPath, materialize, save_once, shared_root
 
 
@@ -41,6 +41,23 @@ def test_settings_are_restored_after_an_error(spark):
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
 
 
+def test_a_folder_has_the_size_of_all_files_below_it(spark, tmp_path):
+    (tmp_path / "inner").mkdir()
+    for name in ("first", "inner/second"):
+        (tmp_path / name).write_bytes(b"12345")
+    folder = SharedPath(spark, str(tmp_path))
+    assert (folder.size(), (folder / "missing").size()) == (10, 0)
+
+
+def test_shuffles_grow_with_the_input_unless_the_session_sizes_them(spark):
+    terabyte = 2**40
+    assert shuffle_settings(spark, 2**20) == {}
+    assert shuffle_settings(spark, terabyte) == {INITIAL_PARTITIONS: "16384"}
+    assert shuffle_settings(spark, 100 * terabyte) == {INITIAL_PARTITIONS: "100000"}
+    with session_settings(spark, {INITIAL_PARTITIONS: "500"}):
+        assert shuffle_settings(spark, terabyte) == {}
+
+
 def test_a_failing_action_lets_the_others_finish_and_reaches_the_caller(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
