@@ -1,5 +1,6 @@
 """Calendar dates as the feed and the exports spell them, and the lookback window."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -26,6 +27,12 @@ def format_date(day: Column | str) -> Column:
     return F.date_format(day, DATE_FORMAT)
 
 
+def is_any_day(column: str, days: Collection[str]) -> Column:
+    """Whether a date is one of ``days``, given as text, in a form that prunes folders."""
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({dates})") if days else F.lit(False)
+
+
 def local_time(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal. ``F.lit`` would shift it by the machine's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

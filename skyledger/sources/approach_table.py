@@ -8,13 +8,13 @@ The table takes one writer at a time.
 """
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import is_any_day
 from skyledger.functions.ranges import Range
 from skyledger.operators.loads import has_long_name, has_null_key, latest_per_key
 from skyledger.schemas import (
@@ -27,6 +27,7 @@ from skyledger.schemas import (
     POSITION_TYPE,
 )
 from skyledger.session import session_settings
+from skyledger.sources.files import SPREAD_SMALL_WRITES
 from skyledger.workspace import SharedPath, TemporaryFolder, new_folder, save, unique_name
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,7 @@ _READY, _PUBLISHED, _KEEPS_POSITIONS = "_READY", "_PUBLISHED", "_KEEPS_POSITIONS
 _WRITE_SETTINGS = {
     # For a table that was created by other means, without this among its options.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # A small write spends its time opening a file per date, so it should use every core too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    **SPREAD_SMALL_WRITES,
 }
 
 
@@ -139,7 +139,7 @@ class ApproachTable:
             return
 
         days = {row.day for row in per_date}
-        stored = self._rows().where(_dated(days))
+        stored = self._rows().where(is_any_day(DATE, days))
         now = F.struct(F.localtimestamp(), F.lit(0), F.lit(0)).cast(POSITION_TYPE).alias(POSITION)
         incoming = rows.select(*APPROACH_COLUMNS, POSITION if POSITION in rows.columns else now)
         merged = latest_per_key(stored.unionByName(incoming, allowMissingColumns=True))
@@ -153,7 +153,7 @@ class ApproachTable:
         own = self.spark.table(self.name)
         if self.original is None:
             return own
-        written = _dated(self._written_days())
+        written = is_any_day(DATE, self._written_days())
         unchanged = self.original.select(*APPROACH_COLUMNS).where(~written)
         return own.where(written).unionByName(unchanged, allowMissingColumns=True)
 
@@ -190,12 +190,6 @@ class ApproachTable:
             clustered.write.insertInto(self.name, overwrite=True)
 
 
-def _dated(days: Collection[str]) -> Column:
-    """Whether a row's date is one of ``days``, in a form that prunes folders."""
-    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{DATE} IN ({dates})") if days else F.lit(False)
-
-
 def _location_of(spark: SparkSession, name: str) -> str | None:
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
     location = details.where(F.col("col_name") == "Location").first()

@@ -14,6 +14,7 @@ from skyledger.functions.dates import DATE_FORMAT
 from skyledger.functions.feed_json import date_map_text
 from skyledger.functions.numbers import nan_to_null
 from skyledger.schemas import APPROACH_COLUMNS, APPROACH_SCHEMA, MEASURES, NAME
+from skyledger.session import session_settings
 from skyledger.workspace import save
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,9 @@ CSV_OPTIONS = {
 # Names may hold line breaks, so a reader cannot split a file. This keeps each near 100 MB.
 ROWS_PER_CSV_FILE = 1_000_000
 
+# A small write by date spends its time opening a file per date, so it should use every core too.
+SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def write_csv(rows: DataFrame, output_dir: str) -> None:
     """Replace the ``export``. Null, NaN and the empty name become empty fields."""
@@ -90,6 +94,14 @@ def read_archive(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
+def write_by_date(rows: DataFrame, day: str, path: str, keep_other_dates: bool = True) -> None:
+    """Replace the dates that ``rows`` have in a Parquet table with a folder per ``day``."""
+    writer = rows.hint("rebalance", day).write.partitionBy(day).mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
+    with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+        writer.parquet(path)
+
+
 def write_quarantine(records: DataFrame, output_dir: str) -> DataFrame:
     """Replace the ``quarantine`` with the records that a job could not use, and return it."""
     path = f"{output_dir}/quarantine"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import local_time
 from skyledger.operators.ordered_groups import least_before, ordered_groups
+from skyledger.sources.files import write_by_date
 from skyledger.sources.tables import stream_table
 from skyledger.streaming.runs import next_delivery, update_aggregate
 from skyledger.workspace import new_folder, save
@@ -65,8 +66,7 @@ def track_recoveries(
         affected = F.col("fetched_at") >= F.lit(first_day).cast("timestamp_ntz")
         matched = match_recoveries(delivery.all_rows.where(affected), wait)
         by_day = matched.withColumn("day", F.col("fetched_at").cast("date"))
-        writer = by_day.hint("rebalance", "day").write.partitionBy("day")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        write_by_date(by_day, "day", path)
     return spark.read.schema(by_day.schema).parquet(path).drop("day")
 
 

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import metrics
-from skyledger.functions.dates import LOOKBACK_DAYS
+from skyledger.functions.dates import LOOKBACK_DAYS, is_any_day
 from skyledger.functions.numbers import finite
 from skyledger.functions.ranges import WATCHED_DISTANCES, Range
 from skyledger.operators.loads import LOAD_ORDER, has_null_key, load_position
 from skyledger.schemas import DATE, DISTANCE, HAZARDOUS, KEY, NAME
+from skyledger.sources.files import write_by_date
 from skyledger.sources.tables import stream_table
-from skyledger.streaming.runs import update_aggregate
+from skyledger.streaming.runs import next_update, update_aggregate
 from skyledger.workspace import new_folder, save
 
+_WATCHED_COLUMNS = (NAME, DISTANCE, "loaded_at")
+
 
 def track_date_metrics(loads: DataFrame, folder: str) -> DataFrame:
     """The row count and three metrics of all rows sent so far for each date."""
@@ -53,12 +56,32 @@ def track_range(loads: DataFrame, folder: str, distances: Range = WATCHED_DISTAN
     """The approaches whose latest row lies within ``distances``.
 
     Keys outside the range are remembered too, so that a late older row cannot bring one back.
+
+    A run reads only the keys that have changed and rewrites only their dates. In the published
+    table, a withdrawn entry stays with ``listed`` false until its date is next rewritten.
     """
+    spark, path = loads.sparkSession, f"{folder}/result"
     latest = F.max(F.struct(*LOAD_ORDER, NAME, DISTANCE)).alias("latest")
     per_key = loads.where(~has_null_key()).groupBy(*KEY).agg(latest)
-    current = update_aggregate(per_key, folder, many_keys=True).select(*KEY, "latest.*")
-    listed = current.where(distances.contains(DISTANCE)).select(*KEY, NAME, DISTANCE, "loaded_at")
-    return save(listed, f"{folder}/result")
+    with next_update(per_key, folder, edition=f"{distances.start}_{distances.end}") as update:
+        entries = update.rows.select(*KEY, *(f"latest.{column}" for column in _WATCHED_COLUMNS))
+        entries = entries.withColumn("listed", distances.contains(DISTANCE).eqNullSafe(True))
+        reader = spark.read.schema(entries.schema)
+        if update.complete:
+            write_by_date(entries.where("listed"), DATE, path, keep_other_dates=False)
+        else:
+            write_by_date(_changed_dates(reader.parquet(path), entries), DATE, path)
+    return reader.parquet(path).where("listed").select(*KEY, *_WATCHED_COLUMNS)
+
+
+def _changed_dates(published: DataFrame, changed: DataFrame) -> DataFrame:
+    """The new entries of each date with a change. Withdrawn ones keep a date from being skipped."""
+    days = [day for (day,) in changed.select(F.col(DATE).cast("string")).distinct().collect()]
+    entry = F.struct(*_WATCHED_COLUMNS, "listed")
+    listed = published.where(F.col("listed") & is_any_day(DATE, days))
+    old, new = listed.select(*KEY, entry.alias("old")), changed.select(*KEY, entry.alias("new"))
+    pairs = old.join(new, list(KEY), "full").where(F.isnotnull("old") | F.col("new.listed"))
+    return pairs.withColumn("entry", F.coalesce("new", "old")).select(*KEY, "entry.*")
 
 
 def stream_date_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

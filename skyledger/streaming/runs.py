@@ -1,4 +1,4 @@
-"""Three ways to run a stream over whatever has landed since the last run, and then stop.
+"""Ways to run a stream over whatever has landed since the last run, and then stop.
 
 Each keeps its progress in ``folder``, which must be on shared storage. Run it again with the same
 folder, after a stop or on a schedule, and no row is lost or taken twice. None of them calls back
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Snapshots are otherwise uploaded in the background, which a short run never gets round to.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
@@ -45,17 +48,47 @@ def update_aggregate(aggregate: DataFrame, folder: str, many_keys: bool = False)
     with session_settings(spark, _STATE_ON_DISK if many_keys else {}):
         query = _start(aggregate.writeStream.format("noop").outputMode("update"), folder)
     _finish(query)
-    if not SharedPath(spark, f"{folder}/checkpoint/commits").children():
+    if not _committed_batches(spark, folder):
         return spark.createDataFrame([], aggregate.schema)
+    return _named_like(aggregate, spark.read.format("statestore").load(f"{folder}/checkpoint"))
 
-    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
-    fields, key_count = aggregate.schema.toNullable().fields, len(state.schema["key"].dataType)
-    # The state names a value after its function, so names can repeat. Casts go by position.
-    named = state.select(
-        F.col("key").cast(StructType(fields[:key_count])),
-        F.col("value").cast(StructType(fields[key_count:])),
-    )
-    return named.select("key.*", "value.*")
+
+@dataclass(frozen=True)
+class Update:
+    """Current rows of an aggregate: all of them if ``complete``, else those that have changed."""
+
+    rows: DataFrame
+    complete: bool
+
+
+@contextmanager
+def next_update(aggregate: DataFrame, folder: str, edition: str) -> Iterator[Update]:
+    """Like ``update_aggregate``, but give a ``with`` block only what it has yet to publish.
+
+    The update is complete, and must replace all that was published, whenever there is nothing
+    sound to build on: at first, after a block that failed, and when ``edition`` has changed, which
+    names the settings that the published rows depend on.
+    """
+    spark = aggregate.sparkSession
+    all_rows = update_aggregate(aggregate, folder, many_keys=True)
+    batches = _committed_batches(spark, folder)
+    journal = SharedPath(spark, folder) / "published"
+    entries = journal.children()
+    last_entry = entries[-1].partition("_")[2] if entries else None
+    published = next((batch for batch in batches if f"{batch}_{edition}" == last_entry), None)
+
+    (journal / f"{len(entries):010d}_started").touch()
+    if published is None:
+        yield Update(all_rows, complete=True)
+    elif published == batches[-1]:
+        yield Update(all_rows.limit(0), complete=False)
+    else:
+        reader = spark.read.format("statestore").option("readChangeFeed", True)
+        changes = reader.load(f"{folder}/checkpoint", changeStartBatchId=published + 1)
+        latest = changes.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+        yield Update(_named_like(aggregate, latest), complete=False)
+    if batches:
+        (journal / f"{len(entries) + 1:010d}_{batches[-1]}_{edition}").touch()
 
 
 @dataclass(frozen=True)
@@ -83,6 +116,22 @@ def next_delivery(rows: DataFrame, folder: str) -> Iterator[Delivery]:
         (progress / "finished" / str(number)).touch()
 
 
+def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """The finished micro-batches whose state the checkpoint still keeps, oldest first."""
+    names = SharedPath(spark, f"{folder}/checkpoint/commits").children()
+    return sorted(int(name) for name in names if name.isdigit())
+
+
+def _named_like(aggregate: DataFrame, state: DataFrame) -> DataFrame:
+    fields, key_count = aggregate.schema.toNullable().fields, len(state.schema["key"].dataType)
+    # The state names a value after its function, so names can repeat. Casts go by position.
+    named = state.select(
+        F.col("key").cast(StructType(fields[:key_count])),
+        F.col("value").cast(StructType(fields[key_count:])),
+    )
+    return named.select("key.*", "value.*")
+
+
 def _start(writer: DataStreamWriter, folder: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     return writer.trigger(availableNow=True).start()

@@ -2,9 +2,11 @@
 
 import os
 import random
+import shutil
 
 import pytest
 
+from skyledger.functions.ranges import WATCHED_DISTANCES, Range
 from skyledger.sources.approach_table import ApproachTable
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming import fetch_health, loads, responses, sales
@@ -16,6 +18,7 @@ from tests.helpers import (
     approach,
     assert_matches_sql,
     assert_same_rows,
+    day,
     listed,
     load,
     response,
@@ -142,3 +145,41 @@ def test_a_correction_withdraws_an_entry_for_good(spark, tmp_path):
     assert after(load(2, 0, at=2, name="updated")) == ["updated"]
     assert after(load(3, 0, at=4, km=5e7)) == []
     assert after(load(4, 0, at=3, name="late")) == []
+
+
+@pytest.fixture
+def watch(spark, tmp_path):
+    """Land each list of rows as a file, run the range watch once, and give the listed names."""
+    landing = Landing(tmp_path, "approach_loads")
+
+    def run(*files, distances=WATCHED_DISTANCES):
+        for rows in files:
+            landing.deliver(rows)
+        listing = loads.track_range(landing.stream(spark), str(tmp_path / "state"), distances)
+        return sorted(row.name for row in listing.collect())
+
+    return run
+
+
+def test_the_watch_rewrites_only_the_dates_that_change(watch, tmp_path):
+    quiet_day = tmp_path / "state" / "result" / f"searching_date={day(1)}"
+    watch([load(1, 0, name="a"), load(1, 1, id=2, name="b"), load(1, 2, name="c", on=day(1))])
+    files = sorted(quiet_day.iterdir())
+    out_and_back = [load(2, 0, at=1, km=None)], [load(3, 0, at=2, name="back")]
+    assert watch(*out_and_back) == watch() == ["b", "back", "c"]
+    assert sorted(quiet_day.iterdir()) == files
+
+
+def test_the_watch_is_rebuilt_after_a_stop_while_publishing_and_for_a_new_range(
+    watch, tmp_path, monkeypatch
+):
+    def stop_halfway(*_):
+        shutil.rmtree(tmp_path / "state" / "result" / f"searching_date={DAY}")
+        raise RuntimeError("stopped")
+
+    watch([load(1, 0, name="a"), load(1, 1, name="near", km=5.0, on=day(1))])
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(loads, "write_by_date", stop_halfway)
+        watch([load(2, 0, id=2, name="b")])
+    assert watch() == ["a", "b"]
+    assert watch(distances=Range(0.0, 10.0)) == ["near"]
