@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.text import plain_name
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.tables import named_view, read_table
 
@@ -50,14 +51,26 @@ def price_report(
 
 def join_audit(sales: DataFrame, codes: DataFrame) -> DataFrame:
     """The streets without exactly one code row, and what each adds to or takes from the report."""
-    names = codes.groupBy(F.col("name").alias("street")).agg(F.count("*").alias("code_rows"))
-    streets = street_totals(sales).join(names, "street", "left").fillna(0)
+    streets = street_totals(sales).join(_code_rows(codes), "street", "left").fillna(0)
     excess = (F.col("price_sum") * (F.col("code_rows") - 1)).alias("excess_price")
     return streets.where(F.col("code_rows") != 1).select(
         "street", "code_rows", "sale_count", "price_sum", excess
     )
 
 
+def spelling_losses(sales: DataFrame, codes: DataFrame) -> DataFrame:
+    """The streets that have no code only because of their case or spacing, with their totals.
+
+    ``code_name`` is the spelling that would match: of several, the one with the most code rows.
+    """
+    names = _code_rows(codes).where(F.trim("street") != "")
+    plain = plain_name("street").alias("plain_name")
+    usual = F.min(F.struct(-F.col("code_rows"), "street"))["street"].alias("code_name")
+    lost = street_totals(sales).join(names, "street", "left_anti").select("*", plain)
+    matched = lookup_join(lost, names.groupBy(plain).agg(usual), ["plain_name"])
+    return matched.select("street", "code_name", "sale_count", "price_sum").fillna(0)
+
+
 def allocated_prices(sales: DataFrame, codes: DataFrame) -> DataFrame:
     """Totals that share each sale equally among its street's codes, or give it to the null code."""
     distinct = street_codes(codes).dropna()
@@ -102,6 +115,10 @@ def leading_streets(sales: DataFrame, codes: DataFrame, places: int = 5) -> Data
     return leading.select("code", "place", "street", "total_price", share)
 
 
+def _code_rows(codes: DataFrame) -> DataFrame:
+    return codes.groupBy(F.col("name").alias("street")).agg(F.count("*").alias("code_rows"))
+
+
 def _over_pairs(street_total: str) -> Column:
     return F.sum(F.col(street_total) * F.col("copies"))
 
@@ -124,6 +141,11 @@ def code_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_audit(*_sales_and_codes(spark, data_dir))
 
 
+def street_spelling_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the price report's losses that respelling the streets would win back."""
+    return spelling_losses(*_sales_and_codes(spark, data_dir))
+
+
 def allocated_price_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price totals per code in which every sale counts exactly once."""
     return allocated_prices(*_sales_and_codes(spark, data_dir))
