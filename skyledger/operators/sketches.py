@@ -16,9 +16,10 @@ SHARDS = 64
 # 2^14 registers: a standard error of 0.8% in at most 16 kB.
 HLL_PRECISION = 14
 
-# The frequent-items sketch keeps this many items, and is off by at most 3.5 / size of all rows.
+# A frequent-items sketch of this many items has 2^14 slots. Its counts are off by at most
+# 3.5 / slots of its rows, and an item that it leaves out has at most twice that many.
 TRACKED_ITEMS = 10_000
-ITEM_COUNT_ERROR = 3.5 / TRACKED_ITEMS
+ITEM_COUNT_ERROR = 2 * 3.5 / 2**14
 
 # A group's values are represented by this many marks, which are picked from those of its shards.
 MARKS = 256
@@ -39,17 +40,15 @@ def distinct_sketches(rows: DataFrame, keys: Sequence[str], item: str) -> DataFr
     )
 
 
-def most_frequent(rows: DataFrame, item: str, places: int) -> DataFrame:
-    """The most frequent non-null items, each with its ``approx_count`` and the ``total`` of all."""
+def frequent_items(rows: DataFrame, item: str) -> DataFrame:
+    """The non-null items that stand out, each with its ``approx_count`` and the ``total`` rows."""
     size = F.lit(TRACKED_ITEMS)
-    sketch = F.call_function("approx_top_k_accumulate", F.col(item), size).alias("sketch")
-    shards = rows.dropna(subset=item).groupBy(_shard()).agg(F.count("*").alias("total"), sketch)
-    merged = shards.agg(
-        F.sum("total").alias("total"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(places))
-    return merged.select(F.inline(leaders).alias(item, "approx_count"), "total")
+    leaders = F.call_function("approx_top_k", F.col(item), size, size).alias("leaders")
+    shards = rows.dropna(subset=item).groupBy(_shard()).agg(F.count("*").alias("rows"), leaders)
+    # This window has no partitions, but sees only one row per shard.
+    totalled = shards.withColumn("total", F.sum("rows").over(Window.partitionBy()))
+    counts = totalled.select(F.inline("leaders").alias(item, "count"), "total")
+    return counts.groupBy(item, "total").agg(F.sum("count").alias("approx_count"))
 
 
 def rank_marks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """How sales are distributed over prices and streets."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.quantiles import exact_quantiles
-from skyledger.operators.sketches import ITEM_COUNT_ERROR, most_frequent
+from skyledger.operators.sketches import ITEM_COUNT_ERROR, frequent_items
 from skyledger.plans.sales.prices import reported_sales
 from skyledger.sources.tables import read_table
 
@@ -29,7 +27,7 @@ def dominant_streets(sales: DataFrame, share: float = FREQUENT_SHARE) -> DataFra
     if share <= 2 * ITEM_COUNT_ERROR:
         raise ValueError(f"the sketch cannot tell a share up to {2 * ITEM_COUNT_ERROR} from none")
     least_share = share - ITEM_COUNT_ERROR
-    leaders = most_frequent(sales, "street", math.ceil(1 / least_share))
+    leaders = frequent_items(sales, "street")
     return leaders.where(F.col("approx_count") >= F.col("total") * least_share).drop("total")
 
 

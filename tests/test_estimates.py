@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import sketches
 from skyledger.plans.approaches import estimates
 from skyledger.plans.sales.distribution import dominant_streets, frequent_streets
+from skyledger.session import session_settings
 from skyledger.sources.tables import read_table
 from tests.helpers import arrow_rows, run_sql
 
@@ -91,6 +92,16 @@ def test_frequent_streets_among_far_more_than_the_sketch_holds(spark):
     assert_frequent(dict(dominant_streets(sales).collect()), counts)
 
 
+def test_frequent_streets_when_one_is_rare_in_most_shards_and_some_tasks_are_empty(spark):
+    n = F.col("id")
+    thin_but_frequent = (n < 2900) | (n % 5000 == 0)
+    street = F.when(thin_but_frequent, "scattered").otherwise(n.cast("string"))
+    sales = spark.range(0, 800_000, 1, 8).where(n < 600_000).select(street.alias("street"))
+    counts = Counter(sales.toArrow()["street"].to_pylist())
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_frequent(dict(dominant_streets(sales).collect()), counts)
+
+
 def test_marks_hold_their_error_when_shards_differ_in_size_and_values(spark):
     n = F.col("id")
     group = F.when(n % 9973 == 0, "rare").when(n % 7 == 0, "ties").when(n % 11 == 0, "no values")
