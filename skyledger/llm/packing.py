@@ -156,10 +156,15 @@ def _runs(line: DataFrame, capacity: int) -> dict[str, np.ndarray]:
 
 
 def _sequences_lacking(runs: dict[str, np.ndarray], capacity: int) -> int:
-    """How many more sequences the pieces of some size and up need, by volume or by number."""
+    """How many more sequences the pieces of some size and up need, by volume or by number.
+
+    Pieces over half the capacity come first, so that the others try their gaps before new ones.
+    """
     is_gap = runs["is_gap"]
     gaps, gap_counts = runs["size"][is_gap], runs["count"][is_gap]
     sizes, counts = runs["size"][~is_gap], runs["count"][~is_gap]
+    if 2 * sizes[0] > capacity:
+        return int(counts[2 * sizes > capacity].sum())
     lacking = 0
     for size, number, volume in zip(sizes, np.cumsum(counts), np.cumsum(sizes * counts)):
         spare_volume = (gaps * (gaps >= size)) @ gap_counts - volume
