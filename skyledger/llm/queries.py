@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from skyledger.llm import (
     bpe,
     exact_dedup,
+    near_dedup,
+    neighbours,
     packing,
+    passages,
+    substring_dedup,
+    suffix_dedup,
     token_shards,
+    toxicity,
     web_archives,
 )
+from skyledger.llm.minhash import Similarity
 from skyledger.llm.tokens import ID, vocabulary_file
 from skyledger.sources.tables import table_path
 from skyledger.workspace import new_folder
@@ -22,6 +29,10 @@ PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 SHARD_TOKENIZER, SHARD_END_ID = "byte_bpe_50k.json", 2
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.85)
+FOLDS = 5
+QUERY_EVERY, NEIGHBOURS = 50, 5
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the data folder, with all the columns that it has."""
@@ -35,6 +46,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the least one that it is linked to by 85% of its three-word shingles."""
+    return near_dedup.find_near_copies(read_corpus_table(spark, data_dir), CLOSE_COPIES)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy that stays, the number of copies, and its text's digest."""
     digest = F.sha2("text", 256).alias("text_sha256")
@@ -73,5 +89,56 @@ def sharded_tokens(spark: SparkSession, data_dir: str, folder: str | None = None
     return stored.select("doc_id", "start", _token_count(), F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of the others."""
+    cleaned = substring_dedup.remove_repeated_words(read_corpus_table(spark, data_dir))
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select(
+        "doc_id",
+        F.col("length").alias("n_words"),
+        passages.removed_count().alias("n_removed"),
+        F.sha2(kept_words, 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fold."""
+    docs = read_corpus_table(spark, data_dir)
+    model = toxicity.train(docs, training_labels(read_corpus_table(spark, data_dir, "labels")))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is a multiple of fifty."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS)
+
+
+def seen_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to earlier documents, and a digest of the others."""
+    return suffix_dedup.remove_seen_bytes(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        F.col("length").alias("n_bytes"),
+        passages.removed_count().alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels outside the fold that is held out for judging the toxicity model."""
+    return labels.where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+
+
 def _token_count() -> Column:
     return (F.length("ids") / ID.itemsize).cast("bigint").alias("n_tokens")

@@ -5,7 +5,8 @@
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,19 @@ def text_batches(
             yield batch[rows]
 
 
+def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``key`` as one batch, from batches that are sorted by it."""
+    parts = (
+        (keys[start], batch[start:stop])
+        for batch in batches
+        for keys in [batch[key].to_numpy()]
+        for start, stop in pairwise(run_bounds(keys).tolist())
+    )
+    for _, of_key in groupby(parts, itemgetter(0)):
+        first, *more = (part for _, part in of_key)
+        yield pa.concat_batches([first, *more]) if more else first
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binary values, and their bounds."""
     values = _single(values.cast(pa.large_binary()))
@@ -85,6 +99,11 @@ def flat_numbers(values: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray,
     return data.view(dtype), bounds // np.dtype(dtype).itemsize
 
 
+def as_matrix(values: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
+    """The rows that ``rows_as_binary`` has packed. There must be at least one."""
+    return flat_bytes(values)[0].view(dtype).reshape(len(values), -1)
+
+
 def flat_lists(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of non-null lists of numbers, and their bounds."""
     values = _single(values)

@@ -15,6 +15,9 @@ _NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# So many values at a time stay in the processor's cache.
+_STRETCH = 2**13
+
 
 @dataclass(frozen=True)
 class Words:
@@ -52,6 +55,33 @@ class Words:
         """The text from word ``start`` up to word ``stop``, for each such pair."""
         return ragged.excerpts(self.data, self.starts[starts], self.stops[stops - 1])
 
+    def byte_spans(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of those words, with the white space up to the next word of the same text."""
+        ends_text = np.isin(stops, self.bounds)
+        following = self.starts[np.where(ends_text, 0, stops)]
+        return self.starts[starts], np.where(ends_text, self.stops[stops - 1], following)
+
+
+@dataclass(frozen=True)
+class Bytes:
+    """Like ``Words``, with each byte as a word of its own."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array | pa.ChunkedArray) -> "Bytes":
+        return cls(*ragged.flat_bytes(texts))
+
+    def hashes(self) -> np.ndarray:
+        return mixed(np.arange(256, dtype=np.uint64))[self.data]
+
+    def excerpts(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        return ragged.excerpts(self.data, starts, stops)
+
+    def byte_spans(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return starts, stops
+
 
 def value_hashes(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string or binary value, the same in every process."""
@@ -73,12 +103,15 @@ def slide(
     values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
     """Combine every ``width`` consecutive values by doubling; the last two halves may overlap."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = combine(values[:-step], values[step:])
-        done += step
-    return values
+    combined = np.empty(max(0, len(values) - width + 1), values.dtype)
+    for start in range(0, len(combined), _STRETCH):
+        stretch, done = values[start : start + _STRETCH + width - 1], 1
+        while done < width:
+            step = min(done, width - done)
+            stretch = combine(stretch[:-step], stretch[step:])
+            done += step
+        combined[start : start + _STRETCH] = stretch
+    return combined
 
 
 def chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -90,5 +123,5 @@ def chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive values."""
-    return mixed(slide(hashes, width, chained))
+    """A hash of every ``width`` consecutive hashes."""
+    return slide(hashes, width, chained)
