@@ -15,6 +15,7 @@ from skyledger.jobs import all_jobs, parse_arguments
 from skyledger.plans.etl.archives import ARCHIVES, import_exports, replay_snapshots, restore_table
 from skyledger.plans.etl.backfill import run_backfill
 from skyledger.plans.etl.daily import run_daily
+from skyledger.plans.etl.fetch_runs import remote_feed, run_windows
 from skyledger.plans.etl.table_loads import load_batches
 from skyledger.plans.feed.audits import windows_to_refetch
 from skyledger.schemas import INPUT_SCHEMAS, NAME
@@ -22,31 +23,44 @@ from skyledger.session import build_session, session_settings, shuffle_settings
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.database import Database, DatabaseTable
 from skyledger.sources.files import read_archive
-from skyledger.sources.http_feed import FeedEndpoint, daily_windows, land_windows
+from skyledger.sources.http_feed import (
+    FeedEndpoint,
+    FetchFailed,
+    daily_windows,
+    fetch_windows,
+    land_windows,
+)
 from skyledger.sources.tables import read_documents, read_table, stream_documents, table_path
 from skyledger.streaming.responses import refresh_table
-from skyledger.workspace import SharedPath
+from skyledger.workspace import SharedPath, unique_name
 
 # Secrets come from the environment, so that they stay out of process lists and shell histories.
 API_KEY_VARIABLE = "SKYLEDGER_API_KEY"
 LOGIN_VARIABLES = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"}
 
+RESULTS_FOLDER = "skyledger-results"
+
 Options = argparse.Namespace
 
 
 def fetch(spark: SparkSession, options: Options) -> None:
     """Fetch a run date's window, or all missing dates, into the feed_responses table."""
-    if API_KEY_VARIABLE not in os.environ:
-        raise SystemExit(f"set {API_KEY_VARIABLE} to the key for the feed")
     if options.missing:
         windows = windows_to_refetch(read_documents(spark, options.data, "feed_responses"))
     else:
-        run_dates = (options.since or options.run_date, options.run_date)
-        windows = daily_windows(spark, *run_dates, options.lookback_days)
+        windows = _windows(spark, options)
     # A missing date's window may well have been answered before, only with a bad body.
-    fresh_since = datetime.now(UTC).replace(tzinfo=None) if options.missing else None
-    endpoint = FeedEndpoint(options.url, os.environ[API_KEY_VARIABLE])
-    land_windows(windows, endpoint, table_path(options.data, "feed_responses"), fresh_since)
+    land = fetch_windows if options.missing or options.again else land_windows
+    land(windows, _endpoint(options), table_path(options.data, "feed_responses"))
+
+
+def run(spark: SparkSession, options: Options) -> None:
+    """Do it all: fetch a run date's window again, write its files and load the table."""
+    ask = remote_feed(_endpoint(options), table_path(options.data, "feed_responses"))
+    windows, table = _windows(spark, options), _open_table(spark, options)
+    result = run_windows(ask, windows, table, options.output, _distances(options))
+    _preview(result.report, f"{options.output}/report")
+    result.raise_for_failures()
 
 
 def daily(spark: SparkSession, options: Options) -> None:
@@ -60,7 +74,7 @@ def daily(spark: SparkSession, options: Options) -> None:
         _distances(options),
     )
     result.metrics.show(truncate=False, vertical=True)
-    result.names.show(truncate=False)
+    _preview(result.names, f"{options.output}/names")
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
@@ -81,7 +95,8 @@ def refresh(spark: SparkSession, options: Options) -> None:
 def load(spark: SparkSession, options: Options) -> None:
     """Upsert the flat batches in approach_loads, and show those that are refused."""
     loads = read_table(spark, options.data, "approach_loads")
-    load_batches(loads, _open_table(spark, options), options.output).show()
+    refused = load_batches(loads, _open_table(spark, options), options.output)
+    _preview(refused, f"{options.output}/quarantine")
 
 
 def replay(spark: SparkSession, options: Options) -> None:
@@ -104,7 +119,7 @@ def restore(spark: SparkSession, options: Options) -> None:
 def names(spark: SparkSession, options: Options) -> None:
     """Select the names of the stored approaches in a date range and a distance range."""
     dates = Range(options.start, options.end)
-    rows = _open_table(spark, options).read_range(dates, _distances(options))
+    rows = _open_table(spark, options, to_write=False).read_range(dates, _distances(options))
     _deliver(rows.select(NAME), options)
 
 
@@ -120,9 +135,21 @@ def report(spark: SparkSession, options: Options) -> None:
     _deliver(jobs[options.job](spark, options.data, **arguments), options)
 
 
-def _open_table(spark: SparkSession, options: Options) -> ApproachStore:
+def _endpoint(options: Options) -> FeedEndpoint:
+    if API_KEY_VARIABLE not in os.environ:
+        raise SystemExit(f"set {API_KEY_VARIABLE} to the key for the feed")
+    return FeedEndpoint(options.url, os.environ[API_KEY_VARIABLE])
+
+
+def _windows(spark: SparkSession, options: Options) -> DataFrame:
+    first_run = options.since or options.run_date
+    return daily_windows(spark, first_run, options.run_date, options.lookback_days)
+
+
+def _open_table(spark: SparkSession, options: Options, to_write: bool = True) -> ApproachStore:
     if options.location:
-        return ApproachTable.create(spark, options.table, options.location)
+        open_table = ApproachTable.create if to_write else ApproachTable.open
+        return open_table(spark, options.table, options.location)
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     return DatabaseTable.create(spark, Database(options.jdbc_url, login), options.table)
 
@@ -138,10 +165,14 @@ def _distances(options: Options) -> Range:
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=60)
+    path = options.save or f"{RESULTS_FOLDER}/{unique_name(options.run.__name__)}"
+    result.write.parquet(path)
+    _preview(result.sparkSession.read.schema(result.schema).parquet(path), path)
+
+
+def _preview(written: DataFrame, path: str) -> None:
+    written.show(truncate=60)
+    print(f"all {written.count()} rows are in {SharedPath(written.sparkSession, path)}")
 
 
 def _largest_input_bytes(spark: SparkSession, options: Options) -> int:
@@ -168,19 +199,23 @@ def _parser() -> argparse.ArgumentParser:
     distances.add_argument("--from-km", type=float, help="least miss distance, included")
     distances.add_argument("--to-km", type=float, help="greatest miss distance, left out")
     distances.set_defaults(from_km=WATCHED_DISTANCES.start, to_km=WATCHED_DISTANCES.end)
-    save.add_argument("--save", help="new folder for the whole result, instead of showing its top")
+    save.add_argument("--save", help=f"new folder for the result, by default in {RESULTS_FOLDER}")
 
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, purpose = run.__name__.replace("_", "-"), run.__doc__
+    def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
         added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
-        added.set_defaults(run=run)
+        added.set_defaults(run=command)
         return added
 
+    running = add(run, data, table, output, window, distances)
+    running.add_argument("--url", required=True, help="address of the feed")
+    running.add_argument("--since", type=date.fromisoformat, help="do every run date from this on")
     fetching = add(fetch, data, window)
     fetching.add_argument("--url", required=True, help="address of the feed")
+    fetching.add_argument("--again", action="store_true", help="also ask for answered windows")
     which = fetching.add_mutually_exclusive_group()
     which.add_argument("--since", type=date.fromisoformat, help="fetch every run date from this on")
     which.add_argument("--missing", action="store_true", help="fetch the dates never delivered")
@@ -212,4 +247,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("skyledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     with session_settings(spark, shuffle_settings(spark, _largest_input_bytes(spark, options))):
-        options.run(spark, options)
+        try:
+            options.run(spark, options)
+        except FetchFailed as failure:
+            raise SystemExit(str(failure)) from failure

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.arrays import let
 from skyledger.functions.dates import parse_date
 from skyledger.functions.numbers import parse_double, parse_long
 from skyledger.schemas import APPROACH_COLUMNS, DATE, HAZARDOUS, ID, MEASURES, NAME
@@ -12,10 +13,9 @@ HEADER = ",".join(APPROACH_COLUMNS)
 # Quotes are doubled, as in RFC 4180. Without the second option, the reader drops NUL characters.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_TEXT_SCHEMA = ", ".join(f"{column} string" for column in APPROACH_COLUMNS)
-
-# A quoted field, which must end at its closing quote, or a plain one, which may hold quotes.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+# A field may start with a quoted part, which must be closed. Any later quote is an ordinary sign.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))([^,]*+)'
 _EIGHT_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(APPROACH_COLUMNS) - 1}}}\z"
 
 
@@ -26,7 +26,18 @@ def has_approach_shape(line: Column) -> Column:
 
 def text_fields(line: Column) -> Column:
     """The fields of a line of the right shape as a struct of texts; empty fields are null."""
-    return F.from_csv(line, _TEXT_SCHEMA, QUOTING)
+    ended, pattern = F.concat(line, F.lit(",")), F.lit(f"{_FIELD},")
+    texts = F.zip_with(
+        F.regexp_extract_all(ended, pattern, 1),
+        F.regexp_extract_all(ended, pattern, 2),
+        lambda quoted, plain: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain),
+    )
+
+    def named(texts: Column) -> Column:
+        fields = ((name, texts[place]) for place, name in enumerate(APPROACH_COLUMNS))
+        return F.struct(*(F.when(text != "", text).alias(name) for name, text in fields))
+
+    return let(texts, named)
 
 
 def typed_fields(fields: Column) -> dict[str, Column]:

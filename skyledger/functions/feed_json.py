@@ -28,14 +28,14 @@ CLOSE_APPROACH_TYPE = """struct<
     orbiting_body: string,
     relative_velocity: struct<kilometers_per_second: string>,
     miss_distance: struct<kilometers: string>>"""
-_OBJECT_TYPE = """struct<
+_OWN_MEMBERS = """
     id: string,
     name: string,
     is_potentially_hazardous_asteroid: string,
     estimated_diameter: struct<
-        kilometers: struct<estimated_diameter_min: string, estimated_diameter_max: string>>,
-    close_approach_data: array<{close_approach}>>"""
-DATE_MAP_TYPE = f"map<string, array<{_OBJECT_TYPE.format(close_approach=CLOSE_APPROACH_TYPE)}>>"
+        kilometers: struct<estimated_diameter_min: string, estimated_diameter_max: string>>"""
+_OBJECT_TYPE = f"struct<{_OWN_MEMBERS}, close_approach_data: array<{CLOSE_APPROACH_TYPE}>>"
+DATE_MAP_TYPE = f"map<string, array<{_OBJECT_TYPE}>>"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -43,11 +43,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-# Read as text, the list [] and the string "[]" look the same. So before a document is read level
-# by level, each string that might pass for a list or an object gets a Unicode noncharacter in
-# front. In valid JSON this pattern cannot match at a closing quote.
-_LOOKALIKE = r'"(?= *[\[{\\])'
-_STRING_MARK = "\ufdd0"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = _STRING + r'|[\[\]{},:]|[^\[\]{},:"\s]++'
+
+# A string that starts like an object. In valid JSON this pattern cannot match at a closing quote.
+_LOOKALIKE = r'"(?:\{|\\u007[bB])'
 
 
 def read_document(text: Column, envelope: bool = True) -> Column:
@@ -90,11 +90,17 @@ def parse_measure(text: Column) -> Column:
 def date_map_text(body: Column) -> Column:
     """A response's date map with all its fields, as one line of JSON; null if it has none."""
 
-    def member(text: Column) -> Column:
-        return _read_whole(text, f"struct<{ENVELOPE_MEMBER}: string>")["value"][ENVELOPE_MEMBER]
+    def if_object(text: Column) -> Column:
+        return F.when(text.startswith("{"), text)
+
+    def checked(text: Column) -> Column:
+        # Spark drops a string's quotes, and rewrites a number beyond the doubles as "Infinity".
+        doubtful = body.rlike(_LOOKALIKE) | text.contains('Infinity"')
+        as_written = let(_member_as_written(body, ENVELOPE_MEMBER), if_object)
+        return F.when(text.startswith("{"), F.when(doubtful, as_written).otherwise(text))
 
-    no_string = ~body.rlike(_LOOKALIKE) | member(_mark_strings(body)).startswith("{")
-    return let(member(body), lambda text: F.when(text.startswith("{") & no_string, text))
+    whole = _read_whole(body, f"struct<{ENVELOPE_MEMBER}: string>")
+    return let(whole["value"][ENVELOPE_MEMBER], checked)
 
 
 def listed_object_text(row: Column) -> Column:
@@ -135,38 +141,84 @@ def _read_whole(text: Column, value_type: str) -> Column:
 
 
 def _read_by_level(text: Column, envelope: bool) -> Column:
-    def close_approach(entry: Column) -> Column:
-        parsed = F.from_json(entry, CLOSE_APPROACH_TYPE)
-        return let(parsed, lambda approach: _unmark(approach, "orbiting_body"))
-
     def listed_object(entry: Column) -> Column:
-        parsed = F.from_json(entry, _OBJECT_TYPE.format(close_approach="string"))
-        return let(parsed, with_approaches)
-
-    def with_approaches(listed: Column) -> Column:
-        approaches = F.transform(listed["close_approach_data"], close_approach)
-        return _unmark(listed, NAME).withField("close_approach_data", approaches)
+        approaches = _list_entries(_member(entry, "close_approach_data"))
+        typed = F.transform(approaches, lambda approach: F.from_json(approach, CLOSE_APPROACH_TYPE))
+        return F.from_json(entry, f"struct<{_OWN_MEMBERS}>").withField("close_approach_data", typed)
 
     def day(entry: Column) -> Column:
-        objects = F.transform(F.from_json(entry["value"], "array<string>"), listed_object)
-        return entry.withField("value", objects)
+        return entry.withField("value", F.transform(_list_entries(entry["value"]), listed_object))
+
+    def document(is_json: Column) -> Column:
+        whole = F.when(is_json, text)
+        days = F.transform(_members(_member(whole, ENVELOPE_MEMBER) if envelope else whole), day)
+        return F.struct(is_json.alias("is_json"), days.alias("days"))
+
+    return let(_read_whole(text, "string")["fits"], document)
+
+
+def _are_containers(text: Column) -> Column:
+    """For each entry of a JSON list, or each key and value of an object, whether it nests.
+
+    Read as text, the list ``[]`` and the string ``"[]"`` look the same, and Spark's variant type
+    refuses repeated keys. So the types are taken from an outline that has only lists and no strings.
+    """
+    outline = F.translate(F.regexp_replace(text, _STRING, "0"), "{:}", "[,]")
+    return F.transform(F.from_json(outline, "array<string>"), lambda part: part.startswith("["))
+
+
+def _list_entries(text: Column) -> Column:
+    """The texts of a JSON list's entries, null for those that are no list or object."""
+
+    def entries(text: Column) -> Column:
+        texts = F.from_json(text, "array<string>")
+        return F.zip_with(_are_containers(text), texts, lambda nests, entry: F.when(nests, entry))
+
+    return let(text, entries)
+
+
+def _members(text: Column) -> Column:
+    """Likewise for a JSON object: each ``key`` as written, repeats too, and its ``value``."""
+
+    def members(text: Column) -> Column:
+        values_nest = F.filter(_are_containers(text), lambda _, index: index % 2 == 1)
+        return F.zip_with(
+            values_nest,
+            F.map_entries(F.from_json(text, "map<string, string>")),
+            lambda nests, entry: entry.withField("value", F.when(nests, entry["value"])),
+        )
+
+    return let(text, members)
+
+
+def _member(text: Column, name: str) -> Column:
+    named = F.filter(_members(text), lambda entry: entry["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"]
+
+
+def _member_as_written(text: Column, name: str) -> Column:
+    """The very tokens of an object's last member of that name, without the space between them."""
 
-    def document(whole: Column) -> Column:
-        date_map = whole["value"]
-        if envelope:
-            date_map = F.from_json(date_map, f"{ENVELOPE_MEMBER} string")[ENVELOPE_MEMBER]
-        days = F.transform(F.map_entries(F.from_json(date_map, "map<string, string>")), day)
-        return F.struct(whole["fits"].alias("is_json"), days.alias("days"))
+    def state(seen: Column, depth: Column, cuts: Column) -> Column:
+        return F.struct(seen.alias("seen"), depth.alias("depth"), cuts.alias("cuts"))
 
-    return let(_read_whole(_mark_strings(text), "string"), document)
+    def advance(before: Column, token: Column) -> Column:
+        seen, depth, cuts = before["seen"] + 1, before["depth"], before["cuts"]
+        change = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        is_cut = (depth == 1) & token.isin(":", ",", "}")
+        return state(seen, depth + change, F.when(is_cut, F.array_append(cuts, seen)).otherwise(cuts))
 
+    def value(tokens: Column) -> Column:
+        from_end = F.array_position(F.reverse(F.json_object_keys(text)), name).cast("int")
 
-def _mark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _LOOKALIKE, f'"{_STRING_MARK}')
+        def between_cuts(last: Column) -> Column:
+            colon, end = (F.element_at(last["cuts"], side - 2 * from_end) for side in (0, 1))
+            return F.array_join(F.slice(tokens, colon + 1, end - colon - 1), "")
 
+        start = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+        return F.aggregate(tokens, start, advance, between_cuts)
 
-def _unmark(parsed: Column, member: str) -> Column:
-    return parsed.withField(member, F.replace(parsed[member], F.lit(_STRING_MARK)))
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), value)
 
 
 def _typed_day(entry: Column) -> Column:

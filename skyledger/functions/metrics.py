@@ -20,6 +20,7 @@ METRIC_COLUMNS = (
     "name_with_max_estimated_diam",
     "min_collision_hours",
 )
+METRIC_SCHEMA = "{} bigint, {} string, {} double".format(*METRIC_COLUMNS)
 
 
 def collision_seconds() -> Column:

@@ -62,6 +62,11 @@ def loadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == LOADED)
 
 
+def has_date_map() -> Column:
+    """Whether a parsed document is one JSON text with a date map, faulty or not."""
+    return ~F.exists("faults", lambda fault: fault["reason"].isin("bad_json", "no_envelope"))
+
+
 def set_aside(parsed: DataFrame) -> DataFrame:
     """The documents that load nothing, whole, with their status and faults."""
     return parsed.where(F.col("status") != LOADED).drop("days")

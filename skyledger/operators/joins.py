@@ -7,10 +7,16 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import SHUFFLE_PARTITIONS
+from skyledger.workspace import materialize
+
 # A grid cell of the band join is this many tolerances wide. Wider cells copy fewer rows into
 # their neighbours but compare more pairs that don't match.
 _CELL_TOLERANCES = 8
 
+# A cell with more rows than this on either side is cut into blocks, which meet pair by pair.
+BLOCK_ROWS = 2048
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,7 +34,11 @@ def lookup_join(
 
 
 def band_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tolerances: Mapping[str, float]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tolerances: Mapping[str, float],
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Pairs of rows, as structs ``a`` and ``b``, with equal keys and nearly equal finite values.
 
@@ -50,7 +60,30 @@ def band_join(
         residents = residents.withColumn(cell, _cell(b, tolerance))
         cells.append(cell)
         close.append(F.abs(a - b) <= tolerance)
-    return visitors.join(residents, [*keys, *cells]).where(reduce(and_, close)).drop(*cells)
+    pairs = _join_in_blocks(visitors, residents, [*keys, *cells], block_rows)
+    return pairs.where(reduce(and_, close)).select(*keys, "a", "b")
+
+
+def _join_in_blocks(
+    visitors: DataFrame, residents: DataFrame, cell: list[str], block_rows: int
+) -> DataFrame:
+    """Join the structs ``a`` and ``b`` by ``cell``, spreading a crowded cell over many tasks."""
+    sides = visitors.unionByName(residents, allowMissingColumns=True).groupBy(*cell)
+    blocks = sides.agg(*(F.ceil(F.count(side) / block_rows).alias(f"{side}_blocks") for side in "ab"))
+    crowded = materialize(blocks.where(F.col("a_blocks") * F.col("b_blocks") > 1), "crowded_cells")
+    if crowded.isEmpty():
+        return visitors.join(residents, cell)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(crowded, cell, "left").fillna(1, ["a_blocks", "b_blocks"])
+        every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        own_block = F.pmod(F.xxhash64(own), f"{own}_blocks")
+        placed = sized.withColumns({f"{own}_block": own_block, f"{other}_block": every_block})
+        # Spark would merge these partitions by their few bytes, not by their many pairs.
+        return placed.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *tile)
+
+    tile = [*cell, "a_block", "b_block"]
+    return dealt(visitors, "a", "b").join(dealt(residents, "b", "a"), tile)
 
 
 def _cell(value: Column, tolerance: float) -> Column:

@@ -1,106 +1,119 @@
-"""K-means that gives the same clusters however the rows are partitioned.
+"""K-means over all rows that gives the same clusters however the rows are partitioned.
 
 MLlib seeds from random draws per partition, so its result can change with the file layout. Here
-several starts are tried on a small sample picked by hash. Lloyd's iterations then refine the best
-of them over all rows, each as one aggregation, and from such a start a few are enough.
+k-means++ draws by the hash of each row's key instead. Several starts are seeded and improved side
+by side, each step as one aggregation, and the start with the least cost is iterated until it settles.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.operators.sampling import hash_sample
-
-log = logging.getLogger(__name__)
-
-SAMPLE_SIZE = 4096
 STARTS = 8
-MAX_PASSES = 100
+TRIAL_PASSES = 4
 
 # Clustering is finished when no more than this share of the rows would move to another cluster.
 SETTLED_SHARE = 0.01
 
+# Each pass lowers the cost, so only rounding can keep the clusters from settling.
+_HOPELESS_PASSES = 1000
+
 
-def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
+def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float | Column]]) -> Column:
     """``struct<distance, cluster>`` of the nearest centre, by squared Euclidean distance."""
 
-    def distance(centre: list[float]) -> Column:
+    def distance(centre: Sequence[float | Column]) -> Column:
         gaps = [F.col(feature) - coordinate for feature, coordinate in zip(features, centre)]
         return sum(gap * gap for gap in gaps)
 
     options = [
         F.struct(distance(centre).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, centre in enumerate(centres.tolist())
+        for cluster, centre in enumerate(centres)
     ]
     return F.array_min(F.array(*options))
 
 
 def fit_centres(
     points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int
-) -> np.ndarray:
+) -> list[list[float]]:
     """Centres that split non-empty ``points`` into ``k`` clusters, or one per distinct point."""
-    count = points.count()
-    sample = hash_sample(points, keys, max(1, count // SAMPLE_SIZE), SAMPLE_SIZE)
-    seeds = _best_start(np.array(sample.select(*features).collect()), k)
-    centres = previous = _add_farthest(points, features, seeds, k)
+    passes = _Passes(points, keys, features, k)
+    starts = passes.filled({start: [] for start in range(STARTS)}, k)
+    for _ in range(TRIAL_PASSES):
+        trials = passes.clusters(starts, starts)
+        means = {start: [c.mean for c in clusters] for start, clusters in trials.items()}
+        starts = passes.filled(means, len(starts[0]))
+    # In single precision, the order in which a cost was added up does not decide between equals.
+    best = min(starts, key=lambda start: np.float32(sum(c.cost for c in trials[start])))
+
+    centres = previous = starts[best]
     previous_fills_all = False
-    for _ in range(MAX_PASSES):
-        moved = F.col("nearest.cluster") != nearest_centre(features, previous)["cluster"]
-        clusters = (
-            points.withColumn("nearest", nearest_centre(features, centres))
-            .groupBy("nearest.cluster")
-            .agg(F.array(*map(F.avg, features)).alias("mean"), F.count_if(moved).alias("moved"))
-            .collect()
-        )
+    for _ in range(_HOPELESS_PASSES):
+        clusters = passes.clusters({best: centres}, {best: previous})[best]
         # These centres are the means of the previous clusters, so this tests those clusters.
-        if previous_fills_all and sum(c.moved for c in clusters) <= SETTLED_SHARE * count:
+        moved_share = sum(c.moved for c in clusters) / sum(c.size for c in clusters)
+        if previous_fills_all and moved_share <= SETTLED_SHARE:
             return previous
-        previous_fills_all = len(clusters) == len(centres)
-        previous, centres = centres, np.array([c.mean for c in sorted(clusters)])
-        centres = _add_farthest(points, features, centres, len(previous))
-    log.warning("the clusters have not settled after %d passes", MAX_PASSES)
-    return previous
-
-
-def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
-    trials = [_cluster_sample(sample, k, np.random.default_rng(seed)) for seed in range(STARTS)]
-    return min(trials, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
-
-
-def _add_farthest(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, k: int
-) -> np.ndarray:
-    """Fill up to ``k`` centres with the points that are served worst."""
-    while len(centres) < k:
-        distance = nearest_centre(features, centres)["distance"]
-        gap, *point = points.agg(F.max(F.struct(distance, *features))).first()[0]
-        if gap == 0:
-            break
-        centres = np.vstack([centres, point])
-    return centres
-
-
-def _cluster_sample(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ and Lloyd's iterations on the sample."""
-    distinct = np.unique(sample, axis=0)
-    if len(distinct) <= k:
-        return distinct
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k:
-        gaps = _distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(MAX_PASSES):
-        nearest = _distances(sample, centres).argmin(axis=1)
-        means = np.array([sample[nearest == c].mean(axis=0) for c in np.unique(nearest)])
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
-
-
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    gaps = sample[:, np.newaxis] - centres
-    return np.einsum("ijk,ijk->ij", gaps, gaps)
+        previous_fills_all, previous = len(clusters) == len(centres), centres
+        centres = passes.filled({best: [c.mean for c in clusters]}, len(previous))[best]
+    raise RuntimeError(f"the clusters have not settled after {_HOPELESS_PASSES} passes")
+
+
+# The centres of each start.
+_Starts = Mapping[int, list[list[float]]]
+
+
+class _Passes:
+    """Aggregations over all points. The centres are data, so every pass runs the same code."""
+
+    def __init__(self, points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int):
+        def nearest(name: str) -> Column:
+            centres = [[F.col(name)[c][f] for f in range(len(features))] for c in range(k)]
+            return nearest_centre(features, centres)
+
+        self._points, self._keys, self._features, self._k = points, keys, features, k
+        self._nearest = {"now": nearest("centres"), "before": nearest("previous")}
+
+    def filled(self, starts: _Starts, k: int) -> _Starts:
+        """Add points to each start, with chances in proportion to their squared distance from it."""
+        starts = {start: list(centres) for start, centres in starts.items()}
+        while lacking := {start: centres for start, centres in starts.items() if len(centres) < k}:
+            uniform = (F.shiftrightunsigned(F.xxhash64(*self._keys, "start", "size"), 11) + 1) / 2**53
+            weight = F.coalesce("now.distance", F.lit(1.0))
+            # The least of exponential draws falls to each row in proportion to its rate.
+            draw = F.struct(-F.log(uniform) / weight, *self._features)
+            rows = self._assigned(lacking, lacking).where(weight > 0)
+            if not (winners := rows.groupBy("start").agg(F.min(draw)).collect()):
+                break
+            for start, (_, *point) in winners:
+                starts[start].append(point)
+        return starts
+
+    def clusters(self, starts: _Starts, previous: _Starts) -> dict[int, list[Row]]:
+        """Each non-empty cluster's ``mean``, ``size``, ``cost`` and the rows that have ``moved``."""
+        by_cluster = self._assigned(starts, previous).groupBy("start", "now.cluster")
+        found = by_cluster.agg(
+            F.array(*map(F.avg, self._features)).alias("mean"),
+            F.count("*").alias("size"),
+            F.sum("now.distance").alias("cost"),
+            F.count_if(F.col("now.cluster") != F.col("before.cluster")).alias("moved"),
+        ).collect()
+        return {start: sorted(row for row in found if row.start == start) for start in starts}
+
+    def _assigned(self, starts: _Starts, previous: _Starts) -> DataFrame:
+        def padded(centres: _Starts) -> pa.Array:
+            repeated = [(centres[start] * self._k)[: self._k] or None for start in starts]
+            return pa.array(repeated, pa.list_(pa.list_(pa.float64())))
+
+        columns = {
+            "start": list(starts),
+            "size": list(map(len, starts.values())),
+            "centres": padded(starts),
+            "previous": padded(previous),
+        }
+        centres = F.broadcast(self._points.sparkSession.createDataFrame(pa.table(columns)))
+        rows = self._points.withColumn("start", F.explode(F.lit(list(starts))))
+        return rows.join(centres, "start").withColumns(self._nearest)

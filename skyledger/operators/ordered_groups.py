@@ -3,7 +3,7 @@
 A plain window sends each group through a single task. Here, a group that is large is cut into
 consecutive *slices*. The window runs within each slice, and one summary row per slice carries the
 rest (the preceding row, the sum so far) into its neighbours. Results are exactly those of the
-plain window wherever the cuts fall, and the rows are still shuffled only once.
+plain window wherever the cuts fall.
 
 Rows with equal order stay in one slice, so remove copies first or add a tie-breaker.
 """
@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.sampling import hash_sample
+from skyledger.workspace import materialize
 
 # The average number of rows in a slice, until there would be more than MAX_CUTS of them.
 SLICE_ROWS_SETTING = "spark.skyledger.sliceRows"
@@ -78,12 +79,13 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _in_large_group: Column | None = None
+    _windowed: bool = False
 
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE, "_order")
 
     def where(self, condition: Column) -> "OrderedGroups":
-        """Keep some rows. Later window functions see only those, and need no further shuffle."""
+        """Keep some rows. Later window functions see only those."""
         return replace(self, _rows=self._rows.where(condition))
 
     def with_columns(self, **functions: WindowFunction) -> "OrderedGroups":
@@ -93,11 +95,13 @@ class OrderedGroups:
             added = {name: function.inside(window) for name, function in functions.items()}
             return replace(self, _rows=self._rows.withColumns(added))
 
+        # The rows are read twice below, which must not repeat the windows before this one.
+        rows = materialize(self._rows, "slices") if self._windowed else self._rows
         slice_keys = [*self._keys, _SLICE]
         inside = Window.partitionBy(*slice_keys).orderBy("_order")
         between = Window.partitionBy(*self._keys).orderBy(_SLICE)
         summaries = (
-            self._rows.where(self._in_large_group)
+            rows.where(self._in_large_group)
             .groupBy(*slice_keys)
             .agg(*(function.summary.alias(name) for name, function in functions.items()))
         )
@@ -105,11 +109,11 @@ class OrderedGroups:
         # A group with n cuts has n + 1 slices, so this has at most twice MAX_CUTS rows.
         carry = F.broadcast(summaries.select(*slice_keys, F.struct(*carried).alias("_carried")))
 
-        rows = self._rows.withColumns({name: f.inside(inside) for name, f in functions.items()})
+        rows = rows.withColumns({name: f.inside(inside) for name, f in functions.items()})
         rows = lookup_join(rows, carry, slice_keys, "left").withColumns(
             {name: f.combine(F.col(name), F.col("_carried")[name]) for name, f in functions.items()}
         )
-        return replace(self, _rows=rows.drop("_carried"))
+        return replace(self, _rows=rows.drop("_carried"), _windowed=True)
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:

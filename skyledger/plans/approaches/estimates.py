@@ -15,7 +15,7 @@ from skyledger.operators.sketches import MARKS, distinct_sketches, rank_marks
 from skyledger.plans.approaches.ranges import REQUEST_BOUNDS
 from skyledger.schemas import DATE, DISTANCE, ID
 from skyledger.sources.tables import read_table
-from skyledger.workspace import new_folder, save
+from skyledger.workspace import output_path, save
 
 PERCENTS = (1, 25, 50, 75, 99)
 
@@ -76,10 +76,12 @@ def estimate_matches(requests: DataFrame, summaries: DataFrame) -> DataFrame:
     return answered.select("request_id", *counts).fillna(0, counts)
 
 
-def approx_distinct_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_objects(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store a sketch per date, then estimate each lookback window's objects from those alone."""
     sketches = object_sketches(read_table(spark, data_dir, "approach_loads"))
-    return objects_per_window(save(sketches, new_folder(spark, "object_sketches")))
+    return objects_per_window(save(sketches, output_path(spark, folder, "object_sketches")))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +89,8 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_percentiles(read_table(spark, data_dir, "asteroids"))
 
 
-def approx_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_range_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a summary per date, then estimate each range request's size from those alone."""
     summaries = distance_summaries(read_table(spark, data_dir, "asteroids"))
-    stored = save(summaries, new_folder(spark, "distance_summaries"))
+    stored = save(summaries, output_path(spark, folder, "distance_summaries"))
     return estimate_matches(read_table(spark, data_dir, "range_requests"), stored)

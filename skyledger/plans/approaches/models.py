@@ -33,6 +33,8 @@ _LEVELS_PER_E_FOLD = 16
 # Stands for an unusable measure. It is below all real levels, so a tree can split it off.
 _MISSING_LEVEL = -100_000.0
 
+_LEAST_LEAF_SHARE = 0.001
+
 
 def hazard_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
     """Learn the hazard flag from the four measures and estimate its chance for ``scored`` rows.
@@ -49,8 +51,15 @@ def hazard_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
     if least == greatest:
         return scored.select(*KEY, HAZARDOUS, F.lit(least or 0.0).alias("hazard_probability"))
 
+    # An instance here is a combination with all its rows, so a leaf's size is limited by weight.
     forest = RandomForestClassifier(
-        weightCol="count", numTrees=12, maxDepth=6, minInstancesPerNode=5, bootstrap=False, seed=1
+        weightCol="count",
+        numTrees=12,
+        maxDepth=6,
+        minWeightFractionPerNode=_LEAST_LEAF_SHARE,
+        featureSubsetStrategy="3",
+        bootstrap=False,
+        seed=1,
     )
     model = forest.fit(counts.withColumn("features", array_to_vector(F.col("levels"))))
     predicted = model.transform(scored.withColumn("features", array_to_vector(levels)))

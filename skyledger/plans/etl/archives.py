@@ -84,23 +84,23 @@ def restore_table(
     table.upsert(materialize(reduce(DataFrame.unionByName, ranked), "archived_rows"))
 
 
-def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_replay(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild the approach table from the archived snapshots alone and return it as read back."""
-    table = ApproachTable.scratch(spark)
+    table = ApproachTable.scratch(spark, folder=folder)
     snapshots = read_documents(spark, data_dir, "snapshot_files")
-    replay_snapshots(snapshots, table, new_folder(spark, "replay"))
+    replay_snapshots(snapshots, table, folder or new_folder(spark, "replay"))
     return table.read()
 
 
-def csv_archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_archive_import(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Import the archived CSV exports and list every line, typed or set aside."""
     exports = read_documents(spark, data_dir, "export_files")
-    imported, damaged = import_exports(exports, new_folder(spark, "csv_import"))
+    imported, damaged = import_exports(exports, folder or new_folder(spark, "csv_import"))
     return imported.unionByName(damaged, allowMissingColumns=True).drop("written_at", "line")
 
 
-def archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_restore(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Restore a lost approach table from the CSV exports, snapshots and responses together."""
-    table = ApproachTable.scratch(spark)
+    table = ApproachTable.scratch(spark, folder=folder)
     restore_table(*(read_documents(spark, data_dir, name) for name in ARCHIVES), table)
     return table.read()

@@ -8,7 +8,8 @@ from skyledger.functions.ranges import WATCHED_DISTANCES, Range
 from skyledger.operators import feed
 from skyledger.operators.ordered_groups import ordered_groups, preceding
 from skyledger.operators.range_sums import sums_per_date
-from skyledger.schemas import DATE, DISTANCE, KEY, POSITION
+from skyledger.schemas import APPROACH_COLUMNS, DATE, DISTANCE, KEY, POSITION
+from skyledger.session import concurrently
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.files import write_quarantine
 from skyledger.sources.tables import read_documents, read_table
@@ -27,20 +28,35 @@ def run_backfill(
 
     The report gives each response's status and metrics, and how many names its run would have
     selected from the table as it stood right after that run. It depends on the table's state
-    before the backfill, so that is kept in ``output_dir``: a restart with the same folder ends
-    with the same report. Use a new folder for each new backfill.
+    before the backfill, so the keys that lay within ``distances`` are kept in ``output_dir``: a
+    restart with the same folder ends with the same report. Use a new folder for each new backfill.
     """
-    before = save_once(table.read().select(*KEY, DISTANCE), f"{output_dir}/table_before")
+    before = _selected_before(table, output_dir, distances)
     parsed = materialize(feed.parse_documents(responses), "parsed_responses")
-    write_quarantine(feed.set_aside(parsed), output_dir)
-    report = save(report_runs(parsed, before, distances), f"{output_dir}/runs")
-    table.upsert(feed.approach_rows(feed.loadable(parsed)))
+    flat = feed.approach_rows(parsed).select("response_id", "status", POSITION, *APPROACH_COLUMNS)
+    rows = materialize(flat, "feed_rows")
+    report, *_ = concurrently(
+        responses.sparkSession,
+        lambda: save(report_runs(parsed, rows, before, distances), f"{output_dir}/runs"),
+        lambda: table.upsert(feed.loadable(rows)),
+        lambda: write_quarantine(feed.set_aside(parsed), output_dir),
+    )
     return report
 
 
-def report_runs(parsed: DataFrame, before: DataFrame, distances: Range) -> DataFrame:
-    """What each response's run computes and selects, starting from the table ``before``."""
-    rows = feed.approach_rows(parsed)
+def _selected_before(table: ApproachStore, output_dir: str, distances: Range) -> DataFrame:
+    keys = table.read().where(distances.contains(DISTANCE)).select(*KEY)
+    folder = SharedPath(keys.sparkSession, output_dir) / "selected_before"
+    bounds = f"{float(distances.start)}_to_{float(distances.end)}"
+    if folder.children() not in ([], [bounds]):
+        raise ValueError(f"{output_dir} belongs to a backfill with other distances")
+    return save_once(keys, str(folder / bounds))
+
+
+def report_runs(
+    parsed: DataFrame, rows: DataFrame, before: DataFrame, distances: Range
+) -> DataFrame:
+    """What each response's run computes and selects, if the keys ``before`` were selected at first."""
     summaries = rows.groupBy("response_id").agg(*metrics.summarize(F.col(POSITION)))
 
     valid = F.col("status") != feed.REJECTED
@@ -65,7 +81,7 @@ def _selection_changes(rows: DataFrame, before: DataFrame, distances: Range) ->
     selected = distances.contains(DISTANCE).eqNullSafe(True).cast("int")
     per_run = rows.groupBy(*KEY, F.col(POSITION)["sent_at"].alias("fetched_at"), "response_id")
     loaded = per_run.agg(F.max_by(selected, F.col(POSITION)["row_no"]).alias("selected"))
-    stored = before.where(distances.contains(DISTANCE)).select(*KEY, F.lit(1).alias("selected"))
+    stored = before.withColumn("selected", F.lit(1))
 
     versions = ordered_groups(loaded.unionByName(stored, allowMissingColumns=True), KEY, RUN_ORDER)
     steps = versions.with_columns(previous=preceding("selected")).rows()
@@ -73,8 +89,8 @@ def _selection_changes(rows: DataFrame, before: DataFrame, distances: Range) ->
     return steps.where(change != 0).groupBy(DATE, *RUN_ORDER).agg(F.sum(change).alias("change"))
 
 
-def etl_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Backfill a copy of the stored table from all responses and report on each run."""
-    table = ApproachTable.scratch(spark, read_table(spark, data_dir, "asteroids"))
+    table = ApproachTable.scratch(spark, read_table(spark, data_dir, "asteroids"), folder)
     responses = read_documents(spark, data_dir, "feed_responses")
-    return run_backfill(responses, table, new_folder(spark, "backfill"))
+    return run_backfill(responses, table, folder or new_folder(spark, "backfill"))

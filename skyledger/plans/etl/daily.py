@@ -16,6 +16,7 @@ from skyledger.schemas import NAME
 from skyledger.session import concurrently
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.files import write_csv, write_quarantine, write_snapshots
+from skyledger.sources.http_feed import FetchFailed
 from skyledger.sources.tables import read_documents, read_table
 from skyledger.workspace import materialize, new_folder, save
 
@@ -45,11 +46,14 @@ def run_daily(
     run_date: date,
     lookback_days: int = LOOKBACK_DAYS,
     distances: Range = WATCHED_DISTANCES,
+    require_answer: bool = True,
 ) -> DailyResult:
     """Process the responses that were fetched for the window ending on ``run_date``.
 
     It replaces ``snapshot``, ``quarantine``, ``export``, ``metrics`` and ``names`` under
     ``output_dir`` and upserts the rows into ``table``. After a stop, just run it again.
+    If no response is well-formed, ``require_answer`` makes it raise ``FetchFailed`` and replace
+    only the quarantine.
 
     The metrics describe the incoming rows, run date included. The names are selected from the
     table after the upsert, and leave the run date out because that day is not over.
@@ -58,6 +62,9 @@ def run_daily(
     log.info("daily run for %s to %s", start, run_date)
     fetched = responses.where((F.col("start_date") == start) & (F.col("end_date") == run_date))
     parsed = materialize(feed.parse_documents(fetched), "parsed_responses")
+    if require_answer and parsed.where(F.col("status") != feed.REJECTED).isEmpty():
+        write_quarantine(feed.set_aside(parsed), output_dir)
+        raise FetchFailed(f"there is no well-formed response for {start} to {run_date}")
     rows = feed.approach_rows(parsed)
 
     def load_and_select() -> DataFrame:
@@ -82,9 +89,12 @@ def daily_etl_run(
     run_date: date = DEFAULT_RUN_DATE,
     lookback_days: int = LOOKBACK_DAYS,
     distances: Range = WATCHED_DISTANCES,
+    folder: str | None = None,
 ) -> DataFrame:
     """Do a daily run on a copy of the stored table and report its metrics and selected names."""
-    table = ApproachTable.scratch(spark, read_table(spark, data_dir, "asteroids"))
+    table = ApproachTable.scratch(spark, read_table(spark, data_dir, "asteroids"), folder)
     responses = read_documents(spark, data_dir, "feed_responses")
-    output_dir = new_folder(spark, "daily")
-    return run_daily(responses, table, output_dir, run_date, lookback_days, distances).report()
+    output_dir = folder or new_folder(spark, "daily")
+    return run_daily(
+        responses, table, output_dir, run_date, lookback_days, distances, require_answer=False
+    ).report()

@@ -21,6 +21,9 @@ from skyledger.workspace import materialize, new_folder
 # A batch is sorted and serialised in runs of this many rows, so a large one is shared by all tasks.
 ROWS_PER_FRAGMENT = 1024
 
+# A written document has at most so many rows, about 25 MB, so that any reader can hold it.
+ROWS_PER_WRITTEN_DOCUMENT = 64 * ROWS_PER_FRAGMENT
+
 
 def feed_documents(loads: DataFrame, rows_per_document: int | None = None) -> DataFrame:
     """Nest each batch into a feed ``body``: dates newest first, each listing its rows in order.
@@ -29,9 +32,10 @@ def feed_documents(loads: DataFrame, rows_per_document: int | None = None) -> Da
     left out, and a row sent twice is listed once. A body is one value and must fit in memory. For
     batches beyond that, ``rows_per_document`` splits each into numbered ``page`` documents.
     """
-    page = F.floor(F.col("row_no") / rows_per_document) if rows_per_document else F.lit(0)
-    sendable = loads.where(~has_null_key() & is_finite(*MEASURES))
-    fragments = _fragments(sendable.withColumn("page", page.cast("int")))
+    return _documents(_fragments(loads, rows_per_document))
+
+
+def _documents(fragments: DataFrame) -> DataFrame:
     documents = fragments.groupBy("batch_id", "page").agg(
         F.sum("object_count").alias("object_count"),
         F.sort_array(F.collect_list(F.struct("age", "run", "text"))).alias("entries"),
@@ -45,8 +49,10 @@ def feed_documents(loads: DataFrame, rows_per_document: int | None = None) -> Da
     )
 
 
-def _fragments(rows: DataFrame) -> DataFrame:
+def _fragments(loads: DataFrame, rows_per_document: int | None) -> DataFrame:
     """Per page, date and run of row numbers: its distinct rows in order, as a piece of a list."""
+    page = F.floor(F.col("row_no") / rows_per_document) if rows_per_document else F.lit(0)
+    rows = loads.where(~has_null_key() & is_finite(*MEASURES)).withColumn("page", page.cast("int"))
     age = (-F.unix_date(DATE)).alias("age")
     run = F.floor(F.col("row_no") / ROWS_PER_FRAGMENT).alias("run")
     runs = rows.groupBy("batch_id", "page", age, run).agg(
@@ -73,24 +79,26 @@ def _body(entries: Column) -> Column:
     return F.concat(F.lit(f'{{"{ENVELOPE_MEMBER}":{{'), lists, F.lit("]}}"))
 
 
-def nest_approaches_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each batch as one line of feed-shaped JSON and return the documents."""
-    documents = feed_documents(read_table(spark, data_dir, "approach_loads")).drop("page")
-    documents = materialize(documents, "documents")
-    write_bodies(documents, new_folder(spark, "nested"))
-    return documents
+def nest_approaches_to_feed(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write the batches as lines of feed-shaped JSON, a large one in pages; return each whole."""
+    loads = read_table(spark, data_dir, "approach_loads")
+    fragments = materialize(_fragments(loads, ROWS_PER_WRITTEN_DOCUMENT), "fragments")
+    write_bodies(_documents(fragments), folder or new_folder(spark, "nested"))
+    return _documents(fragments.withColumn("page", F.lit(0))).drop("page")
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the rows of all batches as CSV and return the export as read back."""
-    output_dir = new_folder(spark, "csv")
+    output_dir = folder or new_folder(spark, "csv")
     write_csv(read_table(spark, data_dir, "approach_loads"), output_dir)
     return read_csv(spark, output_dir)
 
 
-def raw_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_snapshot_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save each response's date map as a JSON snapshot and return the snapshots as read back."""
-    output_dir = new_folder(spark, "snapshots")
+    output_dir = folder or new_folder(spark, "snapshots")
     write_snapshots(read_documents(spark, data_dir, "feed_responses"), output_dir)
     date_count = F.size(F.array_distinct(F.json_object_keys("snapshot"))).alias("date_count")
     return read_snapshots(spark, output_dir).select("response_id", date_count, "snapshot")

@@ -80,10 +80,10 @@ def reconcile(responses: DataFrame, approaches: DataFrame) -> DataFrame:
     )
 
 
-def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check every response and count its faults by reason."""
     responses = read_documents(spark, data_dir, "feed_responses")
-    return validate(responses, new_folder(spark, "validation"))
+    return validate(responses, folder or new_folder(spark, "validation"))
 
 
 def missing_date_requests(spark: SparkSession, data_dir: str) -> DataFrame:

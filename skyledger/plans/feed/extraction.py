@@ -50,10 +50,10 @@ def dates_in_window(responses: DataFrame, first_date: date, last_date: date) ->
     )
 
 
-def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_flatten(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flatten all responses into typed approach rows and export those as CSV."""
     rows = materialize(flatten(read_documents(spark, data_dir, "feed_responses")), "feed_rows")
-    write_csv(rows, new_folder(spark, "flattened"))
+    write_csv(rows, folder or new_folder(spark, "flattened"))
     return rows
 
 

@@ -1,83 +1,96 @@
 """Which fields the feed really sends, to spot schema drift and data that flattening discards."""
 
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from itertools import chain
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.feed_json import ENVELOPE_MEMBER
 from skyledger.operators import feed
+from skyledger.session import session_settings
 from skyledger.sources.tables import read_documents
+from skyledger.workspace import materialize
+
+# As deep as the feed's objects usually go. Deeper values take further passes.
+_LEVELS_PER_PASS = 4
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_LAST_OF_EQUAL_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+# By the first letters of a variant's schema. All other schemas are those of numbers.
+_JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+_CONTAINERS = ("object", "array")
 
 
 def field_inventory(responses: DataFrame) -> DataFrame:
     """Count the values inside the listed objects of well-formed responses by path and JSON type.
 
-    Paths look like ``close_approach_data[].miss_distance.kilometers``. No Spark function walks
-    JSON of unknown structure, so Python does that, and returns one count per response and path.
+    Paths look like ``close_approach_data[].miss_distance.kilometers``, and may have any depth.
     """
-    parsed = feed.parse_documents(responses.withColumn("text", F.col("body")))
-    fields = F.arrow_udf(_fields, "array<struct<path: string, json_type: string, n: bigint>>")
-    well_formed = parsed.where(F.col("status") != feed.REJECTED)
+    with session_settings(responses.sparkSession, _LAST_OF_EQUAL_KEYS):
+        parsed = feed.parse_documents(responses.withColumn("text", F.col("body")))
+        date_map = F.variant_get(F.try_parse_json("text"), f"$.{ENVELOPE_MEMBER}", "variant")
+        well_formed = parsed.where(F.col("status") != feed.REJECTED)
+        date_maps = well_formed.select("fetched_at", date_map.alias("value"))
+        containers = _opened(_opened(date_maps)).withColumn("path", F.lit(None).cast("string"))
+        passes = []
+        while True:
+            leaves = _walk(containers)
+            passes.append(materialize(_count(leaves), "field_counts"))
+            if passes[-1].where("goes_deeper").isEmpty():
+                break
+            deeper = leaves.where(F.col("json_type").isin(*_CONTAINERS))
+            containers = materialize(deeper.select("fetched_at", "path", "value"), "deep_values")
     return (
-        well_formed.select("fetched_at", F.inline(fields("text")))
+        reduce(DataFrame.union, passes)
         .groupBy("path", "json_type")
         .agg(
-            F.sum("n").alias("value_count"),
+            F.sum("value_count").alias("value_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
+def _opened(rows: DataFrame) -> DataFrame:
+    """Replace each ``value`` by the ``pos``, ``key`` and ``value`` of its parts, or by nulls."""
+    outer = rows.drop("pos", "key").withColumnRenamed("value", "container")
+    parts = rows.sparkSession.tvf.variant_explode_outer(F.col("container").outer())
+    return outer.lateralJoin(parts).drop("container")
+
+
+def _walk(containers: DataFrame) -> DataFrame:
+    """Open some levels. A value on the way is noted in the first of the rows that it leads to."""
+    rows = containers
+    for level in range(_LEVELS_PER_PASS):
+        entry_path = F.when(F.isnull("key"), F.concat("path", F.lit("[]")))
+        path = entry_path.otherwise(F.concat_ws(".", "path", "key"))
+        rows = _opened(rows).withColumns({"path": path, "json_type": _json_type()})
+        is_first = F.coalesce("pos", F.lit(0)) == 0
+        noted = {f"level_{above}": F.when(is_first, F.col(f"level_{above}")) for above in range(level)}
+        noted[f"level_{level}"] = F.when(F.isnotnull("pos"), F.struct("path", "json_type"))
+        rows = rows.withColumns(noted)
+    return rows
+
+
+def _count(leaves: DataFrame) -> DataFrame:
+    levels = F.array(*(f"level_{level}" for level in range(_LEVELS_PER_PASS)))
+    values = leaves.select("fetched_at", F.posexplode(levels).alias("level", "noted"))
+    unopened = (F.col("level") == _LEVELS_PER_PASS - 1) & F.col("noted.json_type").isin(*_CONTAINERS)
+    return (
+        values.where(F.isnotnull("noted"))
+        .groupBy("noted.path", "noted.json_type", unopened.alias("goes_deeper"))
+        .agg(
+            F.count("*").alias("value_count"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
     )
 
 
-def _fields(bodies: pa.Array) -> pa.Array:
-    entry = pa.struct([("path", pa.string()), ("json_type", pa.string()), ("n", pa.int64())])
-    return pa.array([_count_values(body.as_py()) for body in bodies], pa.list_(entry))
-
-
-def _count_values(body: str) -> list[tuple[str, str, int]]:
-    lists = json.loads(body)[ENVELOPE_MEMBER].values()
-    counts: Counter[tuple[str, str]] = Counter()
-    pending = list(_by_member("", chain.from_iterable(lists)).items())
-    while pending:
-        path, values = pending.pop()
-        for kind, count in Counter(map(type, values)).items():
-            counts[path, _JSON_TYPES[kind]] += count
-            of_kind = (value for value in values if type(value) is kind)
-            if kind is dict:
-                pending += _by_member(f"{path}.", of_kind).items()
-            elif kind is list:
-                pending.append((f"{path}[]", list(chain.from_iterable(of_kind))))
-    # A JSON escape can spell half a surrogate pair, which UTF-8 cannot hold.
-    return [(path.encode(errors="replace").decode(), kind, n) for (path, kind), n in counts.items()]
-
-
-def _by_member(prefix: str, objects: Iterable[dict]) -> dict[str, list]:
-    """All values that the objects hold under each name."""
-    values = defaultdict(list)
-    for members in objects:
-        for name, value in members.items():
-            values[name].append(value)
-    return {prefix + name: held for name, held in values.items()}
+def _json_type() -> Column:
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    named = F.try_element_at(names, F.substring(F.schema_of_variant("value"), 1, 3))
+    return F.coalesce(named, F.lit("number"))
 
 
 def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

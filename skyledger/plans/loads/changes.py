@@ -30,7 +30,7 @@ from skyledger.schemas import (
     VELOCITY,
 )
 from skyledger.sources.tables import read_table
-from skyledger.workspace import materialize, new_folder, save
+from skyledger.workspace import materialize, output_path, save
 
 DEFAULT_CUTOFF = datetime(2024, 4, 1)
 
@@ -143,10 +143,12 @@ def upsert_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_counts(approaches, read_table(spark, data_dir, "approach_loads"))
 
 
-def approach_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def approach_version_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the history table of all approaches and return it as read back."""
     history = version_history(read_table(spark, data_dir, "approach_loads"))
-    return save(history, new_folder(spark, "history"))
+    return save(history, output_path(spark, folder, "history"))
 
 
 def table_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

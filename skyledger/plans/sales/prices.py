@@ -1,8 +1,8 @@
 """Prices of flats and terraced houses per area code.
 
 A sale belongs to every row of the code table whose name equals its street exactly, so repeated
-code rows multiply it. The pairs are never formed, though. Sales are first totalled per street
-and code rows counted per name, so a street with a third of all sales is one row in the join.
+code rows multiply it. The reports never form those pairs, though. Sales are first totalled per
+street and code rows counted per name, so a street with a third of all sales is one row in the join.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import plain_name
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.tables import named_view, read_table
+from skyledger.workspace import output_path, save
 
 REPORTED_TYPES = ("flat", "terraced")
 
@@ -41,6 +42,15 @@ def code_totals(streets: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def coded_sales(sales: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every pair of a reported sale and a code row of its street; equal pairs are not merged.
+
+    Nothing after this join needs its partitioning, so Spark splits a busy street among tasks.
+    """
+    pairs = reported_sales(sales).join(codes.select(F.col("name").alias("street"), "code"), "street")
+    return pairs.select("code", "sale_id", "sale_date", "type", "street", "price")
+
+
 def price_report(
     spark: SparkSession, sales_table: str, codes_table: str, types: Sequence[str] = REPORTED_TYPES
 ) -> DataFrame:
@@ -136,6 +146,12 @@ def total_price_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
         return price_report(spark, sales, codes)
 
 
+def coded_sales_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the sales behind each code's total as a table, and return it as read back."""
+    pairs = coded_sales(*_sales_and_codes(spark, data_dir))
+    return save(pairs, output_path(spark, folder, "coded_sales"))
+
+
 def code_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that the price report loses for want of a code, or counts several times."""
     return join_audit(*_sales_and_codes(spark, data_dir))

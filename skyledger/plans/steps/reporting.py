@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.joins import lookup_join
 from skyledger.plans.resorts.listings import distinct_listings, with_state_count
 from skyledger.plans.sales import prices
 from skyledger.sources.tables import read_table
@@ -29,10 +28,9 @@ def street_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of those sales with each code of its street, and how many times it counts there."""
-    codes = prices.street_codes(read_table(spark, data_dir, "area_codes"))
-    sales = flats_and_terraces(spark, data_dir).dropna(subset="street")
-    return lookup_join(sales.select("sale_id", "street", "price"), codes, ["street"])
+    """Each of those sales once for each code row of its street."""
+    sales, codes = (read_table(spark, data_dir, name) for name in ("price_paid", "area_codes"))
+    return prices.coded_sales(sales, codes).select("sale_id", "street", "price", "code")
 
 
 def code_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,2 @@
 -- uses: flats_and_terraces
-SELECT sale_id, street, price, code, copies
-FROM flats_and_terraces
-JOIN (SELECT name, code, count(*) AS copies FROM area_codes GROUP BY ALL) ON street = name
+SELECT sale_id, street, price, code FROM flats_and_terraces JOIN area_codes ON street = name

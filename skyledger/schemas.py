@@ -32,6 +32,9 @@ MAX_NAME_LENGTH = 256
 POSITION = "position"
 POSITION_TYPE = "struct<sent_at: timestamp_ntz, source_id: bigint, row_no: bigint>"
 
+# The dates that one request asks the feed for, both included.
+WINDOW = ("start_date", "end_date")
+
 INPUT_SCHEMAS = {
     "feed_responses": (
         "response_id bigint, fetched_at timestamp_ntz, start_date date, end_date date, "

@@ -8,7 +8,7 @@ The table takes one writer at a time.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +23,14 @@ from skyledger.schemas import (
     DATE,
     DISTANCE,
     ID,
+    KEY,
     POSITION,
     POSITION_TYPE,
 )
 from skyledger.session import session_settings
 from skyledger.sources.files import SPREAD_SMALL_WRITES
-from skyledger.workspace import SharedPath, TemporaryFolder, new_folder, save, unique_name
+from skyledger.sources.tables import table_path
+from skyledger.workspace import SharedPath, TemporaryFolder, cached, new_folder, save, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +38,21 @@ log = logging.getLogger(__name__)
 _STAGING = "_staging"
 _READY, _PUBLISHED, _KEEPS_POSITIONS = "_READY", "_PUBLISHED", "_KEEPS_POSITIONS"
 
+_LAYOUT = (DATE, DISTANCE, ID)
+
 _WRITE_SETTINGS = {
     # For a table that was created by other means, without this among its options.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     **SPREAD_SMALL_WRITES,
 }
 
+# A task that read several staged files would merge their ranges of distances.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "8g"}
+
+
+class UnfinishedUpsert(RuntimeError):
+    """Some dates of a table may hold an upsert's rows while others do not yet."""
+
 
 class ApproachStore(Protocol):
     """What a job needs of the table it loads, be it an ``ApproachTable`` or a ``DatabaseTable``."""
@@ -61,15 +72,21 @@ class ApproachStore(Protocol):
 
 @dataclass(frozen=True)
 class ApproachTable:
-    """A catalog table of approaches. Open it with ``create``."""
+    """A catalog table of approaches. Its writer gets it from ``create``, readers from ``open``."""
 
     spark: SparkSession
     name: str
     folder: SharedPath
-    original: DataFrame | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> "ApproachTable":
+        """Open the table for writing, which first finishes an upsert that was stopped."""
+        table = cls.open(spark, name, location)
+        table._finish_stopped_upsert()
+        return table
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, location: str) -> "ApproachTable":
         """Create the table unless it exists, keeping any rows that are already at ``location``.
 
         ``name`` may be qualified by a database.
@@ -94,18 +111,28 @@ class ApproachTable:
         return table
 
     @classmethod
-    def scratch(cls, spark: SparkSession, original: DataFrame | None = None) -> "ApproachTable":
-        """A new table in the shared workspace: empty, or a copy of the ``original`` rows.
+    def scratch(
+        cls, spark: SparkSession, first_rows: DataFrame | None = None, folder: str | None = None
+    ) -> "ApproachTable":
+        """A working table that starts as a full copy of ``first_rows``, one per key, or empty.
 
-        A date is only copied when an upsert first changes it, so trying out a day's load costs
-        that day and not the whole table. Until then the date is read from the original.
+        It is the ``asteroids`` table of the data folder ``folder``, where one that has rows already
+        is left as it is. Without a folder, it is a new table in the shared workspace.
         """
-        table = cls.create(spark, unique_name("approaches"), new_folder(spark, "approaches"))
-        return replace(table, original=original)
+        location = table_path(folder or new_folder(spark, "approaches"), "asteroids")
+        table = cls.create(spark, unique_name("approaches"), location)
+        if first_rows is not None and folder is None:
+            # Nobody else knows this table yet, so nobody can find it half written.
+            table._replace_dates(_clustered(first_rows))
+        elif first_rows is not None and table.read().isEmpty():
+            table.upsert(first_rows)
+        return table
 
     def read(self) -> DataFrame:
-        """The eight approach columns, as stored now."""
-        return self._rows().select(*APPROACH_COLUMNS)
+        """The eight approach columns, as stored now. Half of an upsert is never returned."""
+        if self._unpublished():
+            raise UnfinishedUpsert(f"an upsert into {self.name} is running, or must be run again")
+        return self.spark.table(self.name).select(*APPROACH_COLUMNS)
 
     def read_range(self, dates: Range, distances: Range) -> DataFrame:
         """The rows within both ranges, read from the few files that can hold them."""
@@ -123,71 +150,70 @@ class ApproachTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and overwrite known ones, nulls included; the last position wins.
 
-        Only the dates in ``rows`` are read and rewritten. ``rows`` is evaluated twice. A row that
+        Only the dates in ``rows`` are read and rewritten, and ``rows`` is evaluated once. A row that
         breaks the table's constraints raises ``ValueError`` before anything is written.
 
-        Swapping a date's folder is not atomic, so the merged dates are first written in full to a
-        staging folder. If the job stops while swapping, the next upsert finishes from there. A
-        load that only adds date folders has nothing to lose, and is written once.
+        Swapping date folders is not atomic, so the merged dates are first written in full to a
+        staging folder. If the job stops while swapping, ``read`` refuses the table until the next
+        writer has finished from there.
         """
         self._finish_stopped_upsert()
-        breach = F.count_if(has_null_key() | has_long_name()).alias("breaches")
-        per_date = rows.groupBy(F.col(DATE).cast("string").alias("day")).agg(breach).collect()
-        if breaches := sum(row.breaches for row in per_date):
-            raise ValueError(f"{breaches} rows have a null key or too long a name for {self.name}")
-        if not per_date:
-            return
-
-        days = {row.day for row in per_date}
-        stored = self._rows().where(is_any_day(DATE, days))
         now = F.struct(F.localtimestamp(), F.lit(0), F.lit(0)).cast(POSITION_TYPE).alias(POSITION)
         incoming = rows.select(*APPROACH_COLUMNS, POSITION if POSITION in rows.columns else now)
-        merged = latest_per_key(stored.unionByName(incoming, allowMissingColumns=True))
-        if days.isdisjoint(self._written_days()):
-            self._replace_dates(merged)
-        else:
-            self._stage_and_publish(merged.select(*stored.columns))
-        log.info("upserted %d dates of %s", len(days), self.name)
-
-    def _rows(self) -> DataFrame:
-        own = self.spark.table(self.name)
-        if self.original is None:
-            return own
-        written = is_any_day(DATE, self._written_days())
-        unchanged = self.original.select(*APPROACH_COLUMNS).where(~written)
-        return own.where(written).unionByName(unchanged, allowMissingColumns=True)
-
-    def _written_days(self) -> set[str]:
-        listing = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": self.name})
-        return {row.partition.removeprefix(f"{DATE}=") for row in listing.collect()}
-
-    def _stage_and_publish(self, rows: DataFrame) -> None:
-        staging = TemporaryFolder(self.folder / _STAGING, "upsert")
-        save(rows, str(staging.path))
+        with cached(incoming):
+            if not (days := self._checked_days(incoming)):
+                return
+            staging = TemporaryFolder(self.folder / _STAGING, "upsert")
+            with session_settings(self.spark, SPREAD_SMALL_WRITES):
+                save(_clustered(self._merged(incoming, days)), str(staging.path))
         (staging.path / _READY).touch()
         self._publish(staging.path)
         # The marker goes first, so that a folder that is only half removed is never published.
         staging.remove(first=_READY)
+        log.info("upserted %d dates of %s", len(days), self.name)
+
+    def _checked_days(self, incoming: DataFrame) -> set[str]:
+        breach = F.count_if(has_null_key() | has_long_name()).alias("breaches")
+        per_date = incoming.groupBy(F.col(DATE).cast("string").alias("day")).agg(breach).collect()
+        if breaches := sum(row.breaches for row in per_date):
+            raise ValueError(f"{breaches} rows have a null key or too long a name for {self.name}")
+        return {row.day for row in per_date}
+
+    def _merged(self, incoming: DataFrame, days: set[str]) -> DataFrame:
+        """All rows of ``days`` after the upsert. A small batch filters the stored rows in place."""
+        stored = self.spark.table(self.name).where(is_any_day(DATE, days))
+        keys = incoming.select(*KEY).distinct()
+        if POSITION in stored.columns:
+            incoming = incoming.unionByName(stored.join(keys, list(KEY), "left_semi"))
+        untouched = stored.join(keys, list(KEY), "left_anti")
+        return untouched.unionByName(latest_per_key(incoming).select(*stored.columns))
+
+    def _unpublished(self) -> list[SharedPath]:
+        staged = (self.folder / _STAGING / name for name in (self.folder / _STAGING).children())
+        ready = (staging for staging in staged if (staging / _READY).exists())
+        return [staging for staging in ready if not (staging / _PUBLISHED).exists()]
 
     def _finish_stopped_upsert(self) -> None:
-        for name in (self.folder / _STAGING).children():
-            staging = self.folder / _STAGING / name
-            if (staging / _READY).exists() and not (staging / _PUBLISHED).exists():
-                self._publish(staging)
-                log.warning("finished a stopped upsert; %s is no longer needed", staging)
+        for staging in self._unpublished():
+            self._publish(staging)
+            log.warning("finished a stopped upsert; %s is no longer needed", staging)
 
     def _publish(self, staging: SharedPath) -> None:
-        schema = self.spark.table(self.name).schema
-        self._replace_dates(self.spark.read.schema(schema).parquet(str(staging)))
+        """Copy the staged files, which have the table's layout already, without a shuffle."""
+        staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(str(staging))
+        with session_settings(self.spark, _ONE_FILE_PER_TASK):
+            self._replace_dates(staged.sortWithinPartitions(*_LAYOUT))
         (staging / _PUBLISHED).touch()
 
     def _replace_dates(self, rows: DataFrame) -> None:
-        # Ranges, unlike hashes of the date, spread a date with many rows over many tasks.
-        layout = (DATE, DISTANCE, ID)
         in_table_order = rows.select(*self.spark.table(self.name).columns)
-        clustered = in_table_order.repartitionByRange(*layout).sortWithinPartitions(*layout)
         with session_settings(self.spark, _WRITE_SETTINGS):
-            clustered.write.insertInto(self.name, overwrite=True)
+            in_table_order.write.insertInto(self.name, overwrite=True)
+
+
+def _clustered(rows: DataFrame) -> DataFrame:
+    # Ranges, unlike hashes of the date, spread a date with many rows over many tasks.
+    return rows.repartitionByRange(*_LAYOUT).sortWithinPartitions(*_LAYOUT)
 
 
 def _location_of(spark: SparkSession, name: str) -> str | None:

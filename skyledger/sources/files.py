@@ -6,7 +6,7 @@ leaves the rest of ``output_dir`` alone.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_lines import QUOTING
@@ -27,6 +27,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": DATE_FORMAT,
 }
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "header": "true", "lineSep": "\n", "multiLine": "true"}
 
 # Names may hold line breaks, so a reader cannot split a file. This keeps each near 100 MB.
 ROWS_PER_CSV_FILE = 1_000_000
@@ -37,17 +38,22 @@ SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 
 def write_csv(rows: DataFrame, output_dir: str) -> None:
     """Replace the ``export``. Null, NaN and the empty name become empty fields."""
-    blanked = {measure: nan_to_null(measure) for measure in MEASURES}
-    blanked[NAME] = F.nullif(F.col(NAME), F.lit(""))
-    writer = rows.select(*APPROACH_COLUMNS).withColumns(blanked).write.mode("overwrite")
+    writer = rows.select(*exported_columns()).write.mode("overwrite")
     writer = writer.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE)
     writer.csv(f"{output_dir}/export", header=True, lineSep="\n")
 
 
+def exported_columns() -> list[Column]:
+    """The eight approach columns, with null for what a CSV field cannot tell from it."""
+    blanked = {measure: nan_to_null(measure) for measure in MEASURES}
+    blanked[NAME] = F.nullif(F.col(NAME), F.lit(""))
+    return [blanked.get(name, F.col(name)).alias(name) for name in APPROACH_COLUMNS]
+
+
 def read_csv(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read an export. A damaged line fails the read; ``plans.etl.archives`` sets them aside."""
-    reader = spark.read.schema(APPROACH_SCHEMA).options(**CSV_OPTIONS, mode="FAILFAST")
-    return reader.csv(f"{output_dir}/export", header=True, lineSep="\n", multiLine=True)
+    reader = spark.read.schema(APPROACH_SCHEMA).options(**CSV_READ_OPTIONS, mode="FAILFAST")
+    return reader.csv(f"{output_dir}/export")
 
 
 def write_snapshots(responses: DataFrame, output_dir: str) -> None:
@@ -56,6 +62,11 @@ def write_snapshots(responses: DataFrame, output_dir: str) -> None:
     A line is ``{"response_id": ..., "snapshot": <date map>}``. The date map is not validated and
     keeps all its fields, so that a replay can still use those that flattening discards.
     """
+    snapshot_lines(responses).write.mode("overwrite").text(f"{output_dir}/snapshot")
+
+
+def snapshot_lines(responses: DataFrame, *carried: Column) -> DataFrame:
+    """The ``line`` of each response that has a date map."""
     line = F.concat(
         F.lit('{"response_id":'),
         F.col("response_id").cast("string"),
@@ -64,8 +75,7 @@ def write_snapshots(responses: DataFrame, output_dir: str) -> None:
         F.lit("}"),
     )
     # Filtering for non-null lines instead would parse each body a second time.
-    lines = responses.select(F.explode(F.array_compact(F.array(line))))
-    lines.write.mode("overwrite").text(f"{output_dir}/snapshot")
+    return responses.select(F.explode(F.array_compact(F.array(line))).alias("line"), *carried)
 
 
 def read_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:

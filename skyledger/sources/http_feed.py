@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import LOOKBACK_DAYS, local_time, lookback_start
-from skyledger.schemas import INPUT_SCHEMAS
+from skyledger.schemas import INPUT_SCHEMAS, WINDOW
 from skyledger.workspace import SharedPath
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REDACTED = "REDACTED"
 
+_OK = HTTPStatus.OK.value
+
 # A shorter key could occur in the data by chance, so it is only redacted where it is named.
 _DISTINCTIVE_KEY_LENGTH = 16
 
@@ -48,6 +50,10 @@ _ANSWER_ARROW_SCHEMA = pa.schema(
 )
 
 
+class FetchFailed(RuntimeError):
+    """The feed has not given a well-formed answer for a window."""
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The default transport. An error status is an answer like any other."""
     try:
@@ -119,17 +125,18 @@ def land_windows(
     (since ``fresh_since``, if given) is not asked for again, so a rerun only fills the gaps. The
     answers of a task that is lost or retried are never committed, so none lands twice.
     """
-    spark = windows.sparkSession
-    reader = spark.read.schema(INPUT_SCHEMAS["feed_responses"])
-    wanted = windows.select(F.col("start_date").cast("date"), F.col("end_date").cast("date"))
-    wanted, first_id = wanted.dropna().distinct(), 0
-    if SharedPath(spark, landing).exists():
-        landed = reader.parquet(landing)
-        answered = landed.where(F.col("http_status") == HTTPStatus.OK.value)
-        if fresh_since:
-            answered = answered.where(F.col("fetched_at") >= local_time(fresh_since))
-        wanted = wanted.subtract(answered.select(*wanted.columns).distinct())
-        first_id = landed.agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).first()[0]
+    answered = _landed(windows.sparkSession, landing).where(F.col("http_status") == _OK)
+    if fresh_since:
+        answered = answered.where(F.col("fetched_at") >= local_time(fresh_since))
+    fetch_windows(distinct_windows(windows).subtract(distinct_windows(answered)), endpoint, landing)
+    return _landed(windows.sparkSession, landing)
+
+
+def fetch_windows(windows: DataFrame, endpoint: FeedEndpoint, landing: str) -> DataFrame:
+    """Ask for every window, answered before or not. Append to ``landing`` and return what is new."""
+    spark, wanted = windows.sparkSession, distinct_windows(windows)
+    next_id = F.coalesce(F.max("response_id") + 1, F.lit(0))
+    first_id = _landed(spark, landing).agg(next_id).first()[0]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +147,18 @@ def land_windows(
     fetched = wanted.repartition(endpoint.parallel_requests).mapInArrow(fetch, _ANSWER_SCHEMA)
     response_id = (F.monotonically_increasing_id() + first_id).alias("response_id")
     fetched.select(response_id, "*").write.mode("append").parquet(landing)
-    return reader.parquet(landing)
+    return _landed(spark, landing).where(F.col("response_id") >= first_id)
+
+
+def distinct_windows(rows: DataFrame) -> DataFrame:
+    """Each pair of ``start_date`` and ``end_date`` once."""
+    return rows.select(*(F.col(bound).cast("date") for bound in WINDOW)).dropna().distinct()
+
+
+def _landed(spark: SparkSession, landing: str) -> DataFrame:
+    if not SharedPath(spark, landing).exists():
+        return spark.createDataFrame([], INPUT_SCHEMAS["feed_responses"])
+    return spark.read.schema(INPUT_SCHEMAS["feed_responses"]).parquet(landing)
 
 
 def _worth_retrying(status: int | None) -> bool:

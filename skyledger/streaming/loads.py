@@ -11,10 +11,11 @@ from skyledger.operators.loads import LOAD_ORDER, has_null_key, load_position
 from skyledger.schemas import DATE, DISTANCE, HAZARDOUS, KEY, NAME
 from skyledger.sources.files import write_by_date
 from skyledger.sources.tables import stream_table
-from skyledger.streaming.runs import next_update, update_aggregate
-from skyledger.workspace import new_folder, save
+from skyledger.streaming.runs import Update, next_update, update_aggregate
+from skyledger.workspace import materialize, new_folder, save
 
 _WATCHED_COLUMNS = (NAME, DISTANCE, "loaded_at")
+_BITS = ("seen", "hazardous")
 
 
 def track_date_metrics(loads: DataFrame, folder: str) -> DataFrame:
@@ -30,28 +31,49 @@ def track_load_windows(loads: DataFrame, folder: str, days: int = LOOKBACK_DAYS
     A row that is sent again counts once, however much later it comes. The stream remembers rows
     as bits, in one word per 64 consecutive rows of a batch. Setting a bit twice changes nothing,
     and unlike ``dropDuplicates`` this needs no state entry per row and combines before the shuffle.
+
+    A run reads only the words that have changed, and totals only their days again.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("row_no", F.lit(64)))
-    midnight = F.col("loaded_at").cast("date").cast("timestamp_ntz").alias("midnight")
-    words = loads.groupBy(midnight, "batch_id", F.floor(F.col("row_no") / 64).alias("word")).agg(
+    day, word = F.col("loaded_at").cast("date"), F.floor(F.col("row_no") / 64)
+    words = loads.groupBy(day.alias("day"), "batch_id", word.alias("word")).agg(
         F.bit_or(bit).alias("seen"),
         F.bit_or(F.when(F.col(HAZARDOUS), bit).otherwise(0)).alias("hazardous"),
         F.min(finite(DISTANCE)).alias("closest_km"),
     )
-    windows = (
-        update_aggregate(words, folder, many_keys=True)
-        .groupBy(F.window("midnight", f"{days} days", "1 day"))
-        .agg(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.sum(F.bit_count("seen")).alias("row_count"),
-            F.sum(F.bit_count("hazardous")).alias("potentially_hazardous_count"),
-            F.min("closest_km").alias("closest_km"),
-        )
+    with next_update(words, folder, edition="days") as update:
+        totals = _publish_days(update, folder)
+    windows = totals.groupBy(F.window(F.col("day").cast("timestamp_ntz"), f"{days} days", "1 day")).agg(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.sum("seen").alias("row_count"),
+        F.sum("hazardous").alias("potentially_hazardous_count"),
+        F.min("closest_km").alias("closest_km"),
     )
     return save(windows.drop("window"), f"{folder}/result")
 
 
+def _publish_days(update: Update, folder: str) -> DataFrame:
+    """Merge changed words into those of their days, and return the totals of all days."""
+    spark, words_path, days_path = update.rows.sparkSession, f"{folder}/words", f"{folder}/days"
+    words, closest = materialize(update.rows, "changed_words"), F.min("closest_km").alias("closest_km")
+    if not update.complete:
+        changed = is_any_day("day", _days_of(words, "day"))
+        both = words.unionByName(spark.read.schema(words.schema).parquet(words_path).where(changed))
+        bits = (F.bit_or(name).alias(name) for name in _BITS)
+        words = materialize(both.groupBy("day", "batch_id", "word").agg(*bits, closest), "words")
+    totals = words.groupBy("day").agg(*(F.sum(F.bit_count(n)).alias(n) for n in _BITS), closest)
+    if not update.complete:
+        unchanged = spark.read.schema(totals.schema).parquet(days_path).where(~changed)
+        totals = materialize(totals.union(unchanged), "days")
+    write_by_date(words, "day", words_path, keep_other_dates=not update.complete)
+    return save(totals, days_path)
+
+
+def _days_of(rows: DataFrame, column: str) -> list[str]:
+    return [day for (day,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+
+
 def track_range(loads: DataFrame, folder: str, distances: Range = WATCHED_DISTANCES) -> DataFrame:
     """The approaches whose latest row lies within ``distances``.
 
@@ -76,9 +98,8 @@ def track_range(loads: DataFrame, folder: str, distances: Range = WATCHED_DISTAN
 
 def _changed_dates(published: DataFrame, changed: DataFrame) -> DataFrame:
     """The new entries of each date with a change. Withdrawn ones keep a date from being skipped."""
-    days = [day for (day,) in changed.select(F.col(DATE).cast("string")).distinct().collect()]
     entry = F.struct(*_WATCHED_COLUMNS, "listed")
-    listed = published.where(F.col("listed") & is_any_day(DATE, days))
+    listed = published.where(F.col("listed") & is_any_day(DATE, _days_of(changed, DATE)))
     old, new = listed.select(*KEY, entry.alias("old")), changed.select(*KEY, entry.alias("new"))
     pairs = old.join(new, list(KEY), "full").where(F.isnotnull("old") | F.col("new.listed"))
     return pairs.withColumn("entry", F.coalesce("new", "old")).select(*KEY, "entry.*")

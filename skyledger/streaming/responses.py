@@ -43,11 +43,11 @@ def land_rows(responses: DataFrame, folder: str) -> DataFrame:
     return append_to_table(rows.select(*columns), folder, partition_by="status")
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream all responses into a copy of the stored table and return it as read back."""
-    table = ApproachTable.scratch(spark, read_table(spark, data_dir, "asteroids"))
+    table = ApproachTable.scratch(spark, read_table(spark, data_dir, "asteroids"), folder)
     responses = stream_documents(spark, data_dir, "feed_responses")
-    refresh_table(responses, table, new_folder(spark, "refresh"))
+    refresh_table(responses, table, folder or new_folder(spark, "refresh"))
     return table.read()
 
 

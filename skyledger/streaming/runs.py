@@ -125,6 +125,9 @@ def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
 def _named_like(aggregate: DataFrame, state: DataFrame) -> DataFrame:
     fields, key_count = aggregate.schema.toNullable().fields, len(state.schema["key"].dataType)
     # The state names a value after its function, so names can repeat. Casts go by position.
+    stored = [*state.schema["key"].dataType, *state.schema["value"].dataType]
+    if [f.dataType.simpleString() for f in stored] != [f.dataType.simpleString() for f in fields]:
+        raise ValueError(f"the stream's state is not laid out like {aggregate.schema.simpleString()}")
     named = state.select(
         F.col("key").cast(StructType(fields[:key_count])),
         F.col("value").cast(StructType(fields[key_count:])),

@@ -1,21 +1,28 @@
 """The price report, kept current as sales stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.plans.sales.prices import code_totals, street_totals
+from skyledger.plans.sales.prices import code_totals, reported_sales, street_totals
 from skyledger.sources.tables import read_table, stream_table
-from skyledger.streaming.runs import update_aggregate
+from skyledger.streaming.runs import next_delivery
 from skyledger.workspace import new_folder, save
 
 
 def track_price_totals(sales: DataFrame, codes: DataFrame, folder: str) -> DataFrame:
     """Publish each code's pair count and total price so far at ``<folder>/result``.
 
-    The running totals are per street and the codes are joined afterwards. Joining each sale in
-    the stream would send a busy street through one task, and the codes are too many to broadcast.
+    A run reads its own delivery and the previous totals, one row per code, whatever the history.
+    Each delivery's totals are kept under its number, so one that is given again is not added twice.
     """
-    streets = update_aggregate(street_totals(sales), folder, many_keys=True)
-    return save(code_totals(streets, codes), f"{folder}/result")
+    with next_delivery(reported_sales(sales).select("street", "price", "type"), folder) as delivery:
+        totals = code_totals(street_totals(delivery.new_rows), codes)
+        if delivery.number:
+            reader = sales.sparkSession.read.schema(totals.schema)
+            both = totals.union(reader.parquet(f"{folder}/totals/{delivery.number - 1}"))
+            totals = both.groupBy("code").agg(*(F.sum(c).alias(c) for c in totals.columns[1:]))
+        totals = save(totals, f"{folder}/totals/{delivery.number}")
+    return save(totals, f"{folder}/result")
 
 
 def stream_price_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

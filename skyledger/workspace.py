@@ -2,12 +2,16 @@
 
 import copy
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOCAL_FOLDER_LOCK = threading.Lock()
+
 
 class SharedPath:
     """A path on any file system that the session can reach (HDFS, an object store, a mount)."""
@@ -71,13 +75,19 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-        root = context.getCheckpointDir()
+        with _LOCAL_FOLDER_LOCK:
+            root = _local_folder().name
     return f"{root.rstrip('/')}/skyledger"
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for shared storage where all tasks run in this process. It goes when that ends."""
+    return tempfile.TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True)
+
+
 def unique_name(label: str) -> str:
     """A name for a table, view or folder that no other run uses."""
     return f"{label}_{uuid.uuid4().hex}"
@@ -88,6 +98,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{unique_name(label)}"
 
 
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where an output goes: to ``name`` in the caller's folder, or without one to a new place."""
+    return f"{folder}/{name}" if folder else new_folder(spark, name)
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return that table."""
     rows.write.mode("overwrite").parquet(path)

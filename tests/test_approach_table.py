@@ -10,14 +10,19 @@ import pytest
 from skyledger.functions.ranges import Range
 from skyledger.operators.loads import with_position
 from skyledger.plans.etl.archives import replay_snapshots, restore_table
-from skyledger.plans.etl.backfill import run_backfill
-from skyledger.plans.etl.daily import run_daily
-from skyledger.plans.etl.table_loads import load_batches, store_approaches
+from skyledger.plans.etl.backfill import etl_backfill, run_backfill
+from skyledger.plans.etl.daily import daily_etl_run, run_daily
+from skyledger.plans.etl.fetch_runs import fetch_and_load
+from skyledger.plans.etl.table_loads import keyed_upsert, load_batches, store_approaches
 from skyledger.plans.loads.changes import table_as_of, table_changes_since
 from skyledger.session import session_settings
-from skyledger.sources.approach_table import ApproachTable
+from skyledger.sources.approach_table import ApproachTable, UnfinishedUpsert
 from skyledger.sources.files import read_csv, read_snapshots
+from skyledger.sources.http_feed import FetchFailed
+from skyledger.sources.tables import read_table
+from skyledger.streaming.responses import incremental_refresh
 from skyledger.workspace import unique_name
+from tests.awkward_tables import write_tables
 from tests.helpers import (
     approach,
     assert_matches_sql,
@@ -87,31 +92,55 @@ def test_a_stop_between_removing_and_replacing_a_date_loses_nothing(
     assert_same_rows(stored.read(), [approach(1, "new"), *STORED[1:]])
 
 
-def test_a_stopped_load_of_new_dates_is_completed_by_running_it_again(spark, stored, monkeypatch):
-    replace_dates = ApproachTable._replace_dates
+@pytest.mark.parametrize("first_day", [0, 5], ids=["known dates", "new dates"])
+def test_a_stop_between_two_dates_is_never_read(spark, stored, monkeypatch, first_day):
+    replace_dates, days = ApproachTable._replace_dates, [day(first_day), day(first_day + 1)]
 
     def stop_halfway(self, rows):
-        replace_dates(self, rows.where(rows.searching_date == day(5)))
+        replace_dates(self, rows.where(rows.searching_date == days[0]))
         raise Stopped
 
-    rows = batch(spark, load(1, 0, on=day(5)), load(1, 1, on=day(6)))
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(ApproachTable, "_replace_dates", stop_halfway)
-        stored.upsert(rows)
-    stored.upsert(rows)
-    assert_same_rows(stored.read(), [*STORED, approach(on=day(5)), approach(on=day(6))])
+        stored.upsert(batch(spark, *(load(1, n, id=9, on=on) for n, on in enumerate(days))))
+    with pytest.raises(UnfinishedUpsert):
+        ApproachTable.open(spark, unique_name("reader"), str(stored.folder)).read()
+    writer = ApproachTable.create(spark, unique_name("writer"), str(stored.folder))
+    assert_same_rows(writer.read(), [*STORED, *(approach(9, on=on) for on in days)])
 
 
-def test_a_copy_writes_only_the_dates_it_changes_and_leaves_the_original_alone(spark, stored):
-    copy = ApproachTable.scratch(spark, stored.read())
-    assert_same_rows(copy.read(), STORED)
-    assert copy.folder.children() == []
+def test_upsert_evaluates_its_rows_once(spark, stored):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            evaluations.add(len(rows))
+            yield rows
+
+    rows = table(spark, "asteroids", [approach(1, "new"), approach(on=date.min)])
+    stored.upsert(rows.mapInArrow(counted, rows.schema))
+    assert evaluations.value == 2
+    assert_same_rows(stored.read(), [approach(1, "new"), approach(on=date.min), *STORED[1:]])
+
 
+@pytest.mark.parametrize(
+    "job", [keyed_upsert, daily_etl_run, etl_backfill, incremental_refresh, fetch_and_load]
+)
+def test_a_table_job_leaves_every_row_in_the_table_it_writes(spark, tmp_path, job):
+    tables = {
+        "asteroids": STORED,
+        "approach_loads": [load(1, 0, name="new")],
+        "feed_responses": [response(1, {day(0): [listed(1, "new")]})],
+    }
+    job(spark, write_tables(tmp_path, tables), folder=f"{tmp_path}/out")
+    written = read_table(spark, f"{tmp_path}/out", "asteroids")
+    assert_same_rows(written, [approach(1, "new"), *STORED[1:]])
+
+
+def test_a_copy_holds_all_rows_itself_and_leaves_the_original_alone(spark, stored):
+    copy = ApproachTable.scratch(spark, stored.read())
     copy.upsert(batch(spark, load(1, 0, name="new")))
-    copy.upsert(batch(spark, load(2, 0, id=3), load(2, 1, on=date.min)))
-    added = [approach(3), approach(on=date.min)]
-    assert_same_rows(copy.read(), [approach(1, "new"), *STORED[1:], *added])
-    assert f"searching_date={day(1)}" not in copy.folder.children()
+    assert_same_rows(spark.read.parquet(str(copy.folder)), [approach(1, "new"), *STORED[1:]])
     assert_same_rows(stored.read(), STORED)
 
 
@@ -169,6 +198,10 @@ def test_daily_run_takes_its_window_and_distances_as_parameters(spark, stored, t
     result = run_daily(responses, stored, str(tmp_path / "out"), day(2), 1, Range(0, 10))
     assert_same_rows(result.names, [("near",)])
 
+    with pytest.raises(FetchFailed):
+        run_daily(responses, stored, str(tmp_path / "out"), day(3))
+    assert read_csv(spark, str(tmp_path / "out")).first().name == "near"
+
 
 def test_a_repeated_backfill_reports_against_the_original_table(spark, stored, tmp_path):
     responses = [
@@ -183,6 +216,8 @@ def test_a_repeated_backfill_reports_against_the_original_table(spark, stored, t
         assert_same_rows(counts, [(2, 3), (3, 2), (4, None), (1, 2)])
         moved = [approach(1, km=1.0), approach(2, km=1.0)]
         assert_same_rows(stored.read(), [*moved, approach(9), STORED[2]])
+    with pytest.raises(ValueError, match="other distances"):
+        run_backfill(table(spark, "feed_responses", []), stored, f"{tmp_path}/out", Range(0, 1))
 
 
 def test_replay_reports_the_snapshots_that_load_nothing(spark, tmp_path):

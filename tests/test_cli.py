@@ -7,11 +7,12 @@ from functools import partial
 import pytest
 
 from skyledger import cli
+from skyledger.functions.csv_lines import HEADER
 from skyledger.sources.database import embedded_database
 from skyledger.sources.http_feed import FeedEndpoint
 from skyledger.sources.tables import read_table
 from skyledger.workspace import unique_name
-from tests.helpers import assert_matches_sql, assert_same_rows, listed
+from tests.helpers import DAY, approach, assert_matches_sql, assert_same_rows, body, day, listed
 
 
 def run(line):
@@ -117,3 +118,35 @@ def test_list_says_what_each_job_does(capsys):
     run("list")
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(cli.all_jobs()) and all(len(line.split()) > 3 for line in lines)
+
+
+def test_one_command_fetches_again_and_a_failed_fetch_keeps_the_files(spark, tmp_path, monkeypatch):
+    def run_against(text):
+        endpoint = partial(FeedEndpoint, transport=lambda url, timeout: (200, text))
+        monkeypatch.setattr(cli, "FeedEndpoint", endpoint)
+        places = f"--data {tmp_path} --location {tmp_path}/table --output {tmp_path}/out"
+        run(f"run --url https://feed.invalid --table {table} {places} --run-date 2024-04-26")
+
+    def written(kind):
+        (path,) = (tmp_path / "out" / kind / "window=2024-04-23_2024-04-26").glob("part-*")
+        return path.read_text()
+
+    table = unique_name("sky")
+    monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up")
+    run_against(body({DAY: [listed(1, "first"), listed(2)]}))
+    run_against(body({day(1): [], DAY: [listed(1, 'a "b",\nc')]}))
+    with pytest.raises(SystemExit, match="1 runs got no well-formed answer"):
+        run_against("<html>")
+    assert written("export") == f'{HEADER}\n1,"a ""b"",\nc",false,0.1,0.2,10.0,3.0E7,{DAY}\n'
+    assert json.loads(written("snapshot"))["snapshot"][str(DAY)] == [listed(1, 'a "b",\nc')]
+    assert_same_rows(spark.table(table), [approach(1, 'a "b",\nc'), approach(2)])
+    run_against(body({}))
+    assert written("export") == f"{HEADER}\n"
+
+
+def test_a_report_is_always_written_whole(spark, tmp_path, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "RESULTS_FOLDER", str(tmp_path))
+    run(f"report stored_names --data {awkward_dir}")
+    rows, (folder,) = read_table(spark, awkward_dir, "asteroids").count(), tmp_path.iterdir()
+    assert spark.read.parquet(str(folder)).count() == rows > 20
+    assert f"all {rows} rows are in file:{folder}" in capsys.readouterr().out

@@ -128,6 +128,27 @@ def test_later_approaches_of_any_type_keep_their_rows_and_spoil_nothing(spark):
     ]
 
 
+def test_a_later_approach_changes_neither_escapes_nor_rare_characters(spark):
+    name = '\ufdd0["x"]\ufdd0'
+    odd = listed("71", name, close_approach_data=[*listed()["close_approach_data"], 7])
+    text = body({DAY: [odd]}).replace('"71"', '"\\u00371"').replace('"near', '"\\u006eear')
+    assert [(row.id, row.name) for row in flatten(responses_of(spark, [text])).collect()] == [
+        (71, name)
+    ]
+
+
+def test_snapshots_keep_huge_numbers_and_follow_escaped_and_repeated_keys(spark):
+    huge = GOOD.replace("0.2", "1e999").replace('"a"', '"{ \\"}, :"')
+    texts = [
+        GOOD.replace('"near', '"\\u006eear'),
+        huge,
+        f'{{"near_earth_objects": {{}},\n {huge[1:-1]}, "after": [{{"a": "-Infinity"}}, 2]}}',
+    ]
+    found = responses_of(spark, texts).select("response_id", date_map_text(F.col("body")))
+    for case, snapshot in found.collect():
+        assert json.loads(snapshot) == json.loads(texts[case])["near_earth_objects"]
+
+
 def test_the_first_listed_of_equally_large_objects_is_named(spark):
     newest_first = {
         day(1): [listed(9, "unknown size", large="NaN", speed=0), listed(8, "first", large=2)],
@@ -176,6 +197,14 @@ def test_inventory_walks_unknown_members_and_takes_the_last_of_two(spark):
     }
 
 
+def test_inventory_reaches_any_depth(spark):
+    deep = json.loads("[" * 10 + "true" + "]" * 10)
+    found = field_inventory(responses_of(spark, [body({DAY: [listed(z=deep)] * 2})])).collect()
+    assert {tuple(row)[:3] for row in found if row.path.startswith("z")} == {
+        ("z" + "[]" * depth, "boolean" if depth == 10 else "array", 2) for depth in range(11)
+    }
+
+
 def member(value, *path):
     for name in path:
         value = value.get(name) if isinstance(value, dict) else None

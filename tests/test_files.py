@@ -9,10 +9,11 @@ from datetime import date
 
 from skyledger.functions.csv_lines import HEADER
 from skyledger.plans.etl import archives, exports
-from skyledger.plans.feed.extraction import flatten
+from skyledger.plans.feed.extraction import feed_flatten, flatten
 from skyledger.schemas import APPROACH_COLUMNS
 from skyledger.sources.files import read_csv, read_snapshots, write_csv, write_snapshots
 from skyledger.sources.tables import read_table
+from tests.awkward_tables import write_tables
 from tests.helpers import (
     DAY,
     INF,
@@ -124,11 +125,9 @@ def test_a_batch_of_several_fragments_keeps_its_order_and_drops_resent_rows(spar
 
 def read_line(line):
     """A line's status and approach columns, found with Python's own CSV reader."""
-    try:
-        [fields] = csv.reader([line], strict=True)
-    except csv.Error:
-        fields = []
-    if len(fields) != 8:
+    # An unclosed quote swallows the next line.
+    fields, *next_line = csv.reader([line, "next"])
+    if len(fields) != 8 or not next_line:
         return ("bad_shape", *[None] * 8)
     id, name, flag, *measures, on = fields
     numeric = ",".join([id, *measures, on])
@@ -190,3 +189,37 @@ def test_damaged_lines_are_quarantined_with_their_place_and_text(spark, tmp_path
     )
     assert_same_rows(imported, [(9, NOON, 2, "ok", 1, "a\rb", *[None] * 5, DAY)])
     assert_same_rows(damaged, [(9, NOON, 4, "bad_shape", "2,cut")])
+
+
+def test_text_after_a_closing_quote_belongs_to_the_field(spark):
+    files = table(spark, "export_files", [(1, NOON, f'1,"a,b"c,True,1,2,3,4,{DAY}')])
+    assert approach_values(archives.parse_exports(files)) == [(1, "a,bc", True, 1, 2, 3, 4, DAY)]
+
+
+def test_a_second_export_to_a_folder_replaces_the_first(spark, awkward_dir, empty_dir, tmp_path):
+    folder = str(tmp_path)
+    exports.csv_export(spark, awkward_dir, folder)
+    flat = feed_flatten(spark, awkward_dir, folder).select("id", "searching_date").collect()
+    assert flat
+    assert_same_rows(read_csv(spark, folder).select("id", "searching_date"), flat)
+    assert not exports.raw_snapshot_export(spark, awkward_dir, folder).isEmpty()
+    exports.raw_snapshot_export(spark, empty_dir, folder)
+    assert read_snapshots(spark, folder).isEmpty()
+
+
+def test_a_large_batch_is_written_in_pages_and_returned_whole(spark, tmp_path, monkeypatch):
+    def ids(text):
+        return [int(entry["id"]) for entry in json.loads(text)["near_earth_objects"][str(DAY)]]
+
+    monkeypatch.setattr(exports, "ROWS_PER_WRITTEN_DOCUMENT", 2)
+    data_dir = write_tables(tmp_path, {"approach_loads": [load(1, n, id=n) for n in range(5)]})
+    (whole,) = exports.nest_approaches_to_feed(spark, data_dir, f"{tmp_path}/out").collect()
+    written = spark.read.text(f"{tmp_path}/out/documents").collect()
+    assert sorted(ids(row.value) for row in written) == [[0, 1], [2, 3], [4]]
+    assert ids(whole.body) == [0, 1, 2, 3, 4]
+
+
+def test_a_number_beyond_the_doubles_survives_in_a_written_snapshot(spark, tmp_path):
+    text = '{"near_earth_objects": {"x": [1e999]}}'
+    write_snapshots(table(spark, "feed_responses", [response(1, text)]), str(tmp_path))
+    assert json.loads(read_snapshots(spark, str(tmp_path)).first().snapshot) == {"x": [INF]}

@@ -50,6 +50,14 @@ def test_without_both_classes_the_probability_is_the_training_share(spark, flags
     assert scored.first().hazard_probability == share
 
 
+def test_separable_rows_with_few_distinct_measures_are_separated(spark):
+    rows = [approach(n, flag=n % 8 >= 4, large=1.0 + n % 8) for n in range(4000)]
+    approaches = table(spark, "asteroids", rows)
+    scored = models.hazard_probabilities(approaches, approaches).toPandas()
+    chances = scored.groupby(HAZARDOUS).hazard_probability
+    assert chances.max()[False] < 0.5 < chances.min()[True]
+
+
 def test_unusable_measures_get_a_probability_that_ignores_the_flag(spark):
     training = [approach(n, flag=n > 20, small=n / 2, large=float(n)) for n in range(40)]
     scored = [approach(1, "a", flag, None, NAN, 0.0, INF) for flag in (True, False, None)]

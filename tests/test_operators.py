@@ -1,6 +1,7 @@
 """The general operators, each against the obvious way of computing the same thing."""
 
 import random
+from collections import Counter
 import statistics
 from datetime import date
 from itertools import product
@@ -115,6 +116,14 @@ def test_band_join_finds_every_close_pair_once(spark):
     )
 
 
+def test_a_crowded_cell_is_spread_over_tasks_and_loses_no_pair(spark):
+    rows = spark.range(101).withColumn("x", (F.col("id") == 100).cast("double"))
+    pairs = band_join(rows, rows, [], {"x": 0.01}, block_rows=10)
+    found = pairs.select("a.id", "b.id", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], [*product(range(100), repeat=2), (100, 100)])
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 3
+
+
 @pytest.mark.parametrize("few_tasks", ["true", "false"])
 def test_components_follow_long_chains_hubs_and_cycles(spark, few_tasks):
     rng = random.Random(3)

@@ -183,3 +183,31 @@ def test_the_watch_is_rebuilt_after_a_stop_while_publishing_and_for_a_new_range(
         watch([load(2, 0, id=2, name="b")])
     assert watch() == ["a", "b"]
     assert watch(distances=Range(0.0, 10.0)) == ["near"]
+
+
+def test_load_windows_read_only_the_words_that_have_changed(spark, tmp_path, monkeypatch):
+    def note_and_publish(update, folder):
+        words_read.append(update.rows.count())
+        return publish(update, folder)
+
+    landing, words_read, publish = Landing(tmp_path, "approach_loads"), [], loads._publish_days
+    monkeypatch.setattr(loads, "_publish_days", note_and_publish)
+    for rows in ([load(n, 0, at=n * 24 * 60) for n in range(3)], [load(0, 0), load(0, 1)]):
+        landing.deliver(rows)
+        windows = loads.track_load_windows(landing.stream(spark), str(tmp_path / "state"))
+    assert words_read == [3, 1]
+    assert [row.row_count for row in sorted(windows.collect())] == [2, 3, 4, 4, 2, 1]
+
+
+def test_price_totals_read_only_the_new_sales(spark, tmp_path, monkeypatch):
+    def note_and_total(rows):
+        sales_read.append(rows.count())
+        return total(rows)
+
+    landing, sales_read, total = Landing(tmp_path, "price_paid"), [], sales.street_totals
+    monkeypatch.setattr(sales, "street_totals", note_and_total)
+    for count in (50, 1, 0):
+        landing.deliver([(1, DAY, 10, "flat", False, "0", "town")] * count)
+        totals = sales.stream_price_totals(spark, landing.data_dir, str(tmp_path / "state"))
+    assert sales_read == [50, 1, 0]
+    assert totals.collect() == [("Z", 51, 510)]
