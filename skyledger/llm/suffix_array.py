@@ -19,6 +19,17 @@ PERIOD, COVER = 32, (0, 1, 2, 3, 7, 11, 19)
 BUCKET_SUFFIXES = 2**15
 
 
+def _meeting_slots() -> np.ndarray:
+    """For two remainders, which cover position the first is on once both have reached one."""
+    in_cover = np.isin(np.arange(2 * PERIOD) % PERIOD, COVER)
+    ahead = sliding_window_view(in_cover, PERIOD)[:PERIOD]
+    shifts = (ahead[:, None] & ahead[None, :]).argmax(axis=2)
+    return (np.cumsum(in_cover) - 1)[np.c_[:PERIOD] + shifts]
+
+
+_MEETING_SLOTS = _meeting_slots()
+
+
 def suffix_ranks(symbols: np.ndarray, stride: int = 1) -> np.ndarray:
     """The rank of each sequence ``symbols[i::stride]``, all of which must differ, by doubling."""
     size = len(symbols)
@@ -45,67 +56,83 @@ class BlockwiseSuffixArray:
         periods = len(data) // PERIOD + 2
         padded = np.pad(data, (0, (periods + 1) * PERIOD - len(data)))
         self._heads = sliding_window_view(padded, PERIOD).view(f"S{PERIOD}")[:, 0]
-
-        in_cover = np.isin(np.arange(2 * PERIOD) % PERIOD, COVER)
-        ahead = sliding_window_view(in_cover, PERIOD)[:PERIOD]
-        self._shifts = (ahead[:, None] & ahead[None, :]).argmax(axis=2)
-        self._slots = np.cumsum(in_cover[:PERIOD]) - 1
         self._cover_ranks = suffix_ranks(self._cover_names(periods), stride=len(COVER))
 
-    def buckets(self, bucket_suffixes: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
-        """The suffix array in consecutive parts of about ``bucket_suffixes`` positions."""
+    def buckets(
+        self, bucket_suffixes: int = BUCKET_SUFFIXES, wanted: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
+        """The suffix array in consecutive parts of about ``bucket_suffixes`` positions.
+
+        With the mask ``wanted``, it holds only the suffixes that start at those positions.
+        """
+        wanted = np.ones(self._size, bool) if wanted is None else wanted
         oversampling = 16
         count = min(self._size, self._size // bucket_suffixes * oversampling)
-        drawn = self._sorted(self._random.choice(self._size, count, replace=False))
-        splitters = drawn[oversampling // 2 :: oversampling]
-        bucket_of = np.empty(self._size, np.min_scalar_type(len(splitters)))
+        drawn = self._random.choice(self._size, count, replace=False)
+        splitters = self._sorted(drawn[wanted[drawn]])[oversampling // 2 :: oversampling]
+        buckets = len(splitters) + 1
+        bucket_of = np.full(self._size, buckets, np.min_scalar_type(buckets))
         for start in range(0, self._size, bucket_suffixes):
-            positions = np.arange(start, min(self._size, start + bucket_suffixes))
+            positions = start + np.flatnonzero(wanted[start : start + bucket_suffixes])
             bucket_of[positions] = self._splitters_before(positions, splitters)
-        for bucket in range(len(splitters) + 1):
+        for bucket in range(buckets):
             yield self._sorted(np.flatnonzero(bucket_of == bucket))
 
     def _cover_names(self, periods: int) -> np.ndarray:
         """Number the cover positions by their first period; those in the last are all different."""
-        backwards = (PERIOD * np.arange(periods)[:, None] + COVER).ravel()[::-1]
-        heads = self._heads[backwards]
-        order = np.argsort(heads, kind="stable")
-        names = np.empty(len(order), np.int32)
-        names[order] = ragged.owners(_equal_runs(heads[order], np.minimum(order, len(COVER))))
-        return names[::-1]
+        order, bounds = _sort_heads(self._heads[(PERIOD * np.c_[: periods - 1] + COVER).ravel()])
+        names = np.arange(periods * len(COVER), dtype=np.int32)[::-1]
+        names[order] = len(COVER) + ragged.owners(bounds)
+        return names
 
     def _compare_tied(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for each two suffixes that agree on their first period."""
-        shift = self._shifts[first % PERIOD, second % PERIOD]
-        return np.sign(self._cover_rank(first + shift) - self._cover_rank(second + shift))
-
-    def _cover_rank(self, positions: np.ndarray) -> np.ndarray:
-        return self._cover_ranks[positions // PERIOD * len(COVER) + self._slots[positions % PERIOD]]
+        periods = first // PERIOD, second // PERIOD
+        remainders = (first - periods[0] * PERIOD) * PERIOD + second - periods[1] * PERIOD
+        ranks = [
+            self._cover_ranks.take(period * len(COVER) + slots.take(remainders))
+            for period, slots in zip(periods, (_MEETING_SLOTS, _MEETING_SLOTS.T))
+        ]
+        return np.sign(ranks[0] - ranks[1])
 
     def _splitters_before(self, positions: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         heads, marks = self._heads[positions], self._heads[splitters]
-        low, high = (np.searchsorted(marks, heads, side) for side in ("left", "right"))
-        while len(undecided := np.flatnonzero(low < high)):
-            middle = (low[undecided] + high[undecided]) // 2
-            later = self._compare_tied(positions[undecided], splitters[middle]) > 0
-            low[undecided[later]], high[undecided[~later]] = middle[later] + 1, middle[~later]
+        leading, leading_marks = _leading(heads), np.append(_leading(marks), ~np.uint64(0))
+        low = np.searchsorted(leading_marks, leading)
+        high, close = low.copy(), np.flatnonzero(leading_marks.take(low) == leading)
+        low[close], high[close] = (np.searchsorted(marks, heads[close], s) for s in ("left", "right"))
+        while len(close := close[low[close] < high[close]]):
+            middle = (low[close] + high[close]) // 2
+            later = self._compare_tied(positions[close], splitters[middle]) > 0
+            low[close[later]], high[close[~later]] = middle[later] + 1, middle[~later]
         return low
 
     def _sorted(self, positions: np.ndarray) -> np.ndarray:
         """Sort by the first period, then quicksort all runs of ties at once by the cover's ranks."""
-        heads = self._heads[positions]
-        order = np.argsort(heads)
-        positions, counts = positions[order], np.diff(_equal_runs(heads[order]))
+        order, bounds = _sort_heads(self._heads[positions])
+        positions, counts = positions.take(order), np.diff(bounds)
         tied = np.arange(len(positions))
         while len(tied := tied[np.repeat(counts > 1, counts)]):
-            counts, members = counts[counts > 1], positions[tied]
+            counts, members = counts[counts > 1], positions.take(tied)
             bounds = ragged.bounds_of(counts)
             pivots = np.repeat(members[bounds[:-1] + self._random.integers(counts)], counts)
-            sides = 3 * ragged.owners(bounds) + self._compare_tied(members, pivots)
+            sides = 3 * ragged.owners(bounds) + 1 + self._compare_tied(members, pivots)
+            # Narrow integers are sorted by radix.
+            sides = sides.astype(np.min_scalar_type(3 * len(counts)))
             order = np.argsort(sides, kind="stable")
-            positions[tied], counts = members[order], np.diff(ragged.run_bounds(sides[order]))
+            positions[tied] = members.take(order)
+            counts = np.diff(ragged.run_bounds(sides.take(order)))
         return positions
 
 
-def _equal_runs(heads: np.ndarray, *more: np.ndarray) -> np.ndarray:
-    return ragged.run_bounds(*heads.view(np.uint64).reshape(-1, PERIOD // 8).T, *more)
+def _leading(heads: np.ndarray) -> np.ndarray:
+    """The first eight bytes as numbers, which compare in the same way but much faster."""
+    return heads.view(">u8")[:: PERIOD // 8].astype(np.uint64)
+
+
+def _sort_heads(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of these first periods, and the bounds of the equal ones in it."""
+    order = np.argsort(_leading(heads))
+    # The stable sort takes little time on what is nearly in order.
+    order = order.take(np.argsort(heads.take(order), kind="stable"))
+    return order, ragged.run_bounds(*heads.take(order).view(np.uint64).reshape(-1, PERIOD // 8).T)

@@ -51,8 +51,8 @@ def _number_strings(data: np.ndarray, whole: np.ndarray, width: int) -> np.ndarr
     strings = sliding_window_view(data, width).view(f"V{width}")[:, 0]
     numbers = np.zeros(len(data), np.int32)
     last = np.empty(0, np.int64)
-    for bucket in BlockwiseSuffixArray(data).buckets():
-        positions = np.concatenate([last, bucket[whole[bucket]]])
+    for bucket in BlockwiseSuffixArray(data).buckets(wanted=whole):
+        positions = np.concatenate([last, bucket])
         found = strings[positions]
         numbers[positions[1:]] = numbers[positions[:1]] + np.cumsum(found[1:] != found[:-1])
         last = positions[-1:]

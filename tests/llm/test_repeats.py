@@ -143,3 +143,11 @@ def test_byte_report_on_the_sample(spark, sample_dir):
         for doc_id, size, spans, kept in by_first_documents(rows, 50)
     ]
     assert sorted(map(tuple, queries.seen_bytes(spark, sample_dir).collect())) == expected
+
+
+def test_suffix_array_of_the_wanted_positions_alone():
+    data = bytes(random.Random(7).choices(b"\0a\xff", k=150)) * 5 + b"\xff" * 90
+    wanted = np.random.default_rng(7).random(len(data)) < 0.4
+    buckets = BlockwiseSuffixArray(np.frombuffer(data, np.uint8)).buckets(32, wanted)
+    expected = sorted(np.flatnonzero(wanted), key=lambda start: data[start:])
+    assert np.concatenate(list(buckets)).tolist() == expected
