@@ -17,8 +17,10 @@ unloadable AS (
     SELECT response_id FROM feed_rows WHERE NOT loadable
 )
 SELECT response_id,
-       CASE WHEN response_id IN (FROM unloadable) THEN 'unloadable'
+       CASE WHEN refused THEN 'unloadable'
             WHEN current_keys > 0 THEN 'kept' ELSE 'superseded' END AS status,
-       if(status = 'unloadable', NULL, coalesce(keys, 0)) AS key_count,
-       if(status = 'unloadable', NULL, coalesce(current_keys, 0)) AS current_count
-FROM feed_responses LEFT JOIN counts USING (response_id)
+       if(refused, NULL, coalesce(keys, 0)) AS key_count,
+       if(refused, NULL, coalesce(current_keys, 0)) AS current_count
+FROM feed_responses
+LEFT JOIN counts USING (response_id)
+LEFT JOIN (SELECT response_id, true AS refused FROM unloadable) USING (response_id)
