@@ -81,6 +81,13 @@ class VectorIndex:
     def dimensions(self) -> int:
         return len(self.quantizer.rotation)
 
+    def list_sizes(self) -> np.ndarray:
+        """The number of rows under each centre."""
+        counted = self.rows.groupBy("list").count().toArrow()
+        sizes = np.zeros(len(self.quantizer.centres), np.int64)
+        sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
+        return sizes
+
 
 def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorIndex:
     """Index every usable row, and a repeated one once.
@@ -123,15 +130,19 @@ def search(
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine of the
     original vectors. Ties go to the smaller ``vec_id``. A query scans ``probes`` lists, by default
-    as many as ``probes_for_recall`` finds necessary.
+    as many as ``probes_for_recall`` finds necessary, and more until it has seen ``k`` other rows.
     """
     probes, quantizer = probes or probes_for_recall(index, queries, k), index.quantizer
+    sizes = index.list_sizes()
+    most_probes = max(probes, int((np.cumsum(np.sort(sizes)) <= k).sum()) + 1)
 
     @F.arrow_udf("array<int>")
     def nearest_lists(embeddings: pa.Array) -> pa.Array:
         rotated = quantizer.rotate(_embeddings({"embedding": embeddings}))
-        lists = quantizer.nearest_lists(rotated, probes)
-        return ragged.as_lists(lists.ravel(), np.arange(len(lists) + 1) * lists.shape[1])
+        lists = quantizer.nearest_lists(rotated, most_probes)
+        seen_before = np.cumsum(sizes[lists], axis=1) - sizes[lists]
+        probed = (np.arange(lists.shape[1]) < probes) | (seen_before <= k)
+        return ragged.as_lists(lists[probed], ragged.bounds_of(probed.sum(axis=1)))
 
     asking = _usable(queries, index.dimensions).distinct()
     routed = stage(asking.withColumn("lists", nearest_lists("embedding")), "routes")
@@ -139,8 +150,9 @@ def search(
     first = stage(_best(_scan_lists(index, own_list, k, tile_rows), k), "first_hits")
 
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    further = F.explode(F.slice("lists", 2, most_probes))
     other_lists = routed.join(floors, "vec_id", "left").withColumns(
-        {"list": F.explode(F.slice("lists", 2, probes)), "floor": F.coalesce("score", F.lit(-1.0))}
+        {"list": further, "floor": F.coalesce("score", F.lit(-1.0))}
     )
     found = first.drop("rank").unionByName(_scan_lists(index, other_lists, k, tile_rows))
     return _best(found, k).select("query_id", "rank", "vec_id", "score")

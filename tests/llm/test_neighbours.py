@@ -65,6 +65,14 @@ def test_odd_vectors_ties_and_too_few_candidates(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 3, 1.0), (0, 2, 5, 1.0), (0, 3, -1, -1.0)]
 
 
+def test_small_lists_are_probed_until_there_are_enough_candidates(spark):
+    given = vectors(spark, enumerate(np.random.default_rng(3).normal(size=(160, 8)).tolist()))
+    index = neighbours.build_index(given)
+    assert index.list_sizes().max() < 40
+    found = neighbours.search(index, given.where("vec_id < 3"), 40, probes=1)
+    assert dict(found.groupBy("query_id").count().collect()) == {0: 40, 1: 40, 2: 40}
+
+
 def test_no_rows(spark):
     nothing = vectors(spark, [])
     assert neighbours.search(neighbours.build_index(nothing), nothing, 5).collect() == []
