@@ -13,7 +13,7 @@ from skyledger.session import concurrently
 from skyledger.sources.approach_table import ApproachStore, ApproachTable
 from skyledger.sources.files import write_quarantine
 from skyledger.sources.tables import read_documents, read_table
-from skyledger.workspace import materialize, new_folder, save, save_once
+from skyledger.workspace import SharedPath, materialize, new_folder, save, save_once
 
 RUN_ORDER = ("fetched_at", "response_id")
 
