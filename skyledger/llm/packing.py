@@ -26,6 +26,9 @@ from skyledger.workspace import unique_name
 
 CAPACITY = 2048
 
+# The rows of a pass are a few numbers each, so a task takes many of them.
+_ROWS_PER_TASK = 2**20
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY
@@ -104,9 +107,11 @@ def _assign_sequences(waiting: DataFrame, capacity: int) -> DataFrame:
     spark = waiting.sparkSession
     gaps = spark.range(0).withColumn("size", F.lit(capacity))
     placed = [waiting.limit(0).withColumn("sequence_id", F.col("id"))]
-    opened, shortest = 0, 1
+    opened, shortest, rows = 0, 1, waiting.count()
     while True:
-        line = _sorted_line(waiting, gaps.where(F.col("size") >= shortest))
+        # Passes shrink quickly, and the later ones would spend their time on nearly empty files.
+        tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+        line = _sorted_line(waiting, gaps.where(F.col("size") >= shortest).coalesce(tasks), tasks)
         runs = _runs(line, capacity)
         if runs["is_gap"].all():
             return reduce(DataFrame.unionByName, placed)
@@ -121,9 +126,9 @@ def _assign_sequences(waiting: DataFrame, capacity: int) -> DataFrame:
         line = line.unionByName(empty, allowMissingColumns=True)
         head = {"part": -1, "size": capacity, "is_gap": True, "count": new, "first_row": -new}
         runs = {name: np.insert(column, 0, head[name]) for name, column in runs.items()}
-        opened += new
+        opened, rows = opened + new, int(runs["count"].sum())
 
-        swept = stage(_sweep(line, runs, capacity), "matches")
+        swept = stage(_sweep(line, runs, capacity).coalesce(tasks), "matches")
         waiting = swept.where(F.col("sequence_id").isNull()).drop("sequence_id")
         placed.append(swept.where(F.col("sequence_id").isNotNull()))
         taken = placed[-1].select("sequence_id", -F.col("size"))
@@ -131,14 +136,14 @@ def _assign_sequences(waiting: DataFrame, capacity: int) -> DataFrame:
         gaps = changes.groupBy("id").agg(F.sum("size").alias("size"))
 
 
-def _sorted_line(waiting: DataFrame, gaps: DataFrame) -> DataFrame:
+def _sorted_line(waiting: DataFrame, gaps: DataFrame, tasks: int) -> DataFrame:
     """Pieces and gaps by falling size, with a ``row`` number that counts up in each partition."""
     line = waiting.withColumn("is_gap", F.lit(False)).unionByName(
         gaps.withColumns({"draw": F.col("id"), "is_gap": F.lit(True)})
     )
     order = [F.desc("size"), F.desc("is_gap"), "draw", "id"]
     ordered = line.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stage(ordered.withColumn("row", F.monotonically_increasing_id()), "line")
+    return stage(ordered.withColumn("row", F.monotonically_increasing_id()).coalesce(tasks), "line")
 
 
 def _part() -> F.Column:

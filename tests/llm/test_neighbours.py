@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from skyledger.llm import neighbours, queries, vector_scan
 from tests.llm.corpora import sample_rows

@@ -8,6 +8,7 @@ import pytest
 
 from skyledger.llm import packing, queries
 from skyledger.llm.tokens import ID, vocabulary_file
+from skyledger.session import SHUFFLE_PARTITIONS, session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
 
 
@@ -68,7 +69,10 @@ def test_packs_about_as_tightly_as_sequential_best_fit(spark, lengths):
 
 def test_partitioning_does_not_change_the_packing(spark):
     pieces = of_lengths(spark, random.Random(4).choices(range(3, 9), k=200))
-    one, many = (packing.pack(pieces.repartition(n), 10).collect() for n in (1, 7))
+    one = packing.pack(pieces.repartition(1), 10).collect()
+    wide = {SHUFFLE_PARTITIONS: "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, wide):
+        many = packing.pack(pieces.repartition(7), 10).collect()
     assert sorted(one) == sorted(many)
 
 
