@@ -63,9 +63,9 @@ def train(
     """Learn from the documents that ``labels`` marks with ``toxic`` = 1, and all texts unlabelled.
 
     At most ``max_confirmed`` marked documents are used, picked by a hash of their ids. ``prior`` is
-    the share of toxic documents in the corpus, by default that among the non-null labels, and the
-    only use of a 0. Repeated labels mark a document once. Without any marked document the model
-    scores every text 0.
+    the share of toxic documents in the corpus, by default ``estimated_prior``, which is the only
+    use of a 0. Repeated labels mark a document once. Without any marked document the model scores
+    every text 0.
     """
     texts = texts_by_id(docs)
     marked = labels.where(F.col("toxic") == 1).select("doc_id").distinct()
@@ -73,9 +73,7 @@ def train(
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_confirmed).toArrow()
     if not chosen.num_rows:
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf]))
-    if prior is None:
-        toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
-        prior = toxic / (labelled + 1)
+    prior = estimated_prior(labels) if prior is None else prior
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
 
@@ -97,6 +95,17 @@ def train(
     return ToxicityModel(features, averaged.sort_by("place")["weight"].to_numpy())
 
 
+def estimated_prior(labels: DataFrame) -> float:
+    """The share of toxic documents among the non-null labels, plus its standard error.
+
+    A prior that is too low does the greater harm: the model then meets it by passing the toxic
+    documents that are least like the confirmed ones. The margin vanishes as the labels grow.
+    """
+    toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    share = toxic / (labelled + 1)
+    return share + (share * (1 - share) / (labelled + 1)) ** 0.5
+
+
 def score_column(model: ToxicityModel) -> F.Column:
     """The score of the column ``text``, from 0 to 1."""
 
@@ -209,9 +218,15 @@ def _telling_features(confirmed: DataFrame, texts: DataFrame) -> np.ndarray:
 
 
 def _significant(hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The places of the features that pass a likelihood-ratio test with few false discoveries."""
+    """The places of the features that pass a likelihood-ratio test with few false discoveries.
+
+    With a handful of confirmed documents there may be none. Each feature is then tested by itself,
+    since a model without features would let every text pass.
+    """
     usual, own = hits.sum() / (totals.sum() + 1), hits / (totals + 1e-9)
     evidence = hits * np.log(own / usual) + (totals - hits) * np.log((1 - own) / (1 - usual))
     evidence[own <= usual] = 0
     best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    return best[evidence[best] >= np.log(len(hits) / np.arange(1, len(best) + 1) / _FALSE_SHARE)]
+    ranks = np.arange(1, len(best) + 1)
+    passing = ranks[evidence[best] >= np.log(len(hits) / ranks / _FALSE_SHARE)]
+    return best[: passing[-1]] if len(passing) else best[evidence[best] >= -np.log(_FALSE_SHARE)]
