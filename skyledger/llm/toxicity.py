@@ -35,6 +35,9 @@ _CANDIDATES = 2**19
 # About this share of the kept features may owe their counts to chance.
 _FALSE_SHARE = 0.05
 
+# The share of a feature's uses that are confirmed is judged by this many standard errors less.
+_CAUTION = 2
+
 _BEGINNING_BYTES = (4, 5, 6, 7)
 _USUAL_WORDS, _ADDED_WORDS = 200, 50
 _WORD_BYTES = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
@@ -63,23 +66,24 @@ def train(
     """Learn from the documents that ``labels`` marks with ``toxic`` = 1, and all texts unlabelled.
 
     At most ``max_confirmed`` marked documents are used, picked by a hash of their ids. ``prior`` is
-    the share of toxic documents in the corpus, by default ``estimated_prior``, which is the only
-    use of a 0. Repeated labels mark a document once. Without any marked document the model scores
-    every text 0.
+    the share of toxic documents in the corpus. By default it is ``estimated_prior``, which is the
+    only use of a 0; where no label is 0, it is inferred from the texts. Repeated labels mark a
+    document once and null ones none. Without any marked document the model scores every text 0.
     """
+    if prior is not None and not 0 < prior < 1:
+        raise ValueError("the prior must lie between 0 and 1")
     texts = texts_by_id(docs)
     marked = labels.where(F.col("toxic") == 1).select("doc_id").distinct()
     present = marked.join(texts.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_confirmed).toArrow()
     if not chosen.num_rows:
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf]))
-    prior = estimated_prior(labels) if prior is None else prior
-    if not 0 < prior < 1:
-        raise ValueError("the prior must lie between 0 and 1")
 
     chosen_ids = F.broadcast(docs.sparkSession.createDataFrame(chosen))
     confirmed = texts.join(chosen_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    features = _telling_features(confirmed, texts)
+    features, hits, totals = _telling_features(confirmed, texts)
+    size = texts.count()
+    prior = prior or estimated_prior(labels) or _inferred_prior(hits, totals, chosen.num_rows, size)
     vectors = _feature_rows(confirmed, features).groupBy("features").count().toArrow()
     positives = docs.sparkSession.sparkContext.broadcast(vectors)
 
@@ -88,20 +92,23 @@ def train(
         weights = pu_learning.fit(*examples, prior, len(features), chosen.num_rows)
         return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(texts.count() // shard_documents + 1)).alias("shard")
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(size // shard_documents + 1)).alias("shard")
     unlabelled = _feature_rows(texts, features).groupBy(shard, "features").count()
     fitted = unlabelled.groupBy("shard").applyInArrow(fit_shard, "place long, weight double")
     averaged = fitted.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()
     return ToxicityModel(features, averaged.sort_by("place")["weight"].to_numpy())
 
 
-def estimated_prior(labels: DataFrame) -> float:
+def estimated_prior(labels: DataFrame) -> float | None:
     """The share of toxic documents among the non-null labels, plus its standard error.
 
     A prior that is too low does the greater harm: the model then meets it by passing the toxic
     documents that are least like the confirmed ones. The margin vanishes as the labels grow.
+    Labels that are all toxic say nothing about the share, and give None.
     """
     toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    if toxic == labelled:
+        return None
     share = toxic / (labelled + 1)
     return share + (share * (1 - share) / (labelled + 1)) ** 0.5
 
@@ -187,8 +194,24 @@ def _examples(vectors: pa.Table) -> Examples:
     return Examples.of(*ragged.flat_numbers(vectors["features"], ENTRY), vectors["count"].to_numpy())
 
 
-def _telling_features(confirmed: DataFrame, texts: DataFrame) -> np.ndarray:
-    """The features that confirmed documents use far more often than chance would have it."""
+def _inferred_prior(hits: np.ndarray, totals: np.ndarray, confirmed: int, documents: int) -> float:
+    """The share of toxic documents, from confirmed ones alone.
+
+    Of the uses of a feature that only toxic documents have, as large a share is confirmed as of
+    all toxic documents (Elkan and Noto, 2008). No other feature has a larger one.
+    """
+    labelled_share = 1.0
+    if len(hits):
+        purest = np.argmax((hits - _CAUTION * np.sqrt(hits)) / totals)
+        labelled_share = hits[purest] / totals[purest]
+    return min(confirmed / labelled_share, documents) / (documents + 1)
+
+
+def _telling_features(confirmed: DataFrame, texts: DataFrame) -> tuple[np.ndarray, ...]:
+    """The features that confirmed documents use far more often than chance would have it.
+
+    They come sorted, with their numbers of uses in the confirmed documents and in all texts.
+    """
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.text_batches(batches):
@@ -212,9 +235,10 @@ def _telling_features(confirmed: DataFrame, texts: DataFrame) -> np.ndarray:
     frequent = repeated.orderBy(F.desc("uses"), "feature").limit(_CANDIDATES).toArrow()
     candidates, hits = (column.to_numpy() for column in frequent.sort_by("feature").columns)
     if not len(candidates):
-        return candidates
+        return candidates, hits, hits
     totals = counted(texts, count_candidates).toArrow().sort_by("feature")["uses"].to_numpy()
-    return np.sort(candidates[_significant(hits, totals)])
+    telling = np.sort(_significant(hits, totals))
+    return candidates[telling], hits[telling], totals[telling]
 
 
 def _significant(hits: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -54,6 +54,15 @@ def test_new_texts_are_told_apart_without_negative_labels(spark, model):
     assert sorted(row.doc_id for row in kept.collect()) == [3, *range(3, len(rows))]
 
 
+def test_confirmed_documents_alone_need_no_prior(spark):
+    generator = random.Random(13)
+    texts = [(prose if n % 5 else insulting)(generator, 60) for n in range(600)]
+    docs = documents(spark, list(enumerate(texts)))
+    model = toxicity.train(docs, labels(spark, [(n, 1) for n in range(0, 600, 15)]))
+    kept = toxicity.drop_toxic(docs, model).collect()
+    assert sorted(row.doc_id for row in kept) == [n for n in range(600) if n % 5]
+
+
 def test_no_rows(spark, model):
     assert toxicity.score(documents(spark, []), model).collect() == []
 
