@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it has kept. All but the last return the columns of ``documents``.
+
+In every stage a null text counts as empty, a row without a ``doc_id`` is left out, and a text is
+processed whole however long it is. Other columns pass through, whatever their names and nulls. An
+empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +16,40 @@ from skyledger.llm.tokens import vocabulary_file
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on these documents and the folder's labels calls toxic."""
+    """Drop what a model trained on these documents and the folder's labels calls toxic.
+
+    Equal texts share one fate, and a repeated row that stays is still repeated.
+    """
     labels = queries.training_labels(queries.read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one row of each text, the empty one too: that with the largest ``doc_id``."""
     return exact_dedup.drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of its five-word shingles."""
+    """Keep the least ``doc_id`` of each group that is linked by 80% of its five-word shingles.
+
+    Texts without words are linked with nothing and all stay. A repeated row stays once.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every run of 35 words that occurs more than once."""
+    """Cut out every run of 35 words that occurs more than once.
+
+    Every row stays, even with no word left. A repeated row is a second occurrence of its runs.
+    """
     return substring_dedup.drop_repeated_passages(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids and its place in a sequence of 2,048."""
+    """Each piece of each document with its token ids and its place in a sequence of 2,048.
+
+    An empty text is a piece of the end id alone, and a repeated row is packed twice.
+    """
     tokenizer = vocabulary_file(queries.PACKING_TOKENIZER)
     return packing.pack(packing.cut_pieces(docs, tokenizer, queries.PACKING_END_ID))
 
