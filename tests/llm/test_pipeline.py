@@ -3,13 +3,17 @@ import random
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from skyledger.llm import queries
 from skyledger.llm.tokens import ID
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import documents, edited, prose
 from tests.llm.test_toxicity import insulting
 
+BOOK, PAGE = prose(random.Random(14), 60_000), prose(random.Random(15), 40)
+ODD_ROWS = [(1, None), (2, ""), (3, BOOK), (4, PAGE), (4, PAGE), (5, "a tie"), (6, "a tie")]
+
 
 def data_folder(folder, texts: list[tuple[int | None, str | None]], marks: list[tuple[int, int]]):
     docs = {
@@ -47,6 +51,23 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids):
     )
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("toxicity", ODD_ROWS),
+        ("exact_dedup", [(2, ""), (3, BOOK), (4, PAGE), (6, "a tie")]),
+        ("near_dedup", [(1, None), (2, ""), (3, BOOK), (4, PAGE), (5, "a tie")]),
+        ("substring_dedup", [(1, ""), (2, ""), (3, BOOK), (4, ""), (4, ""), *ODD_ROWS[-2:]]),
+    ],
+)
+def test_a_filtering_stage_on_odd_rows(spark, tmp_path, name, expected):
+    docs = documents(spark, ODD_ROWS)
+    folder = data_folder(tmp_path, [], [(2, 1), (3, 0), (4, 0), (5, 0), (6, 0), (7, 0), (8, 0)])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert kept.dtypes == docs.dtypes
+    assert [(row.doc_id, row.text) for row in kept.orderBy("doc_id").collect()] == expected
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder = data_folder(tmp_path, [], [])
     docs = queries.read_corpus_table(spark, folder)
