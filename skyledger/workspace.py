@@ -6,12 +6,16 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FOLDER_LOCK = threading.Lock()
 
+# The folders made so far in the innermost open ``scratch_scope``.
+_scope: ContextVar[list["TemporaryFolder"]] = ContextVar("scratch_scope")
+
 
 class SharedPath:
     """A path on any file system that the session can reach (HDFS, an object store, a mount)."""
@@ -60,9 +64,10 @@ class TemporaryFolder:
         self._files = parent.file_system
         self.path.make_folder()
 
-    def remove(self, first: str) -> None:
-        """Delete the folder, starting with the file in it that is named ``first``."""
-        self._files.delete((self.path / first).hadoop_path, False)
+    def remove(self, first: str | None = None) -> None:
+        """Delete the folder, starting with any file in it that is named ``first``."""
+        if first:
+            self._files.delete((self.path / first).hadoop_path, False)
         self._files.delete(self.path.hadoop_path, True)
 
     def remove_at_exit(self) -> None:
@@ -119,15 +124,33 @@ def save_once(rows: DataFrame, path: str) -> DataFrame:
     return saved
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in shared storage. It goes with its ``scratch_scope``, or else the application."""
+    folder = TemporaryFolder(SharedPath(spark, shared_root(spark)), label)
+    folder.remove_at_exit()
+    _scope.get([]).append(folder)
+    return str(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a ``with`` block, which must write its result elsewhere."""
+    folders: list[TemporaryFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they stay until the application ends.
+    """Compute ``rows`` once into a ``scratch_folder``.
 
     Readers get column pruning and the true size, and nothing is recomputed if an executor is lost.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(SharedPath(spark, shared_root(spark)), label)
-    folder.remove_at_exit()
-    return save(rows, str(folder.path))
+    return save(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from skyledger.session import INITIAL_PARTITIONS, concurrently, session_settings, shuffle_settings
-from skyledger.workspace import SharedPath, materialize, save_once, shared_root
+from skyledger.workspace import SharedPath, materialize, save_once, scratch_scope, shared_root
 
 
 def cluster_session(settings):
@@ -27,6 +27,18 @@ def test_materialized_rows_are_read_from_shared_storage(spark):
     assert all(str(SharedPath(spark, file)).startswith(root) for file in rows.inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_that_were_made_in_it(spark):
+    given = materialize(spark.range(5), "given")
+    with scratch_scope():
+        outer = materialize(given, "outer")
+        with scratch_scope():
+            files = materialize(outer, "inner").inputFiles()
+        assert outer.count() == 5
+        files += outer.inputFiles()
+    assert given.count() == 5
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+
+
 def test_save_once_keeps_a_complete_table_but_replaces_a_partial_one(spark, tmp_path):
     path = str(tmp_path / "table")
     spark.range(1).write.parquet(path)
