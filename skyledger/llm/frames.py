@@ -1,12 +1,22 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS, session_settings
-from skyledger.workspace import materialize
+from skyledger.workspace import (
+    SharedPath,
+    materialize,
+    save,
+    scratch_folder,
+    scratch_scope,
+    unique_name,
+)
+
+_COMPLETE = "_COMPLETE"
 
 _STAGING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -38,6 +48,34 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function ``stage`` its result, and release the tables that it staged on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        result = scratch_folder(rows.sparkSession, operator.__name__.strip("_"))
+        with scratch_scope(), session_settings(rows.sparkSession, _STAGING):
+            return save(operator(rows, *args, **kwargs), result)
+
+    return run
+
+
+def stage_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call has completed in ``folder``, or else what ``build`` returns.
+
+    Each attempt writes to a subfolder of its own, so what a stopped one leaves is never read.
+    """
+    parent = SharedPath(spark, folder)
+    attempts = (parent / name for name in parent.children())
+    table = next((attempt for attempt in attempts if (attempt / _COMPLETE).exists()), None)
+    if table is None:
+        table = parent / unique_name("attempt")
+        with scratch_scope(), session_settings(spark, _STAGING):
+            build().write.parquet(str(table))
+        (table / _COMPLETE).touch()
+    return spark.read.parquet(str(table))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
