@@ -8,11 +8,14 @@ processed whole however long it is. Other columns pass through, whatever their n
 empty table gives an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import exact_dedup, near_dedup, packing, queries, substring_dedup, toxicity
-from skyledger.llm.frames import stage
+from skyledger.llm.frames import stage_once
 from skyledger.llm.tokens import vocabulary_file
+from skyledger.workspace import scratch_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +66,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    With a ``folder`` the results stay there, and a run that is given it again goes on after the
+    last complete stage. So take a new one for new documents.
+    """
+    folder = folder or scratch_folder(spark, "corpus")
     rows = queries.read_corpus_table(spark, sf_dir)
     for name, apply in STAGES:
-        rows = stage(apply(spark, rows, sf_dir), name)
+        rows = stage_once(spark, f"{folder}/{name}", partial(apply, spark, rows, sf_dir))
     return rows
