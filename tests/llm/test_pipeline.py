@@ -68,6 +68,27 @@ def test_a_filtering_stage_on_odd_rows(spark, tmp_path, name, expected):
     assert [(row.doc_id, row.text) for row in kept.orderBy("doc_id").collect()] == expected
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    data_dir, started = data_folder(tmp_path, [(1, "one"), (2, "two")], []), []
+
+    def filtering(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    def run(last_condition):
+        stages = [filtering("first", "doc_id > 1"), filtering("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages"))
+
+    with pytest.raises(Exception, match="stopped"):
+        run("assert_true(doc_id < 0, 'stopped') IS NULL")
+    assert [row.doc_id for row in run("true").collect()] == [2]
+    assert started == ["first", "last", "last"]
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder = data_folder(tmp_path, [], [])
     docs = queries.read_corpus_table(spark, folder)
