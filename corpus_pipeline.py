@@ -8,6 +8,8 @@ processed whole however long it is. Other columns pass through, whatever their n
 empty table gives an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.llm import exact_dedup, near_dedup, packing, queries, substring_dedup, toxicity
 from skyledger.llm.frames import stage_once
 from skyledger.llm.tokens import vocabulary_file
-from skyledger.workspace import scratch_folder
+from skyledger.session import build_session, session_settings, shuffle_settings
+from skyledger.sources.tables import table_path
+from skyledger.workspace import SharedPath, scratch_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +81,23 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for name, apply in STAGES:
         rows = stage_once(spark, f"{folder}/{name}", partial(apply, spark, rows, sf_dir))
     return rows
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Run the stages in ``<output>/stages`` and write the training sequences beside them."""
+    corpus_bytes = SharedPath(spark, table_path(data_dir, "documents")).size()
+    with session_settings(spark, shuffle_settings(spark, corpus_bytes)):
+        pieces = run(spark, data_dir, f"{output}/stages")
+        packing.assemble(pieces).write.parquet(f"{output}/sequences")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="give the same one to resume a run")
+    options = parser.parse_args(arguments)
+    write_sequences(build_session(), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
