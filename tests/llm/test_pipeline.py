@@ -89,6 +89,15 @@ def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, mo
     assert started == ["first", "last", "last"]
 
 
+def test_sequences_are_written_beside_the_stages(spark, tmp_path, monkeypatch, library_ids):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    data_dir = data_folder(tmp_path, [(1, None), (2, "two words")], [])
+    corpus_pipeline.write_sequences(spark, data_dir, str(tmp_path / "out"))
+    (ids,) = library_ids(queries.PACKING_TOKENIZER, ["two words"])
+    (sequence,) = spark.read.parquet(str(tmp_path / "out" / "sequences")).collect()
+    assert (sequence.doc_ids, sequence.ids) == ([2, 1], np.array([*ids, 0, 0], ID).tobytes())
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     folder = data_folder(tmp_path, [], [])
     docs = queries.read_corpus_table(spark, folder)
