@@ -23,12 +23,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm import ragged
-from skyledger.llm.frames import shuffle_width, stage, texts_by_id
+from skyledger.llm.frames import shuffle_width, stage, staged, texts_by_id
 from skyledger.llm.words import Bytes, Words, gram_hashes, mixed, slide
 
 # The symbols from start to stop of a passage are to go from documents with an id of from_doc or more.
@@ -81,33 +81,8 @@ def remove_matches(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``length`` in symbols, the removed ``spans`` and the bytes ``kept``."""
     blocks = _pack_blocks(texts_by_id(docs), sharding.block_bytes)
-    corpus_bytes = blocks.agg(F.sum("size")).first()[0] or 0
-    router = _Router(windows, sharding, corpus_bytes // sharding.corpus_bytes_per_shard + 1)
-    tasks = min(shuffle_width(docs.sparkSession), router.shards)
-    by_block = blocks.select("block", "content").groupBy("block")
-
-    census = blocks.mapInArrow(
-        router.count_anchors, "bucket int, block long, anchors binary, counts binary, regions binary"
-    )
-    routes = census.groupBy("bucket").applyInArrow(
-        lambda counted: router.route_anchors(counted),
-        "bucket int, block long, anchors binary, routes binary",
-    )
-    cut = by_block.cogroup(routes.groupBy("block")).applyInArrow(
-        lambda block, routed: router.cut_passages(block, routed), from_arrow_schema(_PASSAGES)
-    )
-    passages = stage(cut, "passages")
-
-    digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest")
-    distinct = passages.groupBy("shard", "text").agg(
-        F.sum(F.size("starts")).alias("copies"),
-        F.min("first_doc").alias("first_doc"),
-        F.max("last_doc").alias("last_doc"),
-    )
-    shards = distinct.select("*", digest).repartition(tasks, "shard").groupBy("shard")
-    matches = shards.applyInArrow(lambda shard: _match(shard, matcher), "digest binary, spans binary")
-    found = passages.select(digest, "block", "starts").join(matches, "digest").drop("digest")
-    return by_block.cogroup(found.groupBy("block")).applyInArrow(
+    found = _find_matches(blocks, windows, matcher, sharding)
+    return _by_block(blocks).cogroup(found.groupBy("block")).applyInArrow(
         lambda block, matched: _remove(block, matched, windows),
         "doc_id long, length long, spans array<struct<start: long, stop: long>>, kept binary",
     )
@@ -136,6 +111,42 @@ def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     return ragged.covered(bounds[:-1], stops, bounds[-1])
 
 
+@staged
+def _find_matches(
+    blocks: DataFrame, windows: Windows, matcher: Matcher, sharding: Sharding
+) -> DataFrame:
+    """For each passage that has ``spans`` to remove: its ``block`` and its ``starts`` in there."""
+    corpus_bytes = blocks.agg(F.sum("size")).first()[0] or 0
+    router = _Router(windows, sharding, corpus_bytes // sharding.corpus_bytes_per_shard + 1)
+    tasks = min(shuffle_width(blocks.sparkSession), router.shards)
+
+    census = blocks.mapInArrow(
+        router.count_anchors, "bucket int, block long, anchors binary, counts binary, regions binary"
+    )
+    routes = census.groupBy("bucket").applyInArrow(
+        lambda counted: router.route_anchors(counted),
+        "bucket int, block long, anchors binary, routes binary",
+    )
+    cut = _by_block(blocks).cogroup(routes.groupBy("block")).applyInArrow(
+        lambda block, routed: router.cut_passages(block, routed), from_arrow_schema(_PASSAGES)
+    )
+    passages = stage(cut, "passages")
+
+    digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest")
+    distinct = passages.groupBy("shard", "text").agg(
+        F.sum(F.size("starts")).alias("copies"),
+        F.min("first_doc").alias("first_doc"),
+        F.max("last_doc").alias("last_doc"),
+    )
+    shards = distinct.select("*", digest).repartition(tasks, "shard").groupBy("shard")
+    matches = shards.applyInArrow(lambda shard: _match(shard, matcher), "digest binary, spans binary")
+    return passages.select(digest, "block", "starts").join(matches, "digest").drop("digest")
+
+
+def _by_block(blocks: DataFrame) -> GroupedData:
+    return blocks.select("block", "content").groupBy("block")
+
+
 def _pack_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
