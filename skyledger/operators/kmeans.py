@@ -5,13 +5,19 @@ k-means++ draws by the hash of each row's key instead. Several starts are seeded
 by side, each step as one aggregation, and the start with the least cost is iterated until it settles.
 """
 
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STARTS = 8
 TRIAL_PASSES = 4
 
@@ -22,10 +28,10 @@ SETTLED_SHARE = 0.01
 _HOPELESS_PASSES = 1000
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float | Column]]) -> Column:
+def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """``struct<distance, cluster>`` of the nearest centre, by squared Euclidean distance."""
 
-    def distance(centre: Sequence[float | Column]) -> Column:
+    def distance(centre: Sequence[float]) -> Column:
         gaps = [F.col(feature) - coordinate for feature, coordinate in zip(features, centre)]
         return sum(gap * gap for gap in gaps)
 
@@ -40,7 +46,7 @@ def fit_centres(
     points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int
 ) -> list[list[float]]:
     """Centres that split non-empty ``points`` into ``k`` clusters, or one per distinct point."""
-    passes = _Passes(points, keys, features, k)
+    passes = _Passes(points, keys, features)
     starts = passes.filled({start: [] for start in range(STARTS)}, k)
     for _ in range(TRIAL_PASSES):
         trials = passes.clusters(starts, starts)
@@ -67,53 +73,103 @@ _Starts = Mapping[int, list[list[float]]]
 
 
 class _Passes:
-    """Aggregations over all points. The centres are data, so every pass runs the same code."""
+    """Aggregations over all points.
 
-    def __init__(self, points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int):
-        def nearest(name: str) -> Column:
-            centres = [[F.col(name)[c][f] for f in range(len(features))] for c in range(k)]
-            return nearest_centre(features, centres)
+    A task reduces each batch of points to a few rows per start, and Spark merges those. So a point
+    is never copied for each start, joined or sorted.
+    """
 
-        self._points, self._keys, self._features, self._k = points, keys, features, k
-        self._nearest = {"now": nearest("centres"), "before": nearest("previous")}
+    def __init__(self, points: DataFrame, keys: Sequence[str], features: Sequence[str]):
+        self._points, self._keys, self._features = points, keys, features
 
     def filled(self, starts: _Starts, k: int) -> _Starts:
         """Add points to each start, with chances in proportion to their squared distance from it."""
         starts = {start: list(centres) for start, centres in starts.items()}
         while lacking := {start: centres for start, centres in starts.items() if len(centres) < k}:
-            uniform = (F.shiftrightunsigned(F.xxhash64(*self._keys, "start", "size"), 11) + 1) / 2**53
-            weight = F.coalesce("now.distance", F.lit(1.0))
-            # The least of exponential draws falls to each row in proportion to its rate.
-            draw = F.struct(-F.log(uniform) / weight, *self._features)
-            rows = self._assigned(lacking, lacking).where(weight > 0)
-            if not (winners := rows.groupBy("start").agg(F.min(draw)).collect()):
+            draws = [self._draw(start, len(centres)) for start, centres in lacking.items()]
+            least = self._points.select(*self._features, *draws).mapInArrow(
+                partial(_least_draws, lacking), "start long, draw double, point array<double>"
+            )
+            winners = least.groupBy("start").agg(F.min(F.struct("draw", "point"))).collect()
+            if not winners:
                 break
-            for start, (_, *point) in winners:
+            for start, (_, point) in winners:
                 starts[start].append(point)
         return starts
 
     def clusters(self, starts: _Starts, previous: _Starts) -> dict[int, list[Row]]:
         """Each non-empty cluster's ``mean``, ``size``, ``cost`` and the rows that have ``moved``."""
-        by_cluster = self._assigned(starts, previous).groupBy("start", "now.cluster")
-        found = by_cluster.agg(
-            F.array(*map(F.avg, self._features)).alias("mean"),
-            F.count("*").alias("size"),
-            F.sum("now.distance").alias("cost"),
-            F.count_if(F.col("now.cluster") != F.col("before.cluster")).alias("moved"),
-        ).collect()
+        totals = self._points.select(*self._features).mapInArrow(
+            partial(_cluster_totals, starts, previous),
+            "start long, cluster long, sums array<double>, size long, cost double, moved long",
+        )
+        mean = [F.sum(F.col("sums")[f]) / F.sum("size") for f in range(len(self._features))]
+        summed = [F.sum(name).alias(name) for name in ("size", "cost", "moved")]
+        by_cluster = totals.groupBy("start", "cluster")
+        found = by_cluster.agg(F.array(*mean).alias("mean"), *summed).collect()
         return {start: sorted(row for row in found if row.start == start) for start in starts}
 
-    def _assigned(self, starts: _Starts, previous: _Starts) -> DataFrame:
-        def padded(centres: _Starts) -> pa.Array:
-            repeated = [(centres[start] * self._k)[: self._k] or None for start in starts]
-            return pa.array(repeated, pa.list_(pa.list_(pa.float64())))
-
-        columns = {
-            "start": list(starts),
-            "size": list(map(len, starts.values())),
-            "centres": padded(starts),
-            "previous": padded(previous),
-        }
-        centres = F.broadcast(self._points.sparkSession.createDataFrame(pa.table(columns)))
-        rows = self._points.withColumn("start", F.explode(F.lit(list(starts))))
-        return rows.join(centres, "start").withColumns(self._nearest)
+    def _draw(self, start: int, size: int) -> Column:
+        """Each row's exponential draw at rate 1, for a start that has ``size`` centres so far."""
+        bits = F.xxhash64(*self._keys, F.lit(start), F.lit(size).cast("long"))
+        uniform = (F.shiftrightunsigned(bits, 11) + 1) / 2**53
+        return (-F.log(uniform)).alias(f"draw_{start}")
+
+
+def _least_draws(starts: _Starts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each start's winning point in each batch, which holds the features and a draw per start."""
+    for batch in batches:
+        columns = _as_matrix(batch)
+        points, winners = columns[: -len(starts)], []
+        for (start, centres), draws in zip(starts.items(), columns[-len(starts) :]):
+            weights = _distances(points, centres).min(axis=0) if centres else np.ones(len(batch))
+            rows = np.flatnonzero(weights > 0)
+            if rows.size:
+                # The least of exponential draws falls to each row in proportion to its rate.
+                weighted = draws[rows] / weights[rows]
+                least = weighted.min()
+                point = min(points[:, rows[weighted == least]].T.tolist())
+                winners.append({"start": start, "draw": least, "point": point})
+        if winners:
+            yield pa.RecordBatch.from_pylist(winners)
+
+
+def _cluster_totals(
+    starts: _Starts, previous: _Starts, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What each batch of points adds to the clusters of each start."""
+    for batch in batches:
+        points, totals = _as_matrix(batch), []
+        for start, centres in starts.items():
+            distances = _distances(points, centres)
+            now = before = distances.argmin(axis=0)
+            if previous[start] != centres:
+                before = _distances(points, previous[start]).argmin(axis=0)
+            sums = np.transpose([np.bincount(now, feature) for feature in points]).tolist()
+            sizes, costs = np.bincount(now), np.bincount(now, distances.min(axis=0))
+            moved = np.bincount(now[now != before], minlength=len(sizes))
+            totals += [
+                {
+                    "start": start,
+                    "cluster": cluster,
+                    "sums": sums[cluster],
+                    "size": sizes[cluster],
+                    "cost": costs[cluster],
+                    "moved": moved[cluster],
+                }
+                for cluster in np.flatnonzero(sizes)
+            ]
+        if totals:
+            yield pa.RecordBatch.from_pylist(totals)
+
+
+def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The batch with each of its columns as a row."""
+    return np.array([column.to_numpy() for column in batch.columns], dtype=float)
+
+
+def _distances(points: np.ndarray, centres: Sequence[Sequence[float]]) -> np.ndarray:
+    """The squared distances with a row per centre, of points given with a row per feature."""
+    return np.array(
+        [sum((feature - at) ** 2 for feature, at in zip(points, centre)) for centre in centres]
+    )

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.kmeans import fit_centres
 from skyledger.plans.approaches import models
 from skyledger.plans.sales.price_model import fit_price_model, sale_price_model
 from skyledger.schemas import HAZARDOUS, KEY
+from skyledger.session import session_settings
 from skyledger.sources.tables import read_table
 from skyledger.workspace import save
 from tests.helpers import INF, NAN, approach, table
@@ -34,6 +36,19 @@ def points_table(spark, points):
     return table(spark, "asteroids", rows)
 
 
+def rows_per_step(plan):
+    """The number of rows that each step of an executed plan has made."""
+    if (metric := plan.metrics().get("numOutputRows")).isDefined():
+        yield metric.get().value()
+    for child in range(plan.children().size()):
+        yield from rows_per_step(plan.children().apply(child))
+
+
+def scattered_points(spark, count, partitions):
+    ids = spark.range(count, numPartitions=partitions)
+    return ids.selectExpr("id", "double(id * id % 101) AS x", "double(id % 37) AS y")
+
+
 def test_hazard_probabilities_rank_later_approaches_well(spark, data_root):
     scored = models.hazard_classifier(spark, f"{data_root}/sf0.01").toPandas()
     assert scored.hazard_probability.between(0, 1).all()
@@ -87,6 +102,27 @@ def test_rare_points_beside_a_mass_of_copies_still_fill_the_families(spark, tmp_
     assert sorted(size for _, size in sizes) == [1] * (distinct - 1) + [30_000]
 
 
+def test_no_clustering_step_makes_more_rows_than_there_are_points(spark, monkeypatch):
+    points = scattered_points(spark, 2000, 2)
+    collect, largest_steps = type(points).collect, []
+
+    def counting_collect(frame):
+        rows = collect(frame)
+        largest_steps.append(max(rows_per_step(frame._jdf.queryExecution().executedPlan())))
+        return rows
+
+    monkeypatch.setattr(type(points), "collect", counting_collect)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(fit_centres(points, ["id"], ["x", "y"], 3)) == 3
+    assert set(largest_steps) == {2000}
+
+
+def test_centres_do_not_depend_on_how_the_points_are_batched(spark):
+    whole = fit_centres(scattered_points(spark, 200, 1), ["id"], ["x", "y"], 3)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert fit_centres(scattered_points(spark, 200, 3), ["id"], ["x", "y"], 3) == whole
+
+
 def test_anomaly_scores_are_mahalanobis_distances_in_any_unit(approaches):
     in_metres = approaches.withColumn("miss_distance_km", F.col("miss_distance_km") * 1000)
     joined, points, usable = log_points(approaches, models.anomaly_scores(in_metres))
