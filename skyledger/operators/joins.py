Cache only the last row of each key in keyed_upsert

Symptom: keyed_upsert kept every incoming row in a cache, read all of it three times and picked each key's last row twice.
Evidence: On 1.4 million incoming rows the cache held 122 MB, and sampling for the range layout ran the whole merge again, reading 62 MB of shuffle each time.
Fix: ApproachTable.upsert picks each key's last row once and caches only those; refused batches are now skipped in the task that sorts, so they are looked up by plain id and without a second sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 388 s, shuffle 1.15 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 202 MB; at 6 GB of input CPU 1315 -> 1037 s, shuffle 6.92 -> 6.86 GB, spill 2.64 -> 0.00 GB, read 29.46 -> 14.41 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 540 MB; with hot keys, at 1 GB of input CPU 390 -> 380 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 2.24 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 202 MB.

@@ -6,6 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from skyledger.session import SHUFFLE_PARTITIONS
 from skyledger.workspace import materialize
@@ -26,13 +27,25 @@ def lookup_join(
     Adaptive execution broadcasts a lookup that turns out small, and otherwise splits the
     partitions of hot keys. But it cannot split them while the lookup is still partitioned by its
     own aggregation. Joining on a struct of the keys gives the lookup a shuffle of its own.
+
+    Rows that are dropped by a single ``bigint`` key need no struct, which saves memory.
     """
+    if how == "left_anti" and [lookup.schema[key].dataType for key in keys] == [LongType()]:
+        numbers = lookup.select(F.col(keys[0]).alias("_lookup_key"))
+        return rows.join(numbers, _same_number(F.col(keys[0]), F.col("_lookup_key")), how)
+
     key = F.struct(*keys).alias("_lookup_key")
     values = [column for column in lookup.columns if column not in keys]
     joined = rows.select("*", key).join(lookup.select(key, *values), "_lookup_key", how)
     return joined.drop("_lookup_key")
 
 
+def _same_number(a: Column, b: Column) -> Column:
+    """Null-safe equality with one number as its join key, for which Spark's hash table is small."""
+    nulls_agree = F.when(a.isNull(), b.isNull()).otherwise(b.isNotNull())
+    return (F.coalesce(a, F.lit(0)) == F.coalesce(b, F.lit(0))) & nulls_agree
+
+
 def band_join(
     left: DataFrame,
     right: DataFrame,

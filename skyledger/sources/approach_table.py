@@ -49,6 +49,18 @@ _WRITE_SETTINGS = {
 # A task that read several staged files would merge their ranges of distances.
 _ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "8g"}
 
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
+_CANDIDATE_SETTINGS = {
+    # Otherwise even a few rows would be cached in as many pieces as there are shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task that sorts rows by key should not also sort them for a lookup, as of refused batches.
+    _HASH_JOIN_LIMIT: "64m",
+}
+
+# The keys of an upsert grow with its rows, so their join must be able to spill.
+_MERGE_SETTINGS = {_HASH_JOIN_LIMIT: "0", **SPREAD_SMALL_WRITES}
+
 
 class UnfinishedUpsert(RuntimeError):
     """Some dates of a table may hold an upsert's rows while others do not yet."""
@@ -150,8 +162,9 @@ class ApproachTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and overwrite known ones, nulls included; the last position wins.
 
-        Only the dates in ``rows`` are read and rewritten, and ``rows`` is evaluated once. A row that
-        breaks the table's constraints raises ``ValueError`` before anything is written.
+        Only the dates in ``rows`` are read and rewritten, and ``rows`` is evaluated once. Rows that
+        break the table's constraints raise ``ValueError`` before anything is written; only then
+        does a second pass count them.
 
         Swapping date folders is not atomic, so the merged dates are first written in full to a
         staging folder. If the job stops while swapping, ``read`` refuses the table until the next
@@ -160,33 +173,47 @@ class ApproachTable:
         self._finish_stopped_upsert()
         now = F.struct(F.localtimestamp(), F.lit(0), F.lit(0)).cast(POSITION_TYPE).alias(POSITION)
         incoming = rows.select(*APPROACH_COLUMNS, POSITION if POSITION in rows.columns else now)
-        with cached(incoming):
-            if not (days := self._checked_days(incoming)):
+        candidates = self._candidates(incoming)
+        with session_settings(self.spark, _CANDIDATE_SETTINGS), cached(candidates):
+            if not (days := self._checked_days(candidates, incoming)):
                 return
             staging = TemporaryFolder(self.folder / _STAGING, "upsert")
-            with session_settings(self.spark, SPREAD_SMALL_WRITES):
-                save(_clustered(self._merged(incoming, days)), str(staging.path))
+            with session_settings(self.spark, _MERGE_SETTINGS):
+                save(_clustered(self._merged(candidates, days)), str(staging.path))
         (staging.path / _READY).touch()
         self._publish(staging.path)
         # The marker goes first, so that a folder that is only half removed is never published.
         staging.remove(first=_READY)
         log.info("upserted %d dates of %s", len(days), self.name)
 
-    def _checked_days(self, incoming: DataFrame) -> set[str]:
-        breach = F.count_if(has_null_key() | has_long_name()).alias("breaches")
-        per_date = incoming.groupBy(F.col(DATE).cast("string").alias("day")).agg(breach).collect()
-        if breaches := sum(row.breaches for row in per_date):
+    def _candidates(self, incoming: DataFrame) -> DataFrame:
+        """The rows that may enter the table. Any breach leaves a row with a null key among them.
+
+        The merge reads them several times, so they are cut down to the last row of each key. Where
+        positions are kept, stored rows compete too, and that step is left to the merge.
+        """
+        columns = self.spark.table(self.name).columns
+        # With its id, a row with too long a name could vanish behind a later one.
+        marked = incoming.withColumn(ID, F.when(has_long_name(), None).otherwise(F.col(ID)))
+        return (marked if POSITION in columns else latest_per_key(marked)).select(*columns)
+
+    def _checked_days(self, candidates: DataFrame, incoming: DataFrame) -> set[str]:
+        breach = F.bool_or(has_null_key()).alias("breached")
+        per_date = candidates.groupBy(F.col(DATE).cast("string").alias("day")).agg(breach).collect()
+        if any(row.breached for row in per_date):
+            breaches = incoming.where(has_null_key() | has_long_name()).count()
             raise ValueError(f"{breaches} rows have a null key or too long a name for {self.name}")
         return {row.day for row in per_date}
 
-    def _merged(self, incoming: DataFrame, days: set[str]) -> DataFrame:
+    def _merged(self, candidates: DataFrame, days: set[str]) -> DataFrame:
         """All rows of ``days`` after the upsert. A small batch filters the stored rows in place."""
         stored = self.spark.table(self.name).where(is_any_day(DATE, days))
-        keys = incoming.select(*KEY).distinct()
+        keys, winners = candidates.select(*KEY), candidates
         if POSITION in stored.columns:
-            incoming = incoming.unionByName(stored.join(keys, list(KEY), "left_semi"))
-        untouched = stored.join(keys, list(KEY), "left_anti")
-        return untouched.unionByName(latest_per_key(incoming).select(*stored.columns))
+            keys = keys.distinct()
+            rivals = stored.join(keys, list(KEY), "left_semi")
+            winners = latest_per_key(candidates.unionByName(rivals))
+        return stored.join(keys, list(KEY), "left_anti").unionByName(winners)
 
     def _unpublished(self) -> list[SharedPath]:
         staged = (self.folder / _STAGING / name for name in (self.folder / _STAGING).children())

@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import date
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,6 +49,23 @@ def stored(spark, tmp_path):
     return store_approaches(rows, unique_name("stored"), str(tmp_path / "table"))
 
 
+@pytest.fixture
+def merges(stored, monkeypatch):
+    """What each merge after the making of ``stored`` starts from, and the plan that it runs."""
+    merge, seen = ApproachTable._merged, []
+
+    def watched(self, rows, days):
+        merged = merge(self, rows, days)
+        merged.collect()
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        count, partitions = rows.count() if rows.is_cached else 0, rows.rdd.getNumPartitions()
+        seen.append(SimpleNamespace(cached_rows=count, partitions=partitions, plan=plan))
+        return merged
+
+    monkeypatch.setattr(ApproachTable, "_merged", watched)
+    return seen
+
+
 def batch(spark, *rows):
     return with_position(table(spark, "approach_loads", list(rows)))
 
@@ -70,6 +88,45 @@ def test_upsert_writes_nothing_if_a_row_breaks_a_constraint(spark, stored, breac
     assert_same_rows(stored.read(), STORED)
 
 
+@pytest.mark.parametrize("breach", [{"id": None}, {"on": None}, {"name": "n" * 257}])
+def test_every_breach_counts_even_if_a_later_row_replaces_it(spark, stored, breach):
+    with pytest.raises(ValueError, match="^2 rows"):
+        stored.upsert(batch(spark, load(1, 0, **breach), load(1, 1, **breach), load(1, 2)))
+    assert_same_rows(stored.read(), STORED)
+
+
+def test_the_merge_starts_from_one_cached_row_per_key(spark, stored, merges):
+    stored.upsert(batch(spark, *(load(1, n, id=n % 2, name=str(n)) for n in range(50))))
+    assert [(merge.cached_rows, merge.partitions) for merge in merges] == [(2, 1)]
+    assert "Aggregate" not in merges[0].plan
+    assert_same_rows(stored.read(), [approach(0, "48"), approach(1, "49"), *STORED[1:]])
+
+
+def test_without_broadcasts_only_the_refused_batches_are_hashed(spark, stored, merges, tmp_path):
+    loads = table(spark, "approach_loads", [load(1, 0, id=None), load(2, 0, id=6)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load_batches(loads, stored, str(tmp_path / "out"))
+    assert "ShuffledHashJoin [coalesce(batch_id#" in merges[0].plan
+    assert "HashJoin [id#" not in merges[0].plan
+    assert_same_rows(stored.read(), [*STORED, approach(6)])
+
+
+@pytest.mark.parametrize("bad, good", [(None, 0), (0, None)])
+def test_rows_without_a_batch_id_are_a_batch_of_their_own(spark, stored, tmp_path, bad, good):
+    loads = [load(bad, 0, id=5), load(bad, 1, id=None), load(good, 0, id=6, name=None)] * 2
+    refused = load_batches(table(spark, "approach_loads", loads), stored, str(tmp_path / "out"))
+    assert_same_rows(refused, [(bad, 2, 0)])
+    assert_same_rows(stored.read(), [*STORED, approach(6, None)])
+
+
+def test_odd_stored_rows_stay_unless_their_key_is_sent(spark):
+    odd = [approach(2), approach(2), approach(None), approach(3, on=None)]
+    copy = ApproachTable.scratch(spark, table(spark, "asteroids", [approach(1), approach(1), *odd]))
+    copy.upsert(batch(spark))
+    copy.upsert(batch(spark, load(1, 0, name=""), load(1, 0, name="")))
+    assert_same_rows(copy.read(), [approach(1, ""), *odd])
+
+
 def test_batches_are_refused_whole_and_reported(spark, stored, tmp_path):
     loads = [load(1, 0, id=5), load(1, 1, id=None), load(2, 0, id=6, name="🌠" * 256)]
     refused = load_batches(table(spark, "approach_loads", loads), stored, str(tmp_path / "out"))
