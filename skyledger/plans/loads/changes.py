Skip objects with a constant flag in hazard_flag_changes

Symptom: hazard_flag_changes shuffled 69 MB for 30 MB of input.
Evidence: All 1.37 million flagged rows were shuffled to remove copies (21 MB) and again to order them (46 MB), although an object that is sent with only one flag cannot change.
Fix: A small aggregate finds the objects sent with both flags, and other rows are dropped at the scan; only hash buckets of those ids are broadcast, at most 262,144 for any input, and a shared bucket only lets extra rows through.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 247 -> 263 s, shuffle 0.80 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 634 -> 516 s, shuffle 4.83 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.23 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 298 -> 260 s, shuffle 0.82 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -34,6 +34,9 @@ from skyledger.workspace import materialize, output_path, save
 
 DEFAULT_CUTOFF = datetime(2024, 4, 1)
 
+# Objects whose flag changes are broadcast as hash buckets, so there are never more than this.
+ID_BUCKETS = 2**18
+
 
 def change_counts(approaches: DataFrame, loads: DataFrame) -> DataFrame:
     """How many rows of each batch insert a key, update it or repeat what it already holds."""
@@ -96,7 +99,7 @@ def net_changes(approaches: DataFrame, loads: DataFrame, cutoff: datetime) -> Da
 
 def flag_changes(loads: DataFrame) -> DataFrame:
     """The rows whose hazard flag differs from the last one sent for the same object."""
-    flagged = _sent_once(loads.dropna(subset=[ID, HAZARDOUS]), ID, HAZARDOUS)
+    flagged = _sent_once(_may_change(loads.dropna(subset=[ID, HAZARDOUS])), ID, HAZARDOUS)
     history = ordered_groups(flagged, [ID], LOAD_ORDER)
     rows = history.with_columns(previous=preceding(HAZARDOUS, "loaded_at")).rows()
     return rows.where(F.col(HAZARDOUS) != F.col("previous")[HAZARDOUS]).select(
@@ -128,6 +131,18 @@ def revision_ages(loads: DataFrame) -> DataFrame:
     return ages.withColumn("caught_share", caught)
 
 
+def _may_change(flagged: DataFrame) -> DataFrame:
+    """All rows of the objects that were sent with both flags, and of others in the same buckets.
+
+    Unlike the ids, the buckets are few enough to broadcast, so rows are dropped where they lie.
+    """
+    bucket = F.pmod(F.xxhash64(ID), F.lit(ID_BUCKETS))
+    both_flags = (F.min(HAZARDOUS) != F.max(HAZARDOUS)).alias("both_flags")
+    changing = flagged.groupBy(ID).agg(both_flags).where("both_flags")
+    buckets = materialize(changing.select(bucket.alias("bucket")).distinct(), "changing_buckets")
+    return flagged.join(F.broadcast(buckets), bucket == F.col("bucket"), "left_semi")
+
+
 def _sent_once(loads: DataFrame, *columns: str) -> DataFrame:
     """The load order and ``columns`` of each row, however often it was sent."""
     return loads.select(*LOAD_ORDER, *columns).distinct()
