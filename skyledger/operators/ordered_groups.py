Shuffle each column once in hazard_flag_changes and other histories

Symptom: The shuffle that orders each object's rows in hazard_flag_changes was twice as large as the one before it, for the same rows.
Evidence: 154,000 rows took 4.7 MB against 2.4 MB, because ordered_groups sent the order and the neighbour's values as structs beside the columns they were made of.
Fix: The windows order by the columns themselves and shift them one by one, so the structs are built after the shuffle; this helps however many objects change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 247 -> 263 s, shuffle 0.80 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 634 -> 516 s, shuffle 4.83 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.23 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 298 -> 260 s, shuffle 0.82 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -44,12 +44,12 @@ class WindowFunction:
 
 def preceding(*columns: Column | str) -> WindowFunction:
     """A struct of the preceding row's columns; null for the first row of a group."""
-    return _neighbour(F.struct(*columns), F.lag, F.max_by)
+    return _neighbour(columns, F.lag, F.max_by)
 
 
 def following(*columns: Column | str) -> WindowFunction:
     """A struct of the following row's columns; null for the last row of a group."""
-    return _neighbour(F.struct(*columns), F.lead, F.min_by)
+    return _neighbour(columns, F.lead, F.min_by)
 
 
 def running_sum(value: Column | str) -> WindowFunction:
@@ -78,6 +78,7 @@ class OrderedGroups:
 
     _rows: DataFrame
     _keys: tuple[str, ...]
+    _order_by: tuple[str, ...]
     _in_large_group: Column | None = None
     _windowed: bool = False
 
@@ -89,16 +90,16 @@ class OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def with_columns(self, **functions: WindowFunction) -> "OrderedGroups":
-        """Add one column per window function."""
+        """Add one column per window function, under any name but a key's or an order column's."""
         if self._in_large_group is None:
-            window = Window.partitionBy(*self._keys).orderBy("_order")
+            window = Window.partitionBy(*self._keys).orderBy(*self._order_by)
             added = {name: function.inside(window) for name, function in functions.items()}
             return replace(self, _rows=self._rows.withColumns(added))
 
         # The rows are read twice below, which must not repeat the windows before this one.
         rows = materialize(self._rows, "slices") if self._windowed else self._rows
         slice_keys = [*self._keys, _SLICE]
-        inside = Window.partitionBy(*slice_keys).orderBy("_order")
+        inside = Window.partitionBy(*slice_keys).orderBy(*self._order_by)
         between = Window.partitionBy(*self._keys).orderBy(_SLICE)
         summaries = (
             rows.where(self._in_large_group)
@@ -126,12 +127,12 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     point = F.struct(group.alias("group"), "_order")
     cuts = _cuts(rows.select(point.alias("point")))
     if not cuts:
-        return OrderedGroups(rows, tuple(keys))
+        return OrderedGroups(rows, tuple(keys), tuple(order))
 
     is_large = group.isin(list(cuts))
     pointed = rows.withColumn("_point", F.when(is_large, point))
     sliced = _with_slices(pointed, list(chain.from_iterable(cuts.values())))
-    return OrderedGroups(sliced.drop("_point"), tuple(keys), is_large)
+    return OrderedGroups(sliced.drop("_point"), tuple(keys), tuple(order), is_large)
 
 
 def _with_slices(rows: DataFrame, cuts: list[str]) -> DataFrame:
@@ -163,9 +164,18 @@ def _cuts(points: DataFrame) -> dict[int, list[str]]:
     }
 
 
-def _neighbour(value: Column, shift: Callable, edge: Callable) -> WindowFunction:
+def _neighbour(columns: Sequence[Column | str], shift: Callable, edge: Callable) -> WindowFunction:
+    value = F.struct(*columns)
+
+    def inside(window: WindowSpec) -> Column:
+        if not all(isinstance(column, str) and column.isidentifier() for column in columns):
+            return shift(value).over(window)
+        # Plain columns are shifted one by one, or the shuffle would carry them and their struct.
+        shifted = (shift(column).over(window).alias(column) for column in columns)
+        return F.when(shift(F.lit(True)).over(window), F.struct(*shifted))
+
     return WindowFunction(
-        inside=lambda window: shift(value).over(window),
+        inside=inside,
         summary=edge(value, "_order"),
         between=lambda edge_value, window: shift(edge_value).over(window),
         combine=F.coalesce,

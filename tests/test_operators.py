@@ -57,6 +57,28 @@ def test_ordered_groups_equal_plain_windows(spark, monkeypatch, slice_rows, max_
     assert_same_rows(found.rows(), expected.collect())
 
 
+@pytest.mark.parametrize("slice_rows", [4, 10**9])
+def test_ordered_groups_shuffle_each_column_once(spark, slice_rows):
+    rows = spark.range(100).select((F.col("id") % 2).alias("key"), "id", (-F.col("id")).alias("x"))
+    with session_settings(spark, {ordered.SLICE_ROWS_SETTING: str(slice_rows)}):
+        groups = ordered.ordered_groups(rows, ["key"], ["id", "x"])
+    found = groups.with_columns(before=ordered.preceding("id", "x")).rows()
+    step = found._jdf.queryExecution().executedPlan().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert set(step.schema().fieldNames()) - {"_slice"} == {"key", "id", "x"}
+
+
+@pytest.mark.parametrize("column", [str, F.col], ids=["name", "expression"])
+def test_a_neighbour_of_nulls_differs_from_no_neighbour(spark, column):
+    rows = spark.createDataFrame([(None, None, None), (None, 1, None)], "key int, n int, x string")
+    found = ordered.ordered_groups(rows, ["key"], ["n"]).with_columns(
+        before=ordered.preceding(column("x")), after=ordered.following(column("x"))
+    )
+    neighbours = found.rows().select("n", "before", "after", "before.x")
+    assert_same_rows(neighbours, [(None, None, (None,), None), (1, (None,), None, None)])
+
+
 def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
     settings = {
